@@ -54,17 +54,34 @@ def _class_body(ranges) -> str:
     return "".join(parts)
 
 
+def coarse_spans(ranges, max_gap: int = 0x1000) -> list[tuple[int, int]]:
+    """Few wide spans covering every range: ranges closer than ``max_gap`` are merged.  Used
+    as a cheap first test so that most characters (ASCII, Han, kana, Hangul, full-width forms)
+    are rejected after a handful of comparisons instead of one per range."""
+    spans: list[list[int]] = []
+    for lo, hi in ranges:
+        if spans and lo - spans[-1][1] < max_gap:
+            spans[-1][1] = hi
+        else:
+            spans.append([lo, hi])
+    return [(lo, hi) for lo, hi in spans]
+
+
 _EMOJI_BODY = _class_body(emoji_ranges())
+_COARSE_BODY = _class_body(coarse_spans(emoji_ranges()))
 _HAN_BODY = _class_body([(HAN_FIRST, HAN_LAST)])
 
-#: One emoji code point.
-EMOJI_CLASS = f"[{_EMOJI_BODY}]"
+#: One emoji code point, for Java regexes (Spark): the coarse spans intersected with the exact
+#: ranges.  Same matches as :data:`EMOJI_CLASS_RE2`, several times faster on Java.
+EMOJI_CLASS = f"[{_COARSE_BODY}&&[{_EMOJI_BODY}]]"
+#: One emoji code point, as a plain class for engines without class intersection (RE2).
+EMOJI_CLASS_RE2 = f"[{_EMOJI_BODY}]"
 #: One Han character of U+4E00..U+9FA5.
 HAN_CLASS = f"[{_HAN_BODY}]"
-#: Anything that is not an emoji.
-NOT_EMOJI_CLASS = f"[^{_EMOJI_BODY}]"
-#: Anything that is neither an emoji nor a Han character.
-NOT_EMOJI_OR_HAN_CLASS = f"[^{_EMOJI_BODY}{_HAN_BODY}]"
+#: A character that is neither an emoji nor a Han character (Java).
+NOT_EMOJI_OR_HAN = f"(?!{EMOJI_CLASS})[^{_HAN_BODY}]"
+#: Anything that is neither an emoji nor a Han character (RE2).
+NOT_EMOJI_OR_HAN_RE2 = f"[^{_EMOJI_BODY}{_HAN_BODY}]"
 #: Anything that is not a Han character.
 NOT_HAN_CLASS = f"[^{_HAN_BODY}]"
 #: Any single code point, newlines included.

@@ -9,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emolens.functions.emoji_set import (
-    ANY_CODE_POINT,
-    EMOJI_CLASS,
-    HAN_CLASS,
-    NOT_EMOJI_CLASS,
-    NOT_EMOJI_OR_HAN_CLASS,
-    NOT_HAN_CLASS,
-)
+from emolens.functions.emoji_set import ANY_CODE_POINT, EMOJI_CLASS, HAN_CLASS, NOT_EMOJI_OR_HAN, NOT_HAN_CLASS
 
 
 def _col(c) -> Column:
@@ -30,12 +23,12 @@ def emoji_array(text) -> Column:
 
 def emojis_string(text) -> Column:
     """The emoji of ``text`` concatenated in order (``emojis``)."""
-    return F.regexp_replace(_col(text), NOT_EMOJI_CLASS, "")
+    return F.array_join(emoji_array(text), "")
 
 
 def clean_text(text) -> Column:
     """Only the emoji and U+4E00..U+9FA5 characters of ``text``, in order (``text_cleaned``)."""
-    return F.regexp_replace(_col(text), NOT_EMOJI_OR_HAN_CLASS, "")
+    return F.regexp_replace(_col(text), NOT_EMOJI_OR_HAN, "")
 
 
 def han_only(text) -> Column:

@@ -46,9 +46,10 @@ def text_corpus(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def _text_forms(text: str):
+    arr = T.emoji_array(text)
     return [
-        T.emoji_array(text).alias("emoji_arr"),
-        T.emojis_string(text).alias("emojis"),
+        arr.alias("emoji_arr"),
+        F.array_join(arr, "").alias("emojis"),
         T.clean_text(text).alias("text_cleaned"),
         T.han_only(text).alias("text_only"),
     ]
