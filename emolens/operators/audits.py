@@ -8,6 +8,8 @@ posts.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,19 +88,25 @@ def duplicate_posts_audit(posts: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that break ties between snapshots, in order, each greatest first with nulls last:
+#: the counts (which only grow), then displayUrl and caption, then the remaining scalar
+#: columns in table order so that the choice never depends on row order.
+SNAPSHOT_ORDER = [
+    "commentsCount", "likesCount", "displayUrl", "caption",
+    "type", "url", "firstComment", "timestamp", "ownerFullName", "ownerUsername", "ownerId",
+]
+
+
 def latest_post_snapshots(posts: DataFrame) -> DataFrame:
-    """One current row per post id: greatest commentsCount, then likesCount (nulls last), then
-    greatest displayUrl and caption (nulls last); the arg-max combines map-side, so a post
-    stored many times never gathers its copies in one place."""
+    """One current row per post id, chosen by :data:`SNAPSHOT_ORDER` (arrays by their JSON text
+    as the last resort).  The arg-max combines map-side, so a post stored many times never
+    gathers its copies in one place."""
 
     def desc_nulls_last(c):
         return [F.col(c).isNotNull(), F.col(c)]
 
     key = F.struct(
-        *desc_nulls_last("commentsCount"),
-        *desc_nulls_last("likesCount"),
-        *desc_nulls_last("displayUrl"),
-        *desc_nulls_last("caption"),
+        *[part for c in SNAPSHOT_ORDER for part in desc_nulls_last(c)],
         F.to_json(F.struct(*[F.col(c) for c in POST_COLUMNS])),
     )
     best = posts.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in POST_COLUMNS]), key).alias("r"))
@@ -168,7 +176,8 @@ def comment_likes_percentiles(posts: DataFrame, comments: DataFrame, quantiles=(
     )
     aggs = [F.first("n").alias("n")]
     for q in quantiles:
-        pos = F.ceil(F.lit(q) * F.col("n"))
+        # ceil(q * n) in exact decimal arithmetic: a double 0.99 * n can round up past an integer.
+        pos = F.ceil(F.lit(Decimal(repr(q))) * F.col("n"))
         name = "p" + format(q * 100, "g").replace(".", "_")
         aggs.append(F.min(F.when(F.col("cum") >= pos, F.col("likesCount"))).alias(name))
     return run.groupBy("ownerUsername").agg(*aggs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2, HAN_CLASS, NOT_EMOJI_OR_HAN_RE2, NOT_HAN_CLASS
 from emolens.operators import corpus as C
 from emolens.operators import reports as R
 from emolens.operators import sentiment as S
@@ -129,3 +130,189 @@ def top_emoji_usage_report(spark: SparkSession, data_dir: str, k: int = 30) -> D
     common.prepare(spark)
     es = S.emoji_sentiment(_sentiment_rows_lazy(spark, data_dir))
     return R.top_emoji_usage(es, common.names(spark, data_dir), k)
+
+
+# Plain SQL statements of the same results over tables registered under their own names
+# (posts, comments, labelled_texts, emoji_names), used by the tests as an independent check.
+# TEXT_CORPUS_CTE defines ``corpus`` with the list column ``emoji_arr``; the rest build on it.
+
+TEXT_CORPUS_CTE = """
+corpus_rows AS (
+    SELECT 'p:' || id AS base_id, caption AS text, url AS postUrl, true AS is_post, timestamp FROM posts
+    UNION ALL
+    SELECT 'c:' || id AS base_id, text, postUrl, false AS is_post, timestamp FROM comments
+), corpus_numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY base_id ORDER BY timestamp ASC NULLS FIRST,
+                                 text ASC NULLS FIRST, postUrl ASC NULLS FIRST) AS copy_no
+    FROM corpus_rows
+), corpus AS (
+    SELECT CASE WHEN copy_no = 1 THEN base_id ELSE base_id || '#' || copy_no END AS text_id,
+           text, postUrl, is_post, timestamp,
+           regexp_extract_all(text, '%EMOJI%') AS emoji_arr,
+           array_to_string(regexp_extract_all(text, '%EMOJI%'), '') AS emojis,
+           regexp_replace(text, '%NOT_EMOJI_OR_HAN%', '', 'g') AS text_cleaned,
+           regexp_replace(text, '%NOT_HAN%', '', 'g') AS text_only
+    FROM corpus_numbered
+), emoji_texts AS (
+    SELECT * FROM corpus WHERE len(emoji_arr) > 0
+), scorable AS (
+    SELECT * FROM emoji_texts WHERE text_only <> ''
+)
+""".replace("%EMOJI%", EMOJI_CLASS_RE2).replace("%NOT_EMOJI_OR_HAN%", NOT_EMOJI_OR_HAN_RE2).replace(
+    "%NOT_HAN%", NOT_HAN_CLASS
+)
+
+TEXT_CORPUS_SQL = f"""
+WITH {TEXT_CORPUS_CTE}
+SELECT text_id, text, postUrl, is_post, emojis, text_cleaned, text_only FROM corpus
+"""
+
+SCORABLE_TEXTS_SQL = f"""
+WITH {TEXT_CORPUS_CTE}
+SELECT text_id, emojis, text_cleaned, text_only FROM scorable
+"""
+
+#: ``model`` from training rows ``train`` (label, text); ``bias`` is the row with a null token.
+NAIVE_BAYES_CTE = """
+train_tokens AS (
+    SELECT label, regexp_extract_all(text, '%HAN%') AS tokens FROM train
+), token_counts AS (
+    SELECT token, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+    FROM (SELECT label, unnest(tokens) AS token FROM train_tokens)
+    GROUP BY token
+), totals AS (
+    SELECT sum(CASE WHEN label = 1 THEN len(tokens) ELSE 0 END) AS tp,
+           sum(CASE WHEN label = 0 THEN len(tokens) ELSE 0 END) AS tn,
+           sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS dp,
+           sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS dn,
+           (SELECT count(*) FROM token_counts) AS v
+    FROM train_tokens
+), model AS (
+    SELECT token, ln((pos + 1.0) / (tp + v)) - ln((neg + 1.0) / (tn + v)) AS weight FROM token_counts, totals
+    UNION ALL
+    SELECT NULL AS token, ln((dp + 1.0) / (dn + 1.0)) AS weight FROM totals
+)
+""".replace("%HAN%", HAN_CLASS)
+
+NAIVE_BAYES_MODEL_SQL = f"""
+WITH train AS (
+    SELECT label, text FROM labelled_texts WHERE text IS NOT NULL AND label IN (0, 1)
+), {NAIVE_BAYES_CTE}
+SELECT token, weight FROM model
+"""
+
+SCORED_TEXTS_CTE = f"""
+{TEXT_CORPUS_CTE}, train AS (
+    SELECT label, text FROM labelled_texts WHERE text IS NOT NULL AND label IN (0, 1)
+), {NAIVE_BAYES_CTE}, text_tokens AS (
+    SELECT text_id, unnest(regexp_extract_all(text_only, '{HAN_CLASS}')) AS token FROM scorable
+), text_sums AS (
+    SELECT t.text_id, sum(coalesce(m.weight, 0.0)) AS s FROM text_tokens t LEFT JOIN model m ON m.token = t.token
+    GROUP BY t.text_id
+), scored AS (
+    SELECT sc.*, 1.0 / (1.0 + exp(-((SELECT weight FROM model WHERE token IS NULL) + ts.s))) AS sentiment_score
+    FROM scorable sc JOIN text_sums ts ON ts.text_id = sc.text_id
+), sentiment_rows AS (
+    SELECT text_id, unnest(list_distinct(emoji_arr)) AS emoji, sentiment_score, text_cleaned, emojis, is_post
+    FROM scored
+)
+"""
+
+SENTIMENT_SCORES_SQL = f"""
+WITH {SCORED_TEXTS_CTE}
+SELECT text_id, text_cleaned, emojis, sentiment_score FROM scored
+ORDER BY sentiment_score DESC, text_id ASC
+"""
+
+SENTIMENT_ROWS_SQL = f"""
+WITH {SCORED_TEXTS_CTE}
+SELECT text_id, emoji, sentiment_score, text_cleaned, emojis FROM sentiment_rows
+"""
+
+EMOJI_SENTIMENT_SQL = f"""
+WITH {SCORED_TEXTS_CTE}
+SELECT emoji, count(*) AS text_count, avg(sentiment_score) AS mean_score FROM sentiment_rows
+GROUP BY emoji
+ORDER BY text_count DESC, mean_score DESC, emoji ASC
+"""
+
+SIGNIFICANT_EMOJIS_SQL = f"""
+WITH {TEXT_CORPUS_CTE}
+SELECT emoji, count(*) AS text_count
+FROM (SELECT text_id, unnest(list_distinct(emoji_arr)) AS emoji FROM scorable)
+WHERE emoji <> '\U0001F3FB'
+GROUP BY emoji
+HAVING count(*) >= 100
+"""
+
+SIGNIFICANT_EMOJI_ROWS_SQL = f"""
+WITH {SCORED_TEXTS_CTE}, significant AS (
+    SELECT emoji FROM sentiment_rows WHERE emoji <> '\U0001F3FB' GROUP BY emoji HAVING count(*) >= 100
+)
+SELECT text_id, emoji, sentiment_score FROM sentiment_rows WHERE emoji IN (SELECT emoji FROM significant)
+"""
+
+EMOJI_PAIRS_SQL = f"""
+WITH significant AS ({SIGNIFICANT_EMOJIS_SQL})
+SELECT a.emoji AS antecedent, c.emoji AS consequent FROM significant a JOIN significant c ON a.emoji <> c.emoji
+"""
+
+HOLDOUT_ACCURACY_SQL = f"""
+WITH valid AS (
+    SELECT text_id, label, text FROM labelled_texts WHERE text IS NOT NULL AND label IN (0, 1)
+), train AS (
+    SELECT label, text FROM valid WHERE text_id % 5 <> 0
+), {NAIVE_BAYES_CTE}, test AS (
+    SELECT text_id, label, text FROM valid WHERE text_id % 5 = 0
+), test_sums AS (
+    SELECT t.text_id, t.label,
+           coalesce(sum(m.weight), 0.0) AS s
+    FROM test t
+    LEFT JOIN (SELECT text_id, unnest(regexp_extract_all(text, '{HAN_CLASS}')) AS token FROM test) k
+           ON k.text_id = t.text_id
+    LEFT JOIN model m ON m.token = k.token
+    GROUP BY t.text_id, t.label
+), predicted AS (
+    SELECT label,
+           CASE WHEN 1.0 / (1.0 + exp(-((SELECT weight FROM model WHERE token IS NULL) + s))) >= 0.5
+                THEN 1 ELSE 0 END AS pred
+    FROM test_sums
+)
+SELECT count(*) AS n_test,
+       CAST(sum(CASE WHEN pred = label THEN 1 ELSE 0 END) AS DOUBLE) / nullif(count(*), 0) AS accuracy,
+       CAST(sum(CASE WHEN pred = 1 AND label = 1 THEN 1 ELSE 0 END) AS DOUBLE)
+           / nullif(sum(CASE WHEN pred = 1 THEN 1 ELSE 0 END), 0) AS precision,
+       CAST(sum(CASE WHEN pred = 1 AND label = 1 THEN 1 ELSE 0 END) AS DOUBLE)
+           / nullif(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END), 0) AS recall
+FROM predicted
+"""
+
+EMOJI_SENTIMENT_BY_SOURCE_SQL = f"""
+WITH {SCORED_TEXTS_CTE}
+SELECT emoji, is_post, count(*) AS text_count, avg(sentiment_score) AS mean_score FROM sentiment_rows
+GROUP BY emoji, is_post
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+WITH {SCORED_TEXTS_CTE}
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS texts, avg(sentiment_score) AS mean_score,
+       avg(CASE WHEN sentiment_score >= 0.5 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM scored
+WHERE timestamp IS NOT NULL
+GROUP BY day
+"""
+
+TOP_EMOJI_USAGE_SQL = f"""
+WITH {SCORED_TEXTS_CTE}, usage AS (
+    SELECT emoji, count(*) AS text_count, avg(sentiment_score) AS mean_score FROM sentiment_rows GROUP BY emoji
+), kept AS (
+    SELECT CAST(row_number() OVER (ORDER BY text_count DESC, round(mean_score, 9) DESC, emoji ASC) AS INTEGER) AS rank,
+           emoji, text_count
+    FROM usage
+    ORDER BY rank
+    LIMIT 30
+)
+SELECT k.rank, k.emoji, coalesce(n.name, k.emoji) AS name, k.text_count,
+       100.0 * k.text_count / sum(k.text_count) OVER () AS share
+FROM kept k LEFT JOIN emoji_names n ON n.emoji = k.emoji
+"""

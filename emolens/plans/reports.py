@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2
 from emolens.operators import baskets as B
 from emolens.operators import corpus as C
 from emolens.operators import reports as R
 from emolens.plans import common
+from emolens.plans.analysis import TEXT_CORPUS_CTE
 from emolens.sources.tables import TableStore, read_table
 
 
@@ -106,3 +108,142 @@ def emoji_rules_any_length(spark: SparkSession, data_dir: str, min_support: floa
     bk = _baskets(spark, data_dir)
     n = bk.agg(F.count("*")).scalar()
     return B.association_rules_any_length(B.frequent_itemsets_any_length(bk, min_support), n, min_lift)
+
+
+# Plain SQL statements of the same results over tables registered under their own names
+# (posts, comments, emoji_names, translations), used by the tests as an independent check.
+
+TERM_COUNTS_CTE = f"""
+{TEXT_CORPUS_CTE}, term_counts AS (
+    SELECT text_id, emoji, count(*) AS n
+    FROM (SELECT text_id, unnest(emoji_arr) AS emoji FROM emoji_texts)
+    GROUP BY text_id, emoji
+), max_repeat AS (
+    SELECT emoji, max(n) AS max_repeat, count(*) AS texts FROM term_counts GROUP BY emoji
+)
+"""
+
+EMOJI_TERM_COUNTS_SQL = f"""
+WITH {TERM_COUNTS_CTE}
+SELECT text_id, emoji, n FROM term_counts
+"""
+
+EMOJI_MAX_REPEAT_SQL = f"""
+WITH {TERM_COUNTS_CTE}
+SELECT emoji, max_repeat, texts FROM max_repeat
+"""
+
+TOP_SPAMMED_EMOJIS_SQL = f"""
+WITH {TERM_COUNTS_CTE}, kept AS (
+    SELECT CAST(row_number() OVER (ORDER BY max_repeat DESC, emoji ASC) AS INTEGER) AS rank, emoji, max_repeat
+    FROM max_repeat ORDER BY rank LIMIT 30
+)
+SELECT k.rank, k.emoji, coalesce(n.name, k.emoji) AS name, k.max_repeat
+FROM kept k LEFT JOIN emoji_names n ON n.emoji = k.emoji
+"""
+
+EMOJI_SPAM_SOURCE_SQL = f"""
+WITH {TERM_COUNTS_CTE}, best AS (
+    SELECT emoji, text_id, n FROM (
+        SELECT *, row_number() OVER (PARTITION BY emoji ORDER BY n DESC, text_id ASC) AS pick FROM term_counts
+    ) WHERE pick = 1
+)
+SELECT b.emoji, b.text_id, b.n, c.text, c.postUrl, c.is_post
+FROM best b JOIN corpus c ON c.text_id = b.text_id
+"""
+
+EMOJI_SUPPORT_SQL = f"""
+WITH {TERM_COUNTS_CTE}
+SELECT emoji, texts, CAST(texts AS DOUBLE) / (SELECT count(*) FROM emoji_texts) AS support FROM max_repeat
+"""
+
+EMOJI_USAGE_BY_SOURCE_SQL = f"""
+WITH {TEXT_CORPUS_CTE}, occurrences AS (
+    SELECT text_id, is_post, unnest(emoji_arr) AS emoji FROM emoji_texts
+), per_source AS (
+    SELECT is_post, count(*) AS n FROM emoji_texts GROUP BY is_post
+)
+SELECT o.emoji, o.is_post, count(DISTINCT o.text_id) AS texts, count(*) AS occurrences,
+       CAST(count(DISTINCT o.text_id) AS DOUBLE) / any_value(p.n) AS share
+FROM occurrences o JOIN per_source p ON p.is_post = o.is_post
+GROUP BY o.emoji, o.is_post
+"""
+
+EMOJI_USAGE_DAILY_SQL = """
+WITH texts AS (
+    SELECT caption AS text, timestamp FROM posts
+    UNION ALL
+    SELECT text, timestamp FROM comments
+), dated AS (
+    SELECT row_number() OVER () AS row_no, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+           regexp_extract_all(text, '%EMOJI%') AS emoji_arr
+    FROM texts WHERE text IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT day, emoji, count(*) AS occurrences, count(DISTINCT row_no) AS texts
+FROM (SELECT row_no, day, unnest(emoji_arr) AS emoji FROM dated)
+GROUP BY day, emoji
+""".replace("%EMOJI%", EMOJI_CLASS_RE2)
+
+UNNAMED_EMOJIS_SQL = f"""
+WITH {TERM_COUNTS_CTE}
+SELECT emoji, count(*) AS texts, CAST(sum(n) AS BIGINT) AS occurrences FROM term_counts
+WHERE emoji NOT IN (SELECT emoji FROM emoji_names)
+GROUP BY emoji
+"""
+
+TRANSLATED_TEXTS_SQL = f"""
+WITH {TEXT_CORPUS_CTE}, wanted AS (
+    SELECT DISTINCT text, translated FROM translations WHERE to_lang = 'zh-TW'
+)
+SELECT e.text_id, e.text, coalesce(w.translated, e.text) AS translated
+FROM emoji_texts e LEFT JOIN wanted w ON w.text = e.text
+"""
+
+BASKET_COUNTS_CTE = f"""
+{TEXT_CORPUS_CTE}, baskets AS (
+    SELECT text_id, list_sort(list_distinct(emoji_arr)) AS items FROM emoji_texts
+), basket_total AS (
+    SELECT count(*) AS n FROM baskets
+), singles AS (
+    SELECT emoji, count(*) AS x FROM (SELECT unnest(items) AS emoji FROM baskets) GROUP BY emoji
+), frequent_singles AS (
+    SELECT * FROM singles WHERE 1000 * x >= (SELECT n FROM basket_total)
+), members AS (
+    SELECT text_id, emoji FROM (SELECT text_id, unnest(items) AS emoji FROM baskets)
+    WHERE emoji IN (SELECT emoji FROM frequent_singles)
+), frequent_pairs AS (
+    SELECT a.emoji AS first, c.emoji AS second, count(*) AS x
+    FROM members a JOIN members c ON a.text_id = c.text_id AND a.emoji < c.emoji
+    GROUP BY a.emoji, c.emoji
+    HAVING 1000 * count(*) >= (SELECT n FROM basket_total)
+)
+"""
+
+FREQUENT_EMOJI_SETS_SQL = f"""
+WITH {BASKET_COUNTS_CTE}
+SELECT emoji AS items, 1 AS length, x AS count, CAST(x AS DOUBLE) / (SELECT n FROM basket_total) AS support
+FROM frequent_singles
+UNION ALL
+SELECT first || ', ' || second AS items, 2 AS length, x AS count,
+       CAST(x AS DOUBLE) / (SELECT n FROM basket_total) AS support
+FROM frequent_pairs
+"""
+
+EMOJI_PAIR_RULES_SQL = f"""
+WITH {BASKET_COUNTS_CTE}, directed AS (
+    SELECT first AS ante, second AS cons, x FROM frequent_pairs
+    UNION ALL
+    SELECT second AS ante, first AS cons, x FROM frequent_pairs
+), counted AS (
+    SELECT d.ante, d.cons, CAST(d.x AS DOUBLE) AS x, CAST(sa.x AS DOUBLE) AS a, CAST(sc.x AS DOUBLE) AS c,
+           CAST((SELECT n FROM basket_total) AS DOUBLE) AS n
+    FROM directed d JOIN singles sa ON sa.emoji = d.ante JOIN singles sc ON sc.emoji = d.cons
+    WHERE 5 * CAST(d.x AS HUGEINT) * (SELECT n FROM basket_total) >= 4 * CAST(sa.x AS HUGEINT) * sc.x
+)
+SELECT ante AS antecedents, cons AS consequents, a / n AS antecedent_support, c / n AS consequent_support,
+       x / n AS support, x / a AS confidence, x * n / (a * c) AS lift, (x * n - a * c) / (n * n) AS leverage,
+       CASE WHEN x = a THEN CAST('Infinity' AS DOUBLE) ELSE a * (n - c) / (n * (a - x)) END AS conviction,
+       CASE WHEN greatest(x * (n - a), a * (c - x)) = 0 THEN 0.0
+            ELSE (x * n - a * c) / greatest(x * (n - a), a * (c - x)) END AS zhangs_metric
+FROM counted
+"""

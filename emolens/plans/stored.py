@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2, NOT_HAN_CLASS
 from emolens.operators import accounts as A
 from emolens.operators import audits as U
 from emolens.operators import corpus as C
@@ -108,3 +109,146 @@ def emoji_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return with_cat.groupBy("Category", "emoji").agg(
         F.count("*").alias("text_count"), F.avg("sentiment_score").alias("mean_score")
     )
+
+
+# Plain SQL statements of the same results over tables registered under their own names
+# (posts, comments), used by the tests as an independent check of the jobs above.
+
+LATEST_POST_PER_ACCOUNT_SQL = """
+SELECT ownerUsername, max(timestamp) AS Latest_date
+FROM posts
+GROUP BY ownerUsername
+"""
+
+MOST_RECENT_ACCOUNTS_SQL = """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY Latest_date DESC, ownerUsername ASC) AS INTEGER) AS rank,
+           ownerUsername, Latest_date
+    FROM (SELECT ownerUsername, max(timestamp) AS Latest_date FROM posts GROUP BY ownerUsername)
+) WHERE rank <= 30
+"""
+
+MOST_COMMENTED_POSTS_PER_OWNER_SQL = """
+SELECT * FROM (
+    SELECT ownerId,
+           CAST(row_number() OVER (PARTITION BY ownerId
+                                   ORDER BY commentsCount DESC NULLS LAST, url ASC, id ASC) AS INTEGER) AS rank,
+           url, id, commentsCount
+    FROM posts
+    WHERE ownerId IS NOT NULL
+) WHERE rank <= 15
+"""
+
+TARGET_POST_URLS_SQL = f"""
+SELECT DISTINCT url FROM ({MOST_COMMENTED_POSTS_PER_OWNER_SQL})
+"""
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH per_owner AS (
+    SELECT ownerUsername, count(DISTINCT id) AS post_count, count(*) AS row_count,
+           min(timestamp) AS first_post, max(timestamp) AS last_post, max(likesCount) AS max_likes
+    FROM posts GROUP BY ownerUsername
+), owned AS (
+    SELECT DISTINCT url, ownerUsername FROM posts
+), collected AS (
+    SELECT o.ownerUsername, count(*) AS stored_comments
+    FROM comments c JOIN owned o ON c.postUrl = o.url
+    GROUP BY o.ownerUsername
+)
+SELECT p.ownerUsername, p.post_count, p.row_count, p.first_post, p.last_post, p.max_likes,
+       CAST(coalesce(c.stored_comments, 0) AS BIGINT) AS stored_comments
+FROM per_owner p LEFT JOIN collected c ON c.ownerUsername = p.ownerUsername
+"""
+
+COMMENT_COVERAGE_SQL = """
+WITH reported AS (
+    SELECT url, max(commentsCount) AS reported FROM posts GROUP BY url
+), collected AS (
+    SELECT postUrl, count(*) AS stored_rows, count(DISTINCT id) AS stored_ids FROM comments GROUP BY postUrl
+)
+SELECT r.url, r.reported,
+       CAST(coalesce(c.stored_rows, 0) AS BIGINT) AS stored_rows,
+       CAST(coalesce(c.stored_ids, 0) AS BIGINT) AS stored_ids,
+       CASE WHEN r.reported IS NULL OR r.reported = 0 THEN NULL
+            ELSE CAST(coalesce(c.stored_ids, 0) AS DOUBLE) / r.reported END AS coverage
+FROM reported r LEFT JOIN collected c ON c.postUrl = r.url
+"""
+
+ORPHAN_COMMENT_URLS_SQL = """
+WITH per_url AS (
+    SELECT postUrl, count(*) AS comments FROM comments GROUP BY postUrl
+)
+SELECT postUrl, comments,
+       EXISTS (SELECT 1 FROM posts p WHERE p.url = per_url.postUrl || '/') AS slash_match
+FROM per_url
+WHERE NOT EXISTS (SELECT 1 FROM posts p WHERE p.url = per_url.postUrl)
+"""
+
+DUPLICATE_POSTS_SQL = """
+SELECT id, count(*) AS "rows",
+       count(DISTINCT (id, type, caption, hashtags, url, commentsCount, firstComment, latestComments,
+                       displayUrl, likesCount, timestamp, ownerFullName, ownerUsername, ownerId)) AS versions,
+       min(likesCount) AS min_likes, max(likesCount) AS max_likes, max(commentsCount) AS max_comments
+FROM posts
+GROUP BY id
+HAVING count(*) > 1
+"""
+
+CURRENT_POST_SNAPSHOT_SQL = """
+SELECT id, type, caption, hashtags, url, commentsCount, firstComment, latestComments, displayUrl,
+       likesCount, timestamp, ownerFullName, ownerUsername, ownerId
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id
+                                 ORDER BY commentsCount DESC NULLS LAST, likesCount DESC NULLS LAST,
+                                          displayUrl DESC NULLS LAST, caption DESC NULLS LAST,
+                                          type DESC NULLS LAST, url DESC NULLS LAST,
+                                          firstComment DESC NULLS LAST, timestamp DESC NULLS LAST,
+                                          ownerFullName DESC NULLS LAST, ownerUsername DESC NULLS LAST,
+                                          ownerId DESC NULLS LAST) AS pick
+    FROM posts
+) WHERE pick = 1
+"""
+
+MOST_ACTIVE_COMMENTERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "rows" DESC, ownerUsername ASC) AS INTEGER) AS rank,
+       ownerUsername, "rows", posts, emoji_only
+FROM (
+    SELECT ownerUsername, count(*) AS "rows", count(DISTINCT postUrl) AS posts,
+           CAST(sum(CASE WHEN len(regexp_extract_all(text, '%EMOJI%')) > 0
+                          AND regexp_replace(text, '%NOT_HAN%', '', 'g') = '' THEN 1 ELSE 0 END) AS BIGINT)
+               AS emoji_only
+    FROM comments
+    GROUP BY ownerUsername
+    ORDER BY "rows" DESC, ownerUsername ASC
+    LIMIT 20
+)
+""".replace("%EMOJI%", EMOJI_CLASS_RE2).replace("%NOT_HAN%", NOT_HAN_CLASS)
+
+REPEATED_TEXTS_ACROSS_POSTS_SQL = """
+SELECT ownerUsername, text, count(DISTINCT postUrl) AS posts, count(*) AS "rows"
+FROM comments
+WHERE text IS NOT NULL AND text <> ''
+GROUP BY ownerUsername, text
+HAVING count(DISTINCT postUrl) >= 3
+"""
+
+COMMENT_LIKES_PERCENTILES_SQL = """
+WITH owned AS (
+    SELECT DISTINCT url, ownerUsername FROM posts
+), likes AS (
+    SELECT o.ownerUsername, c.likesCount
+    FROM comments c JOIN owned o ON c.postUrl = o.url
+    WHERE c.likesCount IS NOT NULL
+), ranked AS (
+    SELECT ownerUsername, likesCount,
+           row_number() OVER (PARTITION BY ownerUsername ORDER BY likesCount) AS pos,
+           count(*) OVER (PARTITION BY ownerUsername) AS n
+    FROM likes
+)
+SELECT ownerUsername, n,
+       min(likesCount) FILTER (WHERE pos >= ceil(0.5 * n)) AS p50,
+       min(likesCount) FILTER (WHERE pos >= ceil(0.9 * n)) AS p90,
+       min(likesCount) FILTER (WHERE pos >= ceil(0.99 * n)) AS p99
+FROM ranked
+GROUP BY ownerUsername, n
+"""
