@@ -103,10 +103,9 @@ def test_restart_equals_one_run(spark, store, sf01):
     st = TableStore(spark, new_run_dir(spark, "restart"))
     part = loads.refresh_all_batches(spark, sf01, store=st, stop_after=2).count()
     resumed = loads.refresh_all_batches(spark, sf01, store=st).collect()
-    key = lambda r: (r.type, r.batch_id)
     assert sorted(map(tuple, resumed), key=str) == sorted(map(tuple, full), key=str)
     assert 0 < part < len(full)
-    posts = [r for r in sorted(full, key=key) if r.type == "post"]
+    posts = [r for r in sorted(full, key=lambda r: (r.type, r.batch_id)) if r.type == "post"]
     for prev, cur in zip(posts, posts[1:]):
         assert cur.beforeCount == prev.afterCount
     for r in full:
