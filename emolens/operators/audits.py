@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emolens.functions import text as T
 from emolens.sources.schemas import POST_COLUMNS
+from emolens.sources.tables import spread
 
 
 def post_owners(posts: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def latest_post_snapshots(posts: DataFrame) -> DataFrame:
 def top_commenters(comments: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with most stored comments: rows, posts, and emoji-only comments."""
     emoji_only = (F.size(T.emoji_array("text")) > 0) & (T.han_only("text") == "")
-    per = comments.groupBy("ownerUsername").agg(
+    per = spread(comments).groupBy("ownerUsername").agg(
         F.count("*").alias("rows"),
         F.count_distinct("postUrl").alias("posts"),
         F.sum(F.when(emoji_only, 1).otherwise(0)).cast("long").alias("emoji_only"),

@@ -23,7 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from emolens.session import ensure_checkpoint_dir
 from emolens.sources import records as RC
@@ -51,7 +51,21 @@ def comment_load_id(batch_id: int) -> str:
     return f"comment-{batch_id:012d}"
 
 
-LOG_WITH_LOAD = StructType(INGEST_LOG.fields + [StructField(LOAD_COL, StringType())])
+#: The stored log: the audit columns, the posts high-water mark after a post load (null for
+#: comment loads), and the load.  Counts and marks of later loads are derived from it, so no load
+#: has to scan the stored tables to learn what is there.
+LOG_WITH_LOAD = StructType(
+    INGEST_LOG.fields + [StructField("high_water", TimestampType()), StructField(LOAD_COL, StringType())]
+)
+
+#: What the seed load holds: row counts of posts and comments and the posts high-water mark.
+SEED_SUMMARY = StructType(
+    [
+        StructField("posts", LongType()),
+        StructField("comments", LongType()),
+        StructField("high_water", TimestampType()),
+    ]
+)
 
 
 class Warehouse:
@@ -64,9 +78,29 @@ class Warehouse:
 
     # ---- stored tables ------------------------------------------------------------------
     def seed(self, posts: DataFrame, comments: DataFrame) -> None:
-        """Write the initial snapshot of posts and comments (load ``seed``)."""
+        """Write the initial snapshot of posts and comments (load ``seed``) and its summary."""
         self.store.write_load(posts.select(*POST_COLUMNS), "posts", SEED)
         self.store.write_load(comments.select(*COMMENT_COLUMNS), "comments", SEED)
+        p = self.posts_of_load(SEED).agg(F.count("*").alias("posts"), F.max("timestamp").alias("high_water"))
+        c = self.comments_of_load(SEED).agg(F.count("*").alias("comments"))
+        summary = p.crossJoin(c).select("posts", "comments", "high_water")  # two one-row aggregates
+        self.store.overwrite(summary, "seed_summary")
+
+    def state(self, exclude_load: str | None = None) -> tuple[int, int, object]:
+        """(posts rows, comments rows, posts high-water mark) over the seed and every logged
+        load except ``exclude_load``, read from the seed summary and the log alone."""
+        seed = self.store.read("seed_summary", SEED_SUMMARY).first()
+        log = self.store.read("ingest_log", LOG_WITH_LOAD)
+        if exclude_load is not None:
+            log = log.where(F.col(LOAD_COL) != exclude_load)
+        r = log.agg(
+            F.sum(F.when(F.col("type") == "post", F.col("newRows"))).alias("p"),
+            F.sum(F.when(F.col("type") == "comment", F.col("newRows"))).alias("c"),
+            F.max("high_water").alias("m"),
+        ).first()
+        seed_p, seed_c, seed_m = (seed["posts"], seed["comments"], seed["high_water"]) if seed else (0, 0, None)
+        marks = [m for m in (seed_m, r["m"]) if m is not None]
+        return int(seed_p + (r["p"] or 0)), int(seed_c + (r["c"] or 0)), (max(marks) if marks else None)
 
     def posts(self, exclude_load: str | None = None) -> DataFrame:
         return self.store.read_loaded("posts", POSTS, exclude_load).select(*POST_COLUMNS)
@@ -81,38 +115,49 @@ class Warehouse:
         return self.store.read_load("comments", COMMENTS, load_id).select(*COMMENT_COLUMNS)
 
     def log(self) -> DataFrame:
-        return self.store.read("ingest_log", LOG_WITH_LOAD)
+        """The audit log: the columns of ``INGEST_LOG`` and the load of each row."""
+        return self.store.read("ingest_log", LOG_WITH_LOAD).select(*[f.name for f in INGEST_LOG.fields], LOAD_COL)
 
     def logged_loads(self) -> set[str]:
         # One row per finished load: a few per scheduled run.
         return {r[0] for r in self.log().select(LOAD_COL).collect()}
 
-    def write_log(self, kind: str, batch_id: int, before: int, new: int, schedule_time, load_id: str) -> None:
-        row = [(kind, batch_id, before, new, before + new, schedule_time)]
-        self.store.write_load(self.spark.createDataFrame(row, INGEST_LOG), "ingest_log", load_id)
+    def write_log(self, kind: str, batch_id: int, before: int, new: int, schedule_time, load_id: str,
+                  high_water=None) -> None:
+        row = [(kind, batch_id, before, new, before + new, schedule_time, high_water, load_id)]
+        self.write_logs(self.spark.createDataFrame(row, LOG_WITH_LOAD))
+
+    def write_logs(self, rows: DataFrame) -> None:
+        """Write log rows (columns of :data:`LOG_WITH_LOAD`), one partition per load."""
+        self.store.write_partitions(rows.select(*[f.name for f in LOG_WITH_LOAD.fields]), "ingest_log", [LOAD_COL])
 
     # ---- staging --------------------------------------------------------------------------
+    def _validated_writes(self, landed: DataFrame, fields: dict, valid_table: str, bad_table: str,
+                          staged: bool) -> None:
+        # Validation runs once: the checked rows are kept for the two writes that read them.
+        checked = RC.check_records(landed, fields).persist()
+        try:
+            valid, bad = RC.split_checked(checked, fields)
+            if staged:
+                valid = valid.withColumn("scheduledDatetime", F.col("fetched_at"))
+            self.store.write_partitions(valid, valid_table, ["batch_id"])
+            self.store.write_partitions(bad, bad_table, ["batch_id"])
+        finally:
+            checked.unpersist()
+
     def stage_posts(self, landed_posts: DataFrame) -> None:
         """Stage every valid post record by batch (scheduledDatetime = fetched_at) and
         quarantine the invalid ones; replaces exactly the batches present."""
-        valid, bad = RC.ingest_posts(landed_posts)
-        self.store.write_partitions(valid.withColumn("scheduledDatetime", F.col("fetched_at")), "staged_posts", ["batch_id"])
-        self.store.write_partitions(bad, "quarantine_posts", ["batch_id"])
+        self._validated_writes(landed_posts, RC.POST_FIELDS, "staged_posts", "quarantine_posts", True)
 
     def stage_comments(self, landed_comments: DataFrame) -> None:
         """Stage every valid comment record by batch (scheduledDatetime = fetched_at) and
         quarantine the invalid ones; replaces exactly the batches present."""
-        valid, bad = RC.ingest_comments(landed_comments)
-        self.store.write_partitions(
-            valid.withColumn("scheduledDatetime", F.col("fetched_at")), "staged_comments", ["batch_id"]
-        )
-        self.store.write_partitions(bad, "quarantine_comments", ["batch_id"])
+        self._validated_writes(landed_comments, RC.COMMENT_FIELDS, "staged_comments", "quarantine_comments", True)
 
     def ingest_comments(self, landed_comments: DataFrame) -> None:
         """Type every valid comment record by batch and quarantine the invalid ones."""
-        valid, bad = RC.ingest_comments(landed_comments)
-        self.store.write_partitions(valid, "ingested_comments", ["batch_id"])
-        self.store.write_partitions(bad, "quarantine_comments", ["batch_id"])
+        self._validated_writes(landed_comments, RC.COMMENT_FIELDS, "ingested_comments", "quarantine_comments", False)
 
     def staged_posts(self, batch_id: int | None = None, up_to: int | None = None) -> DataFrame:
         df = self.store.read("staged_posts", STAGED_POSTS)
@@ -156,21 +201,27 @@ def post_refresh(wh: Warehouse, batch_id: int, mode: str = "high_water", schedul
     rows = wh.staged_posts(batch_id)
     if schedule_time is None:
         schedule_time = rows.agg(F.min("fetched_at")).first()[0]
-    before_df = wh.posts(exclude_load=load)
-    before, mark = _count_and_mark(before_df)
+    before, _, mark = wh.state(exclude_load=load)
     if mode == "high_water":
         new = new_posts_by_time(rows, mark)
     elif mode == "key":
         # The anti join reads the posts table that the append writes to: materialise first.
-        new = new_posts_by_key(rows, before_df).checkpoint(eager=True)
+        new = new_posts_by_key(rows, wh.posts(exclude_load=load)).checkpoint(eager=True)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     wh.store.write_load(new, "posts", load)
     appended = wh.posts_of_load(load)
-    wh.write_log("post", batch_id, before, appended.count(), schedule_time, load)
+    n, top = _count_and_mark(appended)
+    wh.write_log("post", batch_id, before, n, schedule_time, load, _later(mark, top))
     return appended
 
 
+def _later(a, b):
+    """The later of two timestamps, ignoring nulls."""
+    vals = [v for v in (a, b) if v is not None]
+    return max(vals) if vals else None
+
+
 def latest_per_key(df: DataFrame, key: str, k: int, order) -> DataFrame:
     """The first ``k`` rows per ``key`` in ``order``.  Spark applies the limit per partition
     before the shuffle as well, so a hot key sends at most ``k`` rows per map task."""
@@ -206,12 +257,11 @@ def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bo
     rows = wh.ingested_comments(batch_id).join(urls, "postUrl", "left_semi")
     if rows.isEmpty():
         return empty
-    before_df = wh.comments(exclude_load=load)
     if dedupe:
-        rows = dedupe_new_comments(rows, before_df).checkpoint(eager=True)
+        rows = dedupe_new_comments(rows, wh.comments(exclude_load=load)).checkpoint(eager=True)
     kept = latest_per_key(rows, "postUrl", per_post, _newest_first())
     schedule_time = wh.ingested_comments(batch_id).agg(F.min("fetched_at")).first()[0]
-    before = before_df.count()
+    _, before, _ = wh.state(exclude_load=load)
     wh.store.write_partitions(
         kept.withColumn("scheduledDatetime", F.lit(schedule_time).cast("timestamp")).select(
             *[f.name for f in STAGED_COMMENTS.fields]
@@ -219,7 +269,9 @@ def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bo
         "staged_comments",
         ["batch_id"],
     )
-    wh.store.write_load(kept.select(*COMMENT_COLUMNS), "comments", load)
+    # The load copies the staged rows, so both hold the same choice among tied rows.
+    staged = wh.store.read("staged_comments", STAGED_COMMENTS).where(F.col("batch_id") == batch_id)
+    wh.store.write_load(staged.select(*COMMENT_COLUMNS), "comments", load)
     appended = wh.comments_of_load(load)
     wh.write_log("comment", batch_id, before, appended.count(), schedule_time, load)
     return appended
@@ -236,28 +288,138 @@ def batch_ids(*landed: DataFrame) -> list[int]:
 
 def refresh_all(wh: Warehouse, post_batches: DataFrame, comment_batches: DataFrame, mode: str = "high_water",
                 dedupe: bool = False, stop_after: int | None = None) -> DataFrame:
-    """Run the refresh over every landed batch in order; restartable.  Batches whose post log
-    row exists are skipped, so a restart continues where a stop left off.  ``stop_after``
-    processes at most that many not-yet-logged batches (used to exercise restarts)."""
-    wh.stage_posts(post_batches)
-    wh.ingest_comments(comment_batches)
+    """Run the refresh over every landed batch in order; restartable.  Batches with a post log
+    row are done and are neither restaged nor reloaded, so a restart continues where a stop
+    left off.  ``stop_after`` processes at most that many batches (used to exercise restarts).
+
+    The default refresh (time-based posts, comments without dedupe) is computed for all
+    pending batches at once by :func:`refresh_batches`; the other modes depend on the rows that
+    earlier batches appended and run batch by batch.
+    """
     logged = wh.logged_loads()
-    done = 0
-    for b in batch_ids(post_batches, comment_batches):
-        if post_load_id(b) in logged and (comment_load_id(b) in logged or not _has_comments(wh, b)):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        fetched = _batch_time(post_batches, comment_batches, b)
-        post_refresh(wh, b, mode, schedule_time=fetched, logged=logged)
-        comment_refresh(wh, b, dedupe=dedupe, logged=logged)
-        logged = logged | {post_load_id(b), comment_load_id(b)}
-        done += 1
+    todo = [b for b in batch_ids(post_batches, comment_batches) if post_load_id(b) not in logged]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if todo:
+        wh.stage_posts(post_batches.where(F.col("batch_id").isin(todo)))
+        wh.ingest_comments(comment_batches.where(F.col("batch_id").isin(todo)))
+        if mode == "high_water" and not dedupe:
+            refresh_batches(wh, todo, batch_times(post_batches.where(F.col("batch_id").isin(todo)),
+                                                  comment_batches.where(F.col("batch_id").isin(todo))))
+        else:
+            for b in todo:
+                fetched = _batch_time(post_batches, comment_batches, b)
+                post_refresh(wh, b, mode, schedule_time=fetched, logged=logged)
+                comment_refresh(wh, b, dedupe=dedupe, logged=logged)
+                logged = logged | {post_load_id(b), comment_load_id(b)}
     return wh.log()
 
 
-def _has_comments(wh: Warehouse, b: int) -> bool:
-    return not wh.ingested_comments(b).isEmpty()
+def batch_times(post_batches: DataFrame, comment_batches: DataFrame) -> DataFrame:
+    """Per batch_id: ``post_time`` and ``comment_time``, the first fetch time of its landed post
+    and comment records (all records, valid or not)."""
+    p = post_batches.groupBy("batch_id").agg(F.min("fetched_at").alias("post_time"))
+    c = comment_batches.groupBy("batch_id").agg(F.min("fetched_at").alias("comment_time"))
+    return p.join(c, "batch_id", "full")
+
+
+def _load_batch(load_col: str = LOAD_COL):
+    """The batch id of a ``post-B`` or ``comment-B`` load id."""
+    return F.substring_index(F.col(load_col), "-", -1).cast("long")
+
+
+def refresh_batches(wh: Warehouse, todo: list[int], times: DataFrame, per_post: int = 30) -> None:
+    """The time-based refresh of the staged batches ``todo`` (ascending) in one pass.
+
+    Batch B loads its distinct staged rows later than the mark M(B).  A row raises the mark only
+    by being loaded, so M(B) is the stored mark combined with the greatest timestamp of every
+    earlier batch: a running maximum over the batches, not a loop.  Comments follow from a join
+    on (batch_id, postUrl) with the posts each batch loaded, and the before-counts are running
+    sums of the per-batch counts.  Every posts and comments partition is written by one job
+    each, then all log rows at once, last: a crash before the log leaves the batches pending,
+    and rerunning them rewrites the same partitions.
+    """
+    spark = wh.spark
+    posts_before, comments_before, mark0 = wh.state()
+    pending = spark.createDataFrame([(b,) for b in todo], "batch_id long")
+    staged = wh.staged_posts().where(F.col("batch_id").isin(todo))
+    rows = staged.select("batch_id", *POST_COLUMNS).distinct().where(F.col("timestamp").isNotNull())
+
+    # One row per pending batch (at most one per scheduled run): safe to broadcast and to
+    # order in a single window partition.
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        pending.join(rows.groupBy("batch_id").agg(F.max("timestamp").alias("latest")), "batch_id", "left")
+        .select("batch_id", F.greatest(F.lit(mark0).cast("timestamp"), F.max("latest").over(earlier)).alias("mark"))
+    )
+    new_posts = rows.join(F.broadcast(marks), "batch_id").where(
+        F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
+    )
+    post_load = F.concat(F.lit("post-"), F.lpad(F.col("batch_id").cast("string"), 12, "0"))
+    wh.store.write_partitions(new_posts.select(*POST_COLUMNS, post_load.alias(LOAD_COL)), "posts", [LOAD_COL])
+
+    loads = [post_load_id(b) for b in todo]
+    appended = wh.store.read_loaded("posts", POSTS).where(F.col(LOAD_COL).isin(loads)).withColumn("batch_id", _load_batch())
+    urls = appended.select("batch_id", F.col("url").alias("postUrl")).distinct()
+    comments = wh.store.read("ingested_comments", INGESTED_COMMENTS).where(F.col("batch_id").isin(todo))
+    comment_times = comments.groupBy("batch_id").agg(F.min("fetched_at").alias("t"))
+    w = Window.partitionBy("batch_id", "postUrl").orderBy(*_newest_first())
+    kept = (
+        comments.join(urls, ["batch_id", "postUrl"], "left_semi")
+        .withColumn("__rn", F.row_number().over(w))
+        .where(F.col("__rn") <= per_post)
+        .drop("__rn")
+    )
+    # Staged first, then the comments load from the staged rows, so both hold the same rows.
+    wh.store.write_partitions(
+        kept.join(F.broadcast(comment_times), "batch_id")
+        .withColumn("scheduledDatetime", F.col("t"))
+        .select(*[f.name for f in STAGED_COMMENTS.fields]),
+        "staged_comments",
+        ["batch_id"],
+    )
+    staged_kept = wh.store.read("staged_comments", STAGED_COMMENTS).where(F.col("batch_id").isin(todo))
+    comment_load = F.concat(F.lit("comment-"), F.lpad(F.col("batch_id").cast("string"), 12, "0"))
+    wh.store.write_partitions(staged_kept.select(*COMMENT_COLUMNS, comment_load.alias(LOAD_COL)), "comments", [LOAD_COL])
+    stored_kept = (
+        wh.store.read_loaded("comments", COMMENTS)
+        .where(F.col(LOAD_COL).isin([comment_load_id(b) for b in todo]))
+        .withColumn("batch_id", _load_batch())
+    )
+
+    # Per-batch counts and the log: all tiny, one row per pending batch.
+    post_counts = appended.groupBy("batch_id").agg(F.count("*").alias("n"), F.max("timestamp").alias("top"))
+    comment_counts = stored_kept.groupBy("batch_id").agg(F.count("*").alias("n"))
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    post_log = (
+        pending.join(post_counts, "batch_id", "left")
+        .join(marks, "batch_id")
+        .join(times, "batch_id", "left")
+        .select(
+            F.lit("post").alias("type"),
+            "batch_id",
+            (F.lit(posts_before) + F.coalesce(F.sum(F.coalesce("n", F.lit(0))).over(upto), F.lit(0))).alias("beforeCount"),
+            F.coalesce("n", F.lit(0)).cast("long").alias("newRows"),
+            F.coalesce("post_time", "comment_time").alias("scheduleTime"),
+            F.greatest("mark", "top").alias("high_water"),
+            post_load.alias(LOAD_COL),
+        )
+    )
+    comment_log = (
+        comment_counts.join(comment_times, "batch_id")
+        .select(
+            F.lit("comment").alias("type"),
+            "batch_id",
+            (F.lit(comments_before) + F.coalesce(F.sum("n").over(upto), F.lit(0))).alias("beforeCount"),
+            F.col("n").cast("long").alias("newRows"),
+            F.col("t").alias("scheduleTime"),
+            F.lit(None).cast("timestamp").alias("high_water"),
+            comment_load.alias(LOAD_COL),
+        )
+    )
+    log = post_log.unionByName(comment_log).withColumn("afterCount", F.col("beforeCount") + F.col("newRows"))
+    wh.write_logs(log.withColumn("beforeCount", F.col("beforeCount").cast("long")).withColumn(
+        "afterCount", F.col("afterCount").cast("long")))
 
 
 def _batch_time(post_batches: DataFrame, comment_batches: DataFrame, b: int):
@@ -287,12 +449,13 @@ def replay_batch(wh: Warehouse, batch_id: int, urls: DataFrame, run_time) -> Dat
         F.col("commentsCount").desc_nulls_last(), F.col("likesCount").desc_nulls_last(), F.col("id").desc_nulls_last(),
     )
     newest = cand.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*POST_COLUMNS)
-    before_df = wh.posts(exclude_load=load)
-    before = before_df.count()
-    new = newest.join(before_df.select("id"), "id", "left_anti").select(*POST_COLUMNS).checkpoint(eager=True)
+    before, _, mark = wh.state(exclude_load=load)
+    stored_ids = wh.posts(exclude_load=load).select("id")
+    new = newest.join(stored_ids, "id", "left_anti").select(*POST_COLUMNS).checkpoint(eager=True)
     wh.store.write_load(new, "posts", load)
     appended = wh.posts_of_load(load)
-    wh.write_log("post", batch_id, before, appended.count(), run_time, load)
+    n, top = _count_and_mark(appended)
+    wh.write_log("post", batch_id, before, n, run_time, load, _later(mark, top))
     return appended
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
+from emolens.sources.tables import spread
 
 
 def emoji_term_counts(emoji_texts: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def emoji_usage_by_source(emoji_texts: DataFrame) -> DataFrame:
 def emoji_usage_daily(texts: DataFrame) -> DataFrame:
     """Per UTC day and emoji: occurrences and texts containing it.  ``texts`` has columns
     ``text`` and ``timestamp``; rows with either null are skipped."""
-    t = texts.where(F.col("text").isNotNull() & F.col("timestamp").isNotNull()).select(
+    t = spread(texts).where(F.col("text").isNotNull() & F.col("timestamp").isNotNull()).select(
         F.to_date("timestamp").alias("day"), F.explode(T.term_counts(T.emoji_array("text"))).alias("tc")
     )
     return t.groupBy("day", "tc.emoji").agg(F.sum("tc.n").alias("occurrences"), F.count("*").alias("texts"))

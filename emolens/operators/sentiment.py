@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
+from emolens.sources.tables import spread
 
 #: Upper bound of the model size: one weight per character of U+4E00..U+9FA5.
 MAX_MODEL_TOKENS = 0x9FA5 - 0x4E00 + 1
@@ -24,7 +25,7 @@ MAX_MODEL_TOKENS = 0x9FA5 - 0x4E00 + 1
 
 def training_rows(labelled: DataFrame) -> DataFrame:
     """Labelled rows that train the model: non-null text and label 0 or 1."""
-    return labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select(
+    return spread(labelled).where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select(
         F.col("label").cast("int").alias("label"), T.han_chars("text").alias("tokens")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emolens.functions.parsing import iso_instant
+from emolens.sources.tables import spread
 
 # JSON types of the known fields.
 STRING, INTEGER, STRING_ARRAY, COMMENT_ARRAY = "string", "integer", "string_array", "comment_array"
@@ -120,14 +121,26 @@ def _typed(v: Column, fields: dict) -> list[Column]:
     return out
 
 
+def check_records(landed: DataFrame, fields: dict) -> DataFrame:
+    """Landed rows with the typed known fields, ``batch_id, fetched_at, record`` and the flag
+    ``__ok``: one parse and one validation per record, whatever is read from it later."""
+    parsed = spread(landed).select("batch_id", "fetched_at", "record", F.try_parse_json("record").alias("__v"))
+    return parsed.select(
+        *_typed(F.col("__v"), fields), "batch_id", "fetched_at", "record", _validity(F.col("__v"), fields).alias("__ok")
+    )
+
+
+def split_checked(checked: DataFrame, fields: dict) -> tuple[DataFrame, DataFrame]:
+    """The valid typed rows and the unchanged invalid rows of :func:`check_records`."""
+    valid = checked.where("__ok").select(*fields, "batch_id", "fetched_at")
+    quarantine = checked.where(~F.col("__ok")).select("batch_id", "fetched_at", "record")
+    return valid, quarantine
+
+
 def validate_records(landed: DataFrame, fields: dict) -> tuple[DataFrame, DataFrame]:
     """Split landed rows (``batch_id, fetched_at, record``) into typed valid rows (the known
     fields, then ``batch_id, fetched_at``) and the quarantine (the invalid rows unchanged)."""
-    parsed = landed.select("batch_id", "fetched_at", "record", F.try_parse_json("record").alias("__v"))
-    checked = parsed.withColumn("__ok", _validity(F.col("__v"), fields))
-    valid = checked.where("__ok").select(*_typed(F.col("__v"), fields), "batch_id", "fetched_at")
-    quarantine = checked.where(~F.col("__ok")).select("batch_id", "fetched_at", "record")
-    return valid, quarantine
+    return split_checked(check_records(landed, fields), fields)
 
 
 def ingest_posts(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -61,8 +61,15 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def write_partitions(self, df: DataFrame, name: str, partition_cols: list[str]) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay untouched."""
+    def write_partitions(self, df: DataFrame, name: str, partition_cols: list[str], rebalance: bool = True) -> None:
+        """Replace exactly the partitions present in ``df``; other partitions stay untouched.
+
+        With ``rebalance`` the rows are first rebalanced on the partition columns, so each
+        partition gets few files instead of one per task; adaptive execution still splits a
+        partition that holds a large share of the rows over several tasks.
+        """
+        if rebalance:
+            df = df.hint("rebalance", *partition_cols)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -72,7 +79,8 @@ class TableStore:
 
     def write_load(self, df: DataFrame, name: str, load_id: str) -> None:
         """Write the rows of one load as that load's partition (retry-safe)."""
-        self.write_partitions(df.withColumn(LOAD_COL, F.lit(load_id)), name, [LOAD_COL])
+        # One partition value: every task writes one file already, no rebalancing needed.
+        self.write_partitions(df.withColumn(LOAD_COL, F.lit(load_id)), name, [LOAD_COL], rebalance=False)
 
     def read_loaded(self, name: str, schema: StructType, exclude_load: str | None = None) -> DataFrame:
         """Rows of an appendable table, optionally without one load's partition."""
@@ -85,3 +93,17 @@ class TableStore:
     def read_load(self, name: str, schema: StructType, load_id: str) -> DataFrame:
         full = StructType(list(schema.fields)).add(LOAD_COL, "string")
         return self.read(name, full).where(F.col(LOAD_COL) == load_id)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it has fewer partitions.
+
+    Used before CPU-heavy row work (JSON validation, HTML parsing, regex over texts) that runs
+    ahead of the first shuffle: a small or unsplittable input file would otherwise be worked
+    through by one task.  Inputs that already span the cluster are returned unchanged, so
+    large scans pay no extra shuffle.  Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -38,25 +38,28 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def refresh_batch_writer(wh: I.Warehouse):
-    """``foreachBatch`` function: stage the micro-batch's records, then run post and comment
-    refreshes for its batch ids in ascending order.  Loads are idempotent, so a retried
-    micro-batch writes nothing twice."""
+    """``foreachBatch`` function: the scheduled refresh of the micro-batch's batch ids, exactly
+    as :func:`emolens.operators.incremental.refresh_all` runs it over a landing table.  Loads
+    are idempotent and batches with a post log row are skipped, so a retried micro-batch writes
+    nothing twice.  Comments of a batch whose posts an earlier micro-batch already loaded are
+    appended by the single-batch comment refresh."""
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        ids = [r[0] for r in df.select("batch_id").distinct().orderBy("batch_id").collect()]
-        if not ids:
-            return
-        landed = df.select("kind", *[f.name for f in LANDED.fields])
-        wh.stage_posts(landed.where(F.col("kind") == "post").drop("kind"))
-        wh.ingest_comments(landed.where(F.col("kind") == "comment").drop("kind"))
-        logged = wh.logged_loads()
-        for b in ids:
-            t = df.where(F.col("batch_id") == b).agg(
-                F.min(F.when(F.col("kind") == "post", F.col("fetched_at"))), F.min("fetched_at")
-            ).first()
-            I.post_refresh(wh, b, schedule_time=t[0] if t[0] is not None else t[1], logged=logged)
-            I.comment_refresh(wh, b, logged=logged)
-            logged = logged | {I.post_load_id(b), I.comment_load_id(b)}
+        landed = df.select("kind", *[f.name for f in LANDED.fields]).persist()
+        try:
+            posts = landed.where(F.col("kind") == "post").drop("kind")
+            comments = landed.where(F.col("kind") == "comment").drop("kind")
+            ids = I.batch_ids(posts, comments)
+            if not ids:
+                return
+            logged = wh.logged_loads()
+            late = [b for b in ids if I.post_load_id(b) in logged and I.comment_load_id(b) not in logged]
+            I.refresh_all(wh, posts, comments)
+            for b in late:
+                wh.ingest_comments(comments.where(F.col("batch_id") == b))
+                I.comment_refresh(wh, b)
+        finally:
+            landed.unpersist()
 
     return process
 
