@@ -38,7 +38,7 @@ from emolens.sources.schemas import (
     STAGED_COMMENTS,
     STAGED_POSTS,
 )
-from emolens.sources.tables import LOAD_COL, TableStore
+from emolens.sources.tables import LOAD_COL, TableStore, read_table
 
 SEED = "seed"
 
@@ -58,12 +58,14 @@ LOG_WITH_LOAD = StructType(
     INGEST_LOG.fields + [StructField("high_water", TimestampType()), StructField(LOAD_COL, StringType())]
 )
 
-#: What the seed load holds: row counts of posts and comments and the posts high-water mark.
+#: What the seed holds: row counts of posts and comments, the posts high-water mark, and the
+#: data folder whose tables are the seed when it was attached rather than copied.
 SEED_SUMMARY = StructType(
     [
         StructField("posts", LongType()),
         StructField("comments", LongType()),
         StructField("high_water", TimestampType()),
+        StructField("base_dir", StringType()),
     ]
 )
 
@@ -75,16 +77,41 @@ class Warehouse:
         self.store = store
         self.spark: SparkSession = store.spark
         ensure_checkpoint_dir(self.spark)
+        self._base_dir: str | None = None
+        self._base_known = False
 
     # ---- stored tables ------------------------------------------------------------------
     def seed(self, posts: DataFrame, comments: DataFrame) -> None:
-        """Write the initial snapshot of posts and comments (load ``seed``) and its summary."""
+        """Write a copy of the initial posts and comments (load ``seed``) and its summary."""
         self.store.write_load(posts.select(*POST_COLUMNS), "posts", SEED)
         self.store.write_load(comments.select(*COMMENT_COLUMNS), "comments", SEED)
-        p = self.posts_of_load(SEED).agg(F.count("*").alias("posts"), F.max("timestamp").alias("high_water"))
-        c = self.comments_of_load(SEED).agg(F.count("*").alias("comments"))
-        summary = p.crossJoin(c).select("posts", "comments", "high_water")  # two one-row aggregates
+        self._write_summary(self.posts_of_load(SEED), self.comments_of_load(SEED), None)
+
+    def attach(self, data_dir: str) -> None:
+        """Use the ``posts`` and ``comments`` tables of ``data_dir`` as the seed, in place.
+
+        Nothing is copied: the warehouse reads those tables beneath its own loads, and every
+        append goes to the warehouse's store.  The tables must not change while attached.
+        """
+        self._write_summary(read_table(self.spark, data_dir, "posts"), read_table(self.spark, data_dir, "comments"),
+                            data_dir)
+
+    def _write_summary(self, posts: DataFrame, comments: DataFrame, base_dir: str | None) -> None:
+        summary = self.spark.range(1).select(
+            posts.agg(F.count("*")).scalar().alias("posts"),
+            comments.agg(F.count("*")).scalar().alias("comments"),
+            posts.agg(F.max("timestamp")).scalar().alias("high_water"),
+            F.lit(base_dir).cast("string").alias("base_dir"),
+        )
         self.store.overwrite(summary, "seed_summary")
+        self._base_dir, self._base_known = base_dir, True
+
+    def base_dir(self) -> str | None:
+        """The attached data folder, or None when the seed was copied (or there is none)."""
+        if not self._base_known:
+            row = self.store.read("seed_summary", SEED_SUMMARY).select("base_dir").first()
+            self._base_dir, self._base_known = (row[0] if row else None), True
+        return self._base_dir
 
     def state(self, exclude_load: str | None = None) -> tuple[int, int, object]:
         """(posts rows, comments rows, posts high-water mark) over the seed and every logged
@@ -103,10 +130,19 @@ class Warehouse:
         return int(seed_p + (r["p"] or 0)), int(seed_c + (r["c"] or 0)), (max(marks) if marks else None)
 
     def posts(self, exclude_load: str | None = None) -> DataFrame:
-        return self.store.read_loaded("posts", POSTS, exclude_load).select(*POST_COLUMNS)
+        """Every stored post: the attached base, if any, and the loads (minus ``exclude_load``)."""
+        return self._with_base("posts", self.store.read_loaded("posts", POSTS, exclude_load).select(*POST_COLUMNS))
 
     def comments(self, exclude_load: str | None = None) -> DataFrame:
-        return self.store.read_loaded("comments", COMMENTS, exclude_load).select(*COMMENT_COLUMNS)
+        """Every stored comment: the attached base, if any, and the loads (minus ``exclude_load``)."""
+        loaded = self.store.read_loaded("comments", COMMENTS, exclude_load).select(*COMMENT_COLUMNS)
+        return self._with_base("comments", loaded)
+
+    def _with_base(self, name: str, loaded: DataFrame) -> DataFrame:
+        base = self.base_dir()
+        if base is None:
+            return loaded
+        return read_table(self.spark, base, name).select(*loaded.columns).unionByName(loaded)
 
     def posts_of_load(self, load_id: str) -> DataFrame:
         return self.store.read_load("posts", POSTS, load_id).select(*POST_COLUMNS)

@@ -45,11 +45,11 @@ def quarantine(spark: SparkSession, data_dir: str, kind: str = "post") -> DataFr
 
 
 def warehouse(spark: SparkSession, data_dir: str, job: str, store: TableStore | None = None) -> I.Warehouse:
-    """A warehouse seeded with the data folder's stored posts and comments."""
+    """A warehouse over the data folder's stored posts and comments (attached, not copied)."""
     common.prepare(spark)
     wh = I.Warehouse(common.store_for(spark, job, store))
-    if not wh.store.exists("posts"):
-        wh.seed(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "comments"))
+    if not wh.store.exists("seed_summary"):
+        wh.attach(data_dir)
     return wh
 
 
