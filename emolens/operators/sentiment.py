@@ -7,8 +7,9 @@ Model (add-one smoothing; tokens are U+4E00..U+9FA5 characters, repeats kept)::
     score     = 1 / (1 + exp(-(bias + sum of weight(w) over the text's characters)))
 
 Training is one exploded group-by.  The model has at most one row per Han character of the
-range (20,902), so scoring looks the weights up in a map computed once as a scalar subquery:
-every text is scored inside its own row, without exploding characters or shuffling texts.
+range (20,902), so scoring reads the weights from one dense array computed once as a scalar
+subquery, by code point: every text is scored inside its own row, without exploding characters
+or shuffling texts.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
+from emolens.functions.emoji_set import HAN_FIRST, HAN_LAST
 from emolens.sources.tables import spread
 
 #: Upper bound of the model size: one weight per character of U+4E00..U+9FA5.
-MAX_MODEL_TOKENS = 0x9FA5 - 0x4E00 + 1
+MAX_MODEL_TOKENS = HAN_LAST - HAN_FIRST + 1
 
 
 def training_rows(labelled: DataFrame) -> DataFrame:
@@ -60,12 +62,18 @@ def sentiment_model(labelled: DataFrame) -> DataFrame:
     return weights.unionByName(bias)
 
 
-def _weights_map(model: DataFrame):
-    return (
-        model.where(F.col("token").isNotNull())
-        .agg(F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("m"))
-        .scalar()
+def _weights_array(model: DataFrame):
+    """The model's weights as one dense array (a scalar subquery): element i is the weight of
+    the character U+4E00 + i, 0 for characters without a row.  Its size is fixed by the Han
+    range, and a character's weight is read by position, in constant time."""
+    spark = model.sparkSession
+    positions = spark.range(MAX_MODEL_TOKENS).select(F.col("id").cast("int").alias("i"))
+    cp = F.ascii("token")
+    weights = model.where(F.col("token").isNotNull() & (F.length("token") == 1) & cp.between(HAN_FIRST, HAN_LAST)).select(
+        (cp - HAN_FIRST).alias("i"), "weight"
     )
+    dense = positions.join(weights, "i", "left").select("i", F.coalesce("weight", F.lit(0.0)).alias("w"))
+    return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "w"))), lambda e: e["w"])).scalar()
 
 
 def _bias(model: DataFrame):
@@ -77,14 +85,19 @@ def score_column(texts: DataFrame, model: DataFrame, han_text: str, out: str = "
 
     Characters without a weight count 0; a text without Han characters gets the bias alone.
     """
-    tmp_m, tmp_b = "__weights", "__bias"
-    scored = texts.withColumn(tmp_m, _weights_map(model)).withColumn(tmp_b, _bias(model))
-    s = F.aggregate(
-        T.code_points(F.coalesce(F.col(han_text), F.lit(""))),
-        F.lit(0.0),
-        lambda acc, c: acc + F.coalesce(F.try_element_at(F.col(tmp_m), c), F.lit(0.0)),
-    )
-    return scored.withColumn(out, 1.0 / (1.0 + F.exp(-(F.col(tmp_b) + s)))).drop(tmp_m, tmp_b)
+    tmp_w, tmp_b = "__weights", "__bias"
+    # The weights and the bias are two scalar subqueries over the model; materialise the model
+    # (at most one row per Han character) once so that neither recomputes the training.
+    model = model.checkpoint(eager=True)
+    scored = texts.withColumn(tmp_w, _weights_array(model)).withColumn(tmp_b, _bias(model))
+
+    def weight(c):
+        cp = F.ascii(c)
+        w = F.try_element_at(F.col(tmp_w), cp - HAN_FIRST + 1)
+        return F.when(cp.between(HAN_FIRST, HAN_LAST), F.coalesce(w, F.lit(0.0))).otherwise(F.lit(0.0))
+
+    s = F.aggregate(F.split(F.coalesce(F.col(han_text), F.lit("")), ""), F.lit(0.0), lambda acc, c: acc + weight(c))
+    return scored.withColumn(out, 1.0 / (1.0 + F.exp(-(F.col(tmp_b) + s)))).drop(tmp_w, tmp_b)
 
 
 def sentiment_scores(scorable: DataFrame, model: DataFrame) -> DataFrame:
