@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
+from emolens.functions.emoji_set import EMOJI_CLASS, HAN_CLASS
 
 
 def text_projection(df: DataFrame, text: str, url: str, is_post: bool, id_prefix: str) -> DataFrame:
@@ -59,10 +60,12 @@ CORPUS_COLUMNS = ["text_id", "text", "postUrl", "is_post", "emojis", "text_clean
 
 
 def emoji_texts(corpus: DataFrame) -> DataFrame:
-    """Texts with at least one emoji."""
-    return corpus.where(F.size("emoji_arr") > 0)
+    """Texts with at least one emoji.  Tested with ``rlike`` on the text, which stops at the
+    first emoji and is pushed to the scan; the extraction then runs only on the kept rows."""
+    return corpus.where(F.col("text").rlike(EMOJI_CLASS))
 
 
 def scorable_texts(corpus: DataFrame) -> DataFrame:
-    """Texts with emoji and with Chinese text: the population of sentiment and usage counts."""
-    return emoji_texts(corpus).where(F.col("text_only") != "")
+    """Texts with emoji and with Chinese text (a non-empty ``text_only``): the population of
+    sentiment and usage counts."""
+    return emoji_texts(corpus).where(F.col("text").rlike(HAN_CLASS))
