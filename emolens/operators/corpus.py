@@ -22,28 +22,52 @@ def text_projection(df: DataFrame, text: str, url: str, is_post: bool, id_prefix
     )
 
 
-def text_corpus(posts: DataFrame, comments: DataFrame) -> DataFrame:
+#: Copies of one row beyond this many are expanded by several tasks (see :func:`text_corpus`).
+COPIES_PER_TASK = 100_000
+
+_ROW_COLS = ["base_id", "text", "postUrl", "is_post", "timestamp", "postOwner"]
+
+
+def text_corpus(posts: DataFrame, comments: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Captions (``p:<id>``) and comments (``c:<id>``) together, repeated rows kept.
 
     Rows sharing a base id are numbered by timestamp, text, postUrl (nulls first); the second
     gets ``#2``, the third ``#3``.  Columns: text_id, text, postUrl, is_post, timestamp,
     postOwner (caption owner, null for comments), emoji_arr, emojis, text_cleaned, text_only.
+
+    A post stored many times must not land in one task, so copies are collapsed first: equal
+    rows become one row with a multiplicity (combined map-side), numbering is a running sum of
+    multiplicities over the distinct rows of an id, and the text forms are computed once per
+    distinct row.  Rows are then expanded back; a row with more than ``copies_per_task`` copies
+    is cut into chunks that are spread over tasks before they are expanded.
     """
     u = text_projection(posts, "caption", "url", True, "p:").unionByName(
         text_projection(comments, "text", "postUrl", False, "c:")
     )
+    distinct = u.groupBy(*_ROW_COLS).agg(F.count("*").alias("__m"))
     w = Window.partitionBy("base_id").orderBy(
-        F.col("timestamp").asc_nulls_first(), F.col("text").asc_nulls_first(), F.col("postUrl").asc_nulls_first()
+        F.col("timestamp").asc_nulls_first(), F.col("text").asc_nulls_first(), F.col("postUrl").asc_nulls_first(),
+        F.col("postOwner").asc_nulls_first(),
     )
-    n = F.row_number().over(w)
-    return u.select(
+    before = F.sum("__m").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = distinct.withColumn("__first", F.coalesce(before, F.lit(0)) + 1).select(
+        *_ROW_COLS, "__m", "__first", *_text_forms("text")
+    )
+    cols = [c for c in numbered.columns if c not in ("__m", "__first")]
+    last = F.col("__first") + F.col("__m") - 1
+    few = numbered.where(F.col("__m") <= copies_per_task).select(*cols, F.explode(F.sequence("__first", last)).alias("__n"))
+    chunk = F.col("__first") + F.col("__chunk") * copies_per_task
+    many = (
+        numbered.where(F.col("__m") > copies_per_task)
+        .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("__m") - 1) / copies_per_task).cast("int"))).alias("__chunk"))
+        .repartition(numbered.sparkSession.sparkContext.defaultParallelism)
+        .select(*cols, F.explode(F.sequence(chunk, F.least(last, chunk + copies_per_task - 1))).alias("__n"))
+    )
+    n = F.col("__n")
+    return few.unionByName(many).select(
         F.when(n == 1, F.col("base_id")).otherwise(F.concat(F.col("base_id"), F.lit("#"), n.cast("string"))).alias("text_id"),
-        "text",
-        "postUrl",
-        "is_post",
-        "timestamp",
-        "postOwner",
-    ).select("*", *_text_forms("text"))
+        "text", "postUrl", "is_post", "timestamp", "postOwner", "emoji_arr", "emojis", "text_cleaned", "text_only",
+    )
 
 
 def _text_forms(text: str):

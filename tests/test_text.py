@@ -73,6 +73,23 @@ def test_repeated_ids_are_numbered(spark):
     assert got == {("p:1", "b😂"), ("p:1#2", "a😂"), ("p:1#3", "b😂"), ("p:2", None), ("c:1", "x")}
 
 
+@pytest.mark.parametrize("copies_per_task", [1, 2, 3, C.COPIES_PER_TASK])
+def test_many_copies_of_one_row_are_numbered_once_each(spark, copies_per_task):
+    # One caption stored seven times, plus a later and an undated snapshot of the same post.
+    rows = [("9", "同一😂", "u9", "2024-01-05 00:00:00", "o")] * 7 + [
+        ("9", "後來😂", "u9", "2024-01-09 00:00:00", "o"), ("9", "無時間😂", "u9", None, "o")]
+    posts = spark.createDataFrame(rows, "id string, caption string, url string, timestamp string, ownerUsername string")
+    posts = posts.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    comments = spark.createDataFrame([], "id string, text string, postUrl string, timestamp timestamp")
+    got = sorted((r.text_id, r.text, r.emojis) for r in C.text_corpus(posts, comments, copies_per_task).collect())
+    expected = sorted(
+        [("p:9", "無時間😂", "😂")]
+        + [(f"p:9#{n}", "同一😂", "😂") for n in range(2, 9)]
+        + [("p:9#9", "後來😂", "😂")]
+    )
+    assert got == expected
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [("950", 950.0), ("32.3K", 32300.0), ("1.2M", 1200000.0), ("\n 12.5K \n", 12500.0), (None, None), ("", None),
