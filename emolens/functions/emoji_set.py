@@ -67,7 +67,28 @@ def coarse_spans(ranges, max_gap: int = 0x1000) -> list[tuple[int, int]]:
     return [(lo, hi) for lo, hi in spans]
 
 
+#: The five skin-tone modifiers, U+1F3FB..U+1F3FF; each is an emoji of its own, and one that
+#: directly follows another emoji colours it.
+SKIN_TONE_FIRST, SKIN_TONE_LAST = 0x1F3FB, 0x1F3FF
+
+
+def ranges_without(ranges, lo: int, hi: int) -> list[tuple[int, int]]:
+    """``ranges`` with the code points ``lo..hi`` taken out."""
+    out = []
+    for a, b in ranges:
+        if b < lo or a > hi:
+            out.append((a, b))
+            continue
+        if a < lo:
+            out.append((a, lo - 1))
+        if b > hi:
+            out.append((hi + 1, b))
+    return out
+
+
 _EMOJI_BODY = _class_body(emoji_ranges())
+_TONE_BODY = _class_body([(SKIN_TONE_FIRST, SKIN_TONE_LAST)])
+_TONABLE_BODY = _class_body(ranges_without(emoji_ranges(), SKIN_TONE_FIRST, SKIN_TONE_LAST))
 _COARSE_BODY = _class_body(coarse_spans(emoji_ranges()))
 _HAN_BODY = _class_body([(HAN_FIRST, HAN_LAST)])
 
@@ -76,6 +97,11 @@ _HAN_BODY = _class_body([(HAN_FIRST, HAN_LAST)])
 EMOJI_CLASS = f"[{_COARSE_BODY}&&[{_EMOJI_BODY}]]"
 #: One emoji code point, as a plain class for engines without class intersection (RE2).
 EMOJI_CLASS_RE2 = f"[{_EMOJI_BODY}]"
+#: An emoji other than a tone directly followed by a skin-tone modifier: the pair is one match
+#: (Java, with the coarse pre-check).
+TONED_EMOJI = f"[{_COARSE_BODY}&&[{_TONABLE_BODY}]][{_TONE_BODY}]"
+#: The same pair as a plain pattern for RE2.
+TONED_EMOJI_RE2 = f"[{_TONABLE_BODY}][{_TONE_BODY}]"
 #: One Han character of U+4E00..U+9FA5.
 HAN_CLASS = f"[{_HAN_BODY}]"
 #: A character that is neither an emoji nor a Han character (Java).

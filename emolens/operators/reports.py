@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
+from emolens.functions.emoji_set import TONED_EMOJI
 from emolens.sources.tables import spread
 
 
@@ -103,6 +104,25 @@ def emoji_usage_daily(texts: DataFrame) -> DataFrame:
     return t.groupBy("day", "tc.emoji").agg(F.sum("tc.n").alias("occurrences"), F.count("*").alias("texts"))
 
 
+def skin_tone_usage(emoji_texts: DataFrame) -> DataFrame:
+    """Per emoji and skin tone: how often the tone directly follows the emoji, in how many
+    texts, and its share among the toned occurrences of that emoji.
+
+    The pairs are counted inside each text first; the per-emoji share is a window over the
+    aggregated pairs, at most five rows per emoji of the vocabulary.
+    """
+    pairs = emoji_texts.select(F.explode(T.term_counts(F.regexp_extract_all("text", F.lit(TONED_EMOJI), 0))).alias("tc"))
+    per = pairs.groupBy(F.col("tc.emoji").alias("pair")).agg(
+        F.sum("tc.n").alias("occurrences"), F.count("*").alias("texts")
+    )
+    split = per.select(
+        F.substring("pair", 1, 1).alias("emoji"), F.substring("pair", 2, 1).alias("tone"), "occurrences", "texts"
+    )
+    return split.withColumn(
+        "share", F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("emoji"))
+    )
+
+
 def emoji_names_coverage(emoji_texts: DataFrame, names: DataFrame) -> DataFrame:
     """Emoji occurring in the texts without a display name (exact match)."""
     per = (

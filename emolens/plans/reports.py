@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emolens.functions.emoji_set import EMOJI_CLASS_RE2
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2, TONED_EMOJI_RE2
 from emolens.operators import baskets as B
 from emolens.operators import corpus as C
 from emolens.operators import reports as R
@@ -59,6 +59,11 @@ def emoji_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.emoji_usage_daily(posts.unionByName(comments))
 
 
+def emoji_skin_tone_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per emoji and skin tone: occurrences of the toned emoji, texts and share of its tones."""
+    return R.skin_tone_usage(_emoji_texts(spark, data_dir))
+
+
 def emoji_names_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emoji occurring in the texts without a display name."""
     return R.emoji_names_coverage(_emoji_texts(spark, data_dir), common.names(spark, data_dir))
@@ -247,3 +252,14 @@ SELECT ante AS antecedents, cons AS consequents, a / n AS antecedent_support, c
             ELSE (x * n - a * c) / greatest(x * (n - a), a * (c - x)) END AS zhangs_metric
 FROM counted
 """
+
+SKIN_TONE_USAGE_SQL = f"""
+WITH {TEXT_CORPUS_CTE}, pairs AS (
+    SELECT pair, count(*) AS occurrences, count(DISTINCT text_id) AS texts
+    FROM (SELECT text_id, unnest(regexp_extract_all(text, '%TONED%')) AS pair FROM emoji_texts)
+    GROUP BY pair
+)
+SELECT substring(pair, 1, 1) AS emoji, substring(pair, 2, 1) AS tone, occurrences, texts,
+       CAST(occurrences AS DOUBLE) / sum(occurrences) OVER (PARTITION BY substring(pair, 1, 1)) AS share
+FROM pairs
+""".replace("%TONED%", TONED_EMOJI_RE2)

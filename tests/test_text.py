@@ -134,3 +134,25 @@ def test_term_counts_sum_to_emoji_length(spark):
     assert {(e.emoji, e.n) for e in rows[0].tc} == {("😂", 3), ("😍", 1), ("Ⓜ", 1)}
     assert sum(e.n for e in rows[1].tc) == 4
     assert unicodedata.name("Ⓜ")  # no case folding: the emoji stays as it is
+
+
+def test_skin_tone_usage_counts_adjacent_tones_only(spark):
+    from emolens.operators import reports as R
+
+    light, dark = "\U0001F3FB", "\U0001F3FF"
+    texts = spark.createDataFrame(
+        [
+            ("t1", f"👍{light}👍{light}👍{dark}"),   # two light, one dark
+            ("t2", f"👍 {light}"),                  # a tone after a space colours nothing
+            ("t3", f"{light}{dark}"),               # a tone does not colour a tone
+            ("t4", f"👋{dark}好"),
+            ("t5", "👍"),
+        ],
+        "text_id string, text string",
+    )
+    got = {(r.emoji, r.tone): (r.occurrences, r.texts, round(r.share, 6)) for r in R.skin_tone_usage(texts).collect()}
+    assert got == {
+        ("👍", light): (2, 1, round(2 / 3, 6)),
+        ("👍", dark): (1, 1, round(1 / 3, 6)),
+        ("👋", dark): (1, 1, 1.0),
+    }
