@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions import parsing as P
-from emolens.sources import html_pages as H
 
 ALL_CATEGORIES = "All Categories"
 

@@ -11,8 +11,6 @@ map-side.  Sets of any length use MLlib's distributed FP-Growth.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
