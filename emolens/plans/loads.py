@@ -171,3 +171,75 @@ def initial_comment_load(spark: SparkSession, data_dir: str, store=None, per_pos
         [F.col("timestamp").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("batch_id").asc()],
     )
     return st.overwrite(kept.select(*COMMENT_COLUMNS), "comments")
+
+
+# Plain SQL statements of the typed record ingests over tables registered under their own names
+# (post_batches, comment_batches), used by the tests as an independent check of the validation.
+
+_JSON_STRING = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('VARCHAR', 'NULL')"
+_JSON_INTEGER = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')"
+
+
+def _checks(fields: dict) -> str:
+    out = []
+    for f, kind in fields.items():
+        if kind == "integer":
+            out.append(_JSON_INTEGER.format(f=f))
+        elif kind == "string":
+            out.append(_JSON_STRING.format(f=f))
+    return "\n      AND ".join(out)
+
+
+COMMENT_RECORDS_SQL = f"""
+WITH parsed AS (
+    SELECT batch_id, fetched_at, record, CASE WHEN json_valid(record) THEN CAST(record AS JSON) END AS j
+    FROM comment_batches
+)
+SELECT json_extract_string(j, '$.postUrl') AS postUrl, json_extract_string(j, '$.id') AS id,
+       json_extract_string(j, '$.text') AS text, json_extract_string(j, '$.ownerUsername') AS ownerUsername,
+       try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS timestamp,
+       CAST(json_extract(j, '$.likesCount') AS BIGINT) AS likesCount, batch_id, fetched_at
+FROM parsed
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+      AND {_checks(RC.COMMENT_FIELDS)}
+"""
+
+POST_RECORDS_SQL = f"""
+WITH parsed AS (
+    SELECT batch_id, fetched_at, record, CASE WHEN json_valid(record) THEN CAST(record AS JSON) END AS j
+    FROM post_batches
+), checked AS (
+    SELECT * FROM parsed
+    WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+      AND {_checks(RC.POST_FIELDS)}
+      AND (coalesce(json_type(j, '$.hashtags'), 'NULL') = 'NULL'
+           OR (json_type(j, '$.hashtags') = 'ARRAY'
+               AND coalesce(list_bool_and(list_transform(json_extract(j, '$.hashtags[*]'),
+                                                         lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)))
+      AND (coalesce(json_type(j, '$.latestComments'), 'NULL') = 'NULL'
+           OR (json_type(j, '$.latestComments') = 'ARRAY'
+               AND coalesce(list_bool_and(list_transform(json_extract(j, '$.latestComments[*]'),
+                   lambda x: json_type(x) = 'NULL'
+                        OR (json_type(x) = 'OBJECT'
+                            AND coalesce(json_type(x, '$.id'), 'NULL') IN ('VARCHAR', 'NULL')
+                            AND coalesce(json_type(x, '$.text'), 'NULL') IN ('VARCHAR', 'NULL')
+                            AND coalesce(json_type(x, '$.ownerUsername'), 'NULL') IN ('VARCHAR', 'NULL')
+                            AND coalesce(json_type(x, '$.timestamp'), 'NULL') IN ('VARCHAR', 'NULL')
+                            AND coalesce(json_type(x, '$.likesCount'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')))),
+                   true)))
+)
+SELECT json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.type') AS type,
+       json_extract_string(j, '$.caption') AS caption,
+       CAST(json_extract(j, '$.hashtags') AS VARCHAR[]) AS hashtags,
+       json_extract_string(j, '$.url') AS url, CAST(json_extract(j, '$.commentsCount') AS BIGINT) AS commentsCount,
+       json_extract_string(j, '$.firstComment') AS firstComment,
+       CAST(json_extract(j, '$.latestComments')
+            AS STRUCT(id VARCHAR, text VARCHAR, ownerUsername VARCHAR, timestamp VARCHAR, likesCount BIGINT)[])
+           AS latestComments,
+       json_extract_string(j, '$.displayUrl') AS displayUrl, CAST(json_extract(j, '$.likesCount') AS BIGINT) AS likesCount,
+       try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS timestamp,
+       json_extract_string(j, '$.ownerFullName') AS ownerFullName,
+       json_extract_string(j, '$.ownerUsername') AS ownerUsername, json_extract_string(j, '$.ownerId') AS ownerId,
+       batch_id, fetched_at
+FROM checked
+"""

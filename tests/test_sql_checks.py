@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from emolens.plans import analysis, reports, stored
+from emolens.plans import analysis, loads, reports, stored
 
 CASES = {
     "account_latest_post": (stored.account_latest_post, stored.LATEST_POST_PER_ACCOUNT_SQL),
@@ -52,6 +52,8 @@ CASES = {
     "translated_texts": (reports.translated_texts, reports.TRANSLATED_TEXTS_SQL),
     "frequent_emoji_itemsets": (reports.frequent_emoji_itemsets, reports.FREQUENT_EMOJI_SETS_SQL),
     "basket_analysis_job": (reports.basket_analysis_job, reports.EMOJI_PAIR_RULES_SQL),
+    "post_records_ingest": (loads.post_records_ingest, loads.POST_RECORDS_SQL),
+    "comment_records_ingest": (loads.comment_records_ingest, loads.COMMENT_RECORDS_SQL),
 }
 
 
