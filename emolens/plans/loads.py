@@ -243,3 +243,97 @@ SELECT json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.type') AS
        batch_id, fetched_at
 FROM checked
 """
+
+PENDING_POSTS_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL})
+SELECT DISTINCT * FROM post_records
+WHERE timestamp IS NOT NULL
+  AND ((SELECT max(timestamp) FROM posts) IS NULL OR timestamp > (SELECT max(timestamp) FROM posts))
+"""
+
+STAGE_REPORT_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}), comment_records AS ({COMMENT_RECORDS_SQL}),
+landed AS (
+    SELECT batch_id, 'post' AS kind, count(*) AS n FROM post_batches GROUP BY batch_id
+    UNION ALL
+    SELECT batch_id, 'comment' AS kind, count(*) AS n FROM comment_batches GROUP BY batch_id
+), valid AS (
+    SELECT batch_id, 'post' AS kind, count(*) AS staged, count(DISTINCT id) AS ids FROM post_records GROUP BY batch_id
+    UNION ALL
+    SELECT batch_id, 'comment' AS kind, count(*) AS staged, count(DISTINCT id) AS ids FROM comment_records GROUP BY batch_id
+)
+SELECT l.batch_id, l.kind, CAST(coalesce(v.staged, 0) AS BIGINT) AS staged,
+       CAST(l.n - coalesce(v.staged, 0) AS BIGINT) AS quarantined, CAST(coalesce(v.ids, 0) AS BIGINT) AS distinct_ids
+FROM landed l LEFT JOIN valid v ON v.batch_id = l.batch_id AND v.kind = l.kind
+"""
+
+#: The time-based refresh of every landed batch in closed form: batch B loads its distinct rows
+#: later than the stored mark and every earlier batch's latest timestamp.
+REFRESH_CTE = f"""
+post_records AS ({POST_RECORDS_SQL}), comment_records AS ({COMMENT_RECORDS_SQL}),
+batches AS (
+    SELECT batch_id FROM post_batches UNION SELECT batch_id FROM comment_batches
+), candidate AS (
+    SELECT DISTINCT * EXCLUDE (fetched_at) FROM post_records WHERE timestamp IS NOT NULL
+), latest AS (
+    SELECT b.batch_id, max(c.timestamp) AS latest FROM batches b LEFT JOIN candidate c ON c.batch_id = b.batch_id
+    GROUP BY b.batch_id
+), marks AS (
+    SELECT batch_id,
+           max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+           (SELECT max(timestamp) FROM posts) AS stored
+    FROM latest
+), new_posts AS (
+    SELECT c.* FROM candidate c JOIN marks m ON m.batch_id = c.batch_id
+    WHERE (m.stored IS NULL OR c.timestamp > m.stored) AND (m.earlier IS NULL OR c.timestamp > m.earlier)
+), new_comments AS (
+    SELECT * FROM (
+        SELECT c.*, row_number() OVER (PARTITION BY c.batch_id, c.postUrl
+                                       ORDER BY c.timestamp DESC NULLS LAST, c.id ASC NULLS LAST) AS pick
+        FROM comment_records c
+        WHERE EXISTS (SELECT 1 FROM new_posts p WHERE p.batch_id = c.batch_id AND p.url = c.postUrl)
+    ) WHERE pick <= 30
+)
+"""
+
+REFRESH_LOG_SQL = f"""
+WITH {REFRESH_CTE}, post_counts AS (
+    SELECT b.batch_id, count(p.batch_id) AS n FROM batches b LEFT JOIN new_posts p ON p.batch_id = b.batch_id
+    GROUP BY b.batch_id
+), comment_counts AS (
+    SELECT batch_id, count(*) AS n FROM new_comments GROUP BY batch_id
+), post_times AS (
+    SELECT batch_id, min(fetched_at) AS t FROM post_batches GROUP BY batch_id
+), comment_times AS (
+    SELECT batch_id, min(fetched_at) AS t FROM comment_batches GROUP BY batch_id
+), valid_comment_times AS (
+    SELECT batch_id, min(fetched_at) AS t FROM comment_records GROUP BY batch_id
+), log AS (
+    SELECT 'post' AS type, c.batch_id,
+           (SELECT count(*) FROM posts)
+               + coalesce(sum(c.n) OVER (ORDER BY c.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS beforeCount,
+           c.n AS newRows, coalesce(pt.t, ct.t) AS scheduleTime
+    FROM post_counts c LEFT JOIN post_times pt ON pt.batch_id = c.batch_id LEFT JOIN comment_times ct ON ct.batch_id = c.batch_id
+    UNION ALL
+    SELECT 'comment' AS type, c.batch_id,
+           (SELECT count(*) FROM comments)
+               + coalesce(sum(c.n) OVER (ORDER BY c.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS beforeCount,
+           c.n AS newRows, vt.t AS scheduleTime
+    FROM comment_counts c JOIN valid_comment_times vt ON vt.batch_id = c.batch_id
+)
+SELECT type, batch_id, CAST(beforeCount AS BIGINT) AS beforeCount, CAST(newRows AS BIGINT) AS newRows,
+       CAST(beforeCount + newRows AS BIGINT) AS afterCount, scheduleTime
+FROM log
+"""
+
+LATE_POST_LOSS_SQL = f"""
+WITH {REFRESH_CTE}
+SELECT id, min(batch_id) AS first_batch_id, min(timestamp) AS min_timestamp
+FROM post_records
+WHERE id IS NOT NULL
+  AND id NOT IN (SELECT id FROM posts WHERE id IS NOT NULL)
+  AND id NOT IN (SELECT id FROM new_posts WHERE id IS NOT NULL)
+GROUP BY id
+"""

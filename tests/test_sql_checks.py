@@ -54,6 +54,10 @@ CASES = {
     "basket_analysis_job": (reports.basket_analysis_job, reports.EMOJI_PAIR_RULES_SQL),
     "post_records_ingest": (loads.post_records_ingest, loads.POST_RECORDS_SQL),
     "comment_records_ingest": (loads.comment_records_ingest, loads.COMMENT_RECORDS_SQL),
+    "pending_posts": (loads.pending_posts, loads.PENDING_POSTS_SQL),
+    "stage_batches": (loads.stage_batches, loads.STAGE_REPORT_SQL),
+    "refresh_all_batches": (loads.refresh_all_batches, loads.REFRESH_LOG_SQL),
+    "late_post_loss": (loads.late_post_loss, loads.LATE_POST_LOSS_SQL),
 }
 
 
