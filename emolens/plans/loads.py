@@ -337,3 +337,48 @@ WHERE id IS NOT NULL
   AND id NOT IN (SELECT id FROM new_posts WHERE id IS NOT NULL)
 GROUP BY id
 """
+
+_POST_COLS_SQL = ", ".join(POST_COLUMNS)
+_COMMENT_COLS_SQL = ", ".join(COMMENT_COLUMNS)
+
+FIRST_BATCH_POST_REFRESH_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}),
+first_batch AS (SELECT min(batch_id) AS b FROM (SELECT batch_id FROM post_batches UNION SELECT batch_id FROM comment_batches))
+SELECT DISTINCT {_POST_COLS_SQL} FROM post_records
+WHERE batch_id = (SELECT b FROM first_batch) AND timestamp IS NOT NULL
+  AND ((SELECT max(timestamp) FROM posts) IS NULL OR timestamp > (SELECT max(timestamp) FROM posts))
+"""
+
+FIRST_BATCH_POST_REFRESH_BY_KEY_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}),
+first_batch AS (SELECT min(batch_id) AS b FROM (SELECT batch_id FROM post_batches UNION SELECT batch_id FROM comment_batches))
+SELECT DISTINCT {_POST_COLS_SQL} FROM post_records
+WHERE batch_id = (SELECT b FROM first_batch) AND id IS NOT NULL
+  AND id NOT IN (SELECT id FROM posts WHERE id IS NOT NULL)
+"""
+
+FIRST_BATCH_COMMENT_REFRESH_SQL = f"""
+WITH {REFRESH_CTE}
+SELECT {_COMMENT_COLS_SQL} FROM new_comments WHERE batch_id = (SELECT min(batch_id) FROM batches)
+"""
+
+FIRST_BATCH_COMMENT_REFRESH_DEDUPE_SQL = f"""
+WITH {REFRESH_CTE}, first_batch AS (
+    SELECT min(batch_id) AS b FROM batches
+), fresh AS (
+    SELECT c.* FROM comment_records c
+    WHERE c.batch_id = (SELECT b FROM first_batch) AND c.id IS NOT NULL
+      AND EXISTS (SELECT 1 FROM new_posts p WHERE p.batch_id = c.batch_id AND p.url = c.postUrl)
+      AND c.id NOT IN (SELECT id FROM comments WHERE id IS NOT NULL)
+), one_per_id AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC NULLS LAST, likesCount DESC NULLS LAST,
+                                                          text ASC NULLS LAST) AS pick_id
+        FROM fresh
+    ) WHERE pick_id = 1
+)
+SELECT {_COMMENT_COLS_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY postUrl ORDER BY timestamp DESC NULLS LAST, id ASC NULLS LAST) AS pick
+    FROM one_per_id
+) WHERE pick <= 30
+"""

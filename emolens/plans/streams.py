@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2
 from emolens.plans import common, loads
 from emolens.streaming import landing as L
 
@@ -40,3 +41,36 @@ def hourly_emoji_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each landed post was first seen and how often it was fetched."""
     return _aggregate(spark, data_dir, "post_first_seen_stream", L.post_first_seen_stream, ["id"])
+
+
+# Plain SQL statements of the streams' final results over tables registered under their own
+# names (posts, comments, post_batches, comment_batches), used by the tests as a check.
+
+COMMENT_EMOJI_COUNTS_SQL = f"""
+WITH comment_records AS ({loads.COMMENT_RECORDS_SQL}), texts AS (
+    SELECT row_number() OVER () AS record_no, regexp_extract_all(text, '{EMOJI_CLASS_RE2}') AS emoji_arr
+    FROM comment_records WHERE text IS NOT NULL
+)
+SELECT emoji, count(*) AS occurrences, count(DISTINCT record_no) AS records
+FROM (SELECT record_no, unnest(emoji_arr) AS emoji FROM texts)
+GROUP BY emoji
+"""
+
+HOURLY_EMOJI_TREND_SQL = f"""
+WITH comment_records AS ({loads.COMMENT_RECORDS_SQL}), texts AS (
+    SELECT row_number() OVER () AS record_no, date_trunc('hour', timezone('UTC', timestamp)) AS window_start,
+           regexp_extract_all(text, '{EMOJI_CLASS_RE2}') AS emoji_arr
+    FROM comment_records WHERE text IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT window_start, emoji, count(*) AS occurrences, count(DISTINCT record_no) AS records
+FROM (SELECT record_no, window_start, unnest(emoji_arr) AS emoji FROM texts)
+GROUP BY window_start, emoji
+"""
+
+POST_FIRST_SEEN_SQL = f"""
+WITH post_records AS ({loads.POST_RECORDS_SQL})
+SELECT id, min(batch_id) AS first_batch_id, arg_min(fetched_at, batch_id) AS first_fetched_at,
+       count(DISTINCT batch_id) AS fetches, count(*) AS records
+FROM post_records WHERE id IS NOT NULL
+GROUP BY id
+"""

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from emolens.plans import analysis, loads, reports, stored
+from emolens.plans import analysis, loads, reports, stored, streams
 
 CASES = {
     "account_latest_post": (stored.account_latest_post, stored.LATEST_POST_PER_ACCOUNT_SQL),
@@ -58,6 +58,14 @@ CASES = {
     "stage_batches": (loads.stage_batches, loads.STAGE_REPORT_SQL),
     "refresh_all_batches": (loads.refresh_all_batches, loads.REFRESH_LOG_SQL),
     "late_post_loss": (loads.late_post_loss, loads.LATE_POST_LOSS_SQL),
+    "post_refresh": (loads.post_refresh, loads.FIRST_BATCH_POST_REFRESH_SQL),
+    "post_refresh_by_key": (loads.post_refresh_by_key, loads.FIRST_BATCH_POST_REFRESH_BY_KEY_SQL),
+    "comment_refresh": (loads.comment_refresh, loads.FIRST_BATCH_COMMENT_REFRESH_SQL),
+    "comment_refresh_dedupe": (loads.comment_refresh_dedupe, loads.FIRST_BATCH_COMMENT_REFRESH_DEDUPE_SQL),
+    "landing_stream_ingest": (streams.landing_stream_ingest, loads.REFRESH_LOG_SQL),
+    "comment_emoji_count_stream": (streams.comment_emoji_count_stream, streams.COMMENT_EMOJI_COUNTS_SQL),
+    "hourly_emoji_trend_stream": (streams.hourly_emoji_trend_stream, streams.HOURLY_EMOJI_TREND_SQL),
+    "post_first_seen_stream": (streams.post_first_seen_stream, streams.POST_FIRST_SEEN_SQL),
 }
 
 
