@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emolens.operators import accounts as A
 from emolens.operators import incremental as I
-from emolens.plans import common, pages
+from emolens.plans import common, pages, stored
 from emolens.sources import records as RC
 from emolens.sources.schemas import COMMENT_COLUMNS, POST_COLUMNS
 from emolens.sources.tables import TableStore, read_table
@@ -382,3 +382,12 @@ SELECT {_COMMENT_COLS_SQL} FROM (
     FROM one_per_id
 ) WHERE pick <= 30
 """
+
+INITIAL_COMMENT_LOAD_SQL = f"""
+WITH comment_records AS ({COMMENT_RECORDS_SQL}), targets AS ({stored.TARGET_POST_URLS_SQL})
+SELECT {_COMMENT_COLS_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY postUrl
+                                 ORDER BY timestamp DESC NULLS LAST, id ASC NULLS LAST, batch_id ASC) AS pick
+    FROM comment_records WHERE postUrl IN (SELECT url FROM targets)
+) WHERE pick <= 100
+"""
