@@ -1,4 +1,5 @@
-"""Incremental loads: the hand case of one refresh batch, reruns, replays and restarts."""
+"""Incremental loads: the hand case of one refresh batch, reruns, replays and restarts (posts, comments
+and landed records below are made up for the test)."""
 
 import datetime as dt
 import json

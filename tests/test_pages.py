@@ -1,4 +1,4 @@
-"""Ranking page and menu extraction on hand-written pages."""
+"""Ranking page and menu extraction on hand-written pages (accounts and pages are made up for the test)."""
 
 from pyspark.sql import functions as F
 
