@@ -123,6 +123,37 @@ def skin_tone_usage(emoji_texts: DataFrame) -> DataFrame:
     )
 
 
+def account_emoji_profile(emoji_texts: DataFrame, owners: DataFrame, k: int = 10) -> DataFrame:
+    """Per account: its ``k`` most used emoji over its captions and the comments on its posts.
+
+    ``owners`` maps a post url to the account owning it (distinct ``url, ownerUsername``); a
+    caption belongs to its own post's owner.  Emoji are counted inside each text first and the
+    per-account counts are aggregated before the top-k, so an account with a large share of the
+    texts never gathers its rows in one task.  Columns: ownerUsername, rank, emoji, texts,
+    occurrences, share (texts with the emoji / the account's emoji texts).
+    """
+    captions = emoji_texts.where("is_post").select(F.col("postOwner").alias("ownerUsername"), "text_id", "emoji_arr")
+    comments = (
+        emoji_texts.where(~F.col("is_post"))
+        .select("text_id", "postUrl", "emoji_arr")
+        .join(owners, F.col("postUrl") == F.col("url"))
+        .select("ownerUsername", "text_id", "emoji_arr")
+    )
+    texts = captions.unionByName(comments).where(F.col("ownerUsername").isNotNull())
+    per = (
+        texts.select("ownerUsername", F.explode(T.term_counts("emoji_arr")).alias("tc"))
+        .groupBy("ownerUsername", F.col("tc.emoji").alias("emoji"))
+        .agg(F.count("*").alias("texts"), F.sum("tc.n").alias("occurrences"))
+    )
+    totals = texts.groupBy("ownerUsername").agg(F.count("*").alias("__n"))
+    w = Window.partitionBy("ownerUsername").orderBy(F.desc("occurrences"), F.desc("texts"), F.asc("emoji"))
+    top = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return top.join(totals, "ownerUsername").select(
+        "ownerUsername", "rank", "emoji", "texts", F.col("occurrences").cast("long").alias("occurrences"),
+        (F.col("texts") / F.col("__n")).alias("share"),
+    )
+
+
 def emoji_names_coverage(emoji_texts: DataFrame, names: DataFrame) -> DataFrame:
     """Emoji occurring in the texts without a display name (exact match)."""
     per = (

@@ -138,16 +138,17 @@ def top_emoji_usage_report(spark: SparkSession, data_dir: str, k: int = 30) -> D
 
 TEXT_CORPUS_CTE = """
 corpus_rows AS (
-    SELECT 'p:' || id AS base_id, caption AS text, url AS postUrl, true AS is_post, timestamp FROM posts
+    SELECT 'p:' || id AS base_id, caption AS text, url AS postUrl, true AS is_post, timestamp,
+           ownerUsername AS postOwner FROM posts
     UNION ALL
-    SELECT 'c:' || id AS base_id, text, postUrl, false AS is_post, timestamp FROM comments
+    SELECT 'c:' || id AS base_id, text, postUrl, false AS is_post, timestamp, NULL AS postOwner FROM comments
 ), corpus_numbered AS (
     SELECT *, row_number() OVER (PARTITION BY base_id ORDER BY timestamp ASC NULLS FIRST,
                                  text ASC NULLS FIRST, postUrl ASC NULLS FIRST) AS copy_no
     FROM corpus_rows
 ), corpus AS (
     SELECT CASE WHEN copy_no = 1 THEN base_id ELSE base_id || '#' || copy_no END AS text_id,
-           text, postUrl, is_post, timestamp,
+           text, postUrl, is_post, timestamp, postOwner,
            regexp_extract_all(text, '%EMOJI%') AS emoji_arr,
            array_to_string(regexp_extract_all(text, '%EMOJI%'), '') AS emojis,
            regexp_replace(text, '%NOT_EMOJI_OR_HAN%', '', 'g') AS text_cleaned,

@@ -64,6 +64,12 @@ def emoji_skin_tone_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.skin_tone_usage(_emoji_texts(spark, data_dir))
 
 
+def account_emoji_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per account: its ``k`` most used emoji over its captions and the comments on its posts."""
+    owners = read_table(spark, data_dir, "posts", ["url", "ownerUsername"]).distinct()
+    return R.account_emoji_profile(_emoji_texts(spark, data_dir), owners, k)
+
+
 def emoji_names_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emoji occurring in the texts without a display name."""
     return R.emoji_names_coverage(_emoji_texts(spark, data_dir), common.names(spark, data_dir))
@@ -263,3 +269,29 @@ SELECT substring(pair, 1, 1) AS emoji, substring(pair, 2, 1) AS tone, occurrence
        CAST(occurrences AS DOUBLE) / sum(occurrences) OVER (PARTITION BY substring(pair, 1, 1)) AS share
 FROM pairs
 """.replace("%TONED%", TONED_EMOJI_RE2)
+
+ACCOUNT_EMOJI_PROFILE_SQL = f"""
+WITH {TEXT_CORPUS_CTE}, owners AS (
+    SELECT DISTINCT url, ownerUsername FROM posts
+), account_texts AS (
+    SELECT c.ownerUsername, c.text_id, c.emoji_arr FROM (
+        SELECT o.ownerUsername, e.text_id, e.emoji_arr FROM emoji_texts e JOIN owners o ON o.url = e.postUrl
+        WHERE NOT e.is_post
+        UNION ALL
+        SELECT e.postOwner AS ownerUsername, e.text_id, e.emoji_arr FROM emoji_texts e WHERE e.is_post
+    ) c WHERE c.ownerUsername IS NOT NULL
+), per AS (
+    SELECT ownerUsername, emoji, count(DISTINCT text_id) AS texts, count(*) AS occurrences
+    FROM (SELECT ownerUsername, text_id, unnest(emoji_arr) AS emoji FROM account_texts)
+    GROUP BY ownerUsername, emoji
+), totals AS (
+    SELECT ownerUsername, count(*) AS n FROM account_texts GROUP BY ownerUsername
+)
+SELECT * FROM (
+    SELECT p.ownerUsername,
+           CAST(row_number() OVER (PARTITION BY p.ownerUsername ORDER BY p.occurrences DESC, p.texts DESC, p.emoji ASC)
+                AS INTEGER) AS rank,
+           p.emoji, p.texts, p.occurrences, CAST(p.texts AS DOUBLE) / t.n AS share
+    FROM per p JOIN totals t ON t.ownerUsername = p.ownerUsername
+) WHERE rank <= 10
+"""

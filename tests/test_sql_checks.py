@@ -49,6 +49,7 @@ CASES = {
     "emoji_usage_daily": (reports.emoji_usage_daily, reports.EMOJI_USAGE_DAILY_SQL),
     "emoji_names_coverage": (reports.emoji_names_coverage, reports.UNNAMED_EMOJIS_SQL),
     "emoji_skin_tone_usage": (reports.emoji_skin_tone_usage, reports.SKIN_TONE_USAGE_SQL),
+    "account_emoji_profile": (reports.account_emoji_profile, reports.ACCOUNT_EMOJI_PROFILE_SQL),
     "translated_texts": (reports.translated_texts, reports.TRANSLATED_TEXTS_SQL),
     "frequent_emoji_itemsets": (reports.frequent_emoji_itemsets, reports.FREQUENT_EMOJI_SETS_SQL),
     "basket_analysis_job": (reports.basket_analysis_job, reports.EMOJI_PAIR_RULES_SQL),

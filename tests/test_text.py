@@ -156,3 +156,26 @@ def test_skin_tone_usage_counts_adjacent_tones_only(spark):
         ("👍", dark): (1, 1, round(1 / 3, 6)),
         ("👋", dark): (1, 1, 1.0),
     }
+
+
+def test_account_emoji_profile_joins_comments_to_post_owners(spark):
+    from emolens.operators import reports as R
+
+    # Accounts, posts and comments are made up for the test.
+    posts = spark.createDataFrame(
+        [("1", "好😂😂", "u1", None, "alice"), ("2", "👍", "u2", None, "bob")],
+        "id string, caption string, url string, timestamp timestamp, ownerUsername string",
+    )
+    comments = spark.createDataFrame(
+        [("10", "😂", "u1", None), ("11", "🔥🔥🔥", "u1", None), ("12", "👍", "u9", None), ("13", "冇emoji", "u2", None)],
+        "id string, text string, postUrl string, timestamp timestamp",
+    )
+    texts = C.emoji_texts(C.text_corpus(posts, comments))
+    owners = posts.select("url", "ownerUsername").distinct()
+    got = {(r.ownerUsername, r.rank, r.emoji, r.texts, r.occurrences, r.share) for r in R.account_emoji_profile(texts, owners).collect()}
+    assert got == {
+        # Tied on occurrences: more texts first.
+        ("alice", 1, "😂", 2, 3, 2 / 3),
+        ("alice", 2, "🔥", 1, 3, 1 / 3),
+        ("bob", 1, "👍", 1, 1, 1.0),
+    }
