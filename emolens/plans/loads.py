@@ -180,7 +180,7 @@ _JSON_STRING = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('VARCHAR', 'NULL')"
 _JSON_INTEGER = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')"
 
 
-def _checks(fields: dict) -> str:
+def _json_type_checks(fields: dict) -> str:
     out = []
     for f, kind in fields.items():
         if kind == "integer":
@@ -201,7 +201,7 @@ SELECT json_extract_string(j, '$.postUrl') AS postUrl, json_extract_string(j, '$
        CAST(json_extract(j, '$.likesCount') AS BIGINT) AS likesCount, batch_id, fetched_at
 FROM parsed
 WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
-      AND {_checks(RC.COMMENT_FIELDS)}
+      AND {_json_type_checks(RC.COMMENT_FIELDS)}
 """
 
 POST_RECORDS_SQL = f"""
@@ -211,7 +211,7 @@ WITH parsed AS (
 ), checked AS (
     SELECT * FROM parsed
     WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
-      AND {_checks(RC.POST_FIELDS)}
+      AND {_json_type_checks(RC.POST_FIELDS)}
       AND (coalesce(json_type(j, '$.hashtags'), 'NULL') = 'NULL'
            OR (json_type(j, '$.hashtags') = 'ARRAY'
                AND coalesce(list_bool_and(list_transform(json_extract(j, '$.hashtags[*]'),
