@@ -137,18 +137,28 @@ def repeated_comment_texts(comments: DataFrame, min_posts: int = 3) -> DataFrame
     )
 
 
-def approx_distinct_commenters_per_post(comments: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct commenters per post url (HyperLogLog++), with exact row counts."""
+#: HLL sketch size (log2 of the number of buckets): relative error about 1.04 / sqrt(2^14), 0.8%.
+#: Small groups stay in the sketch's exact coupon list, so a few commenters are counted exactly.
+HLL_LG_K = 14
+
+
+def _distinct_estimate(c: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K)).cast("double")
+
+
+def approx_distinct_commenters_per_post(comments: DataFrame) -> DataFrame:
+    """Estimated distinct commenters per post url (an HLL sketch per url, combined map-side),
+    with exact row counts."""
     return comments.groupBy("postUrl").agg(
-        F.approx_count_distinct("ownerUsername", rsd).cast("double").alias("commenters"),
+        _distinct_estimate("ownerUsername").alias("commenters"),
         F.count("*").alias("rows"),
     )
 
 
-def approx_daily_active_commenters(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commenters per UTC day, with exact row counts."""
+def approx_daily_active_commenters(comments: DataFrame) -> DataFrame:
+    """Estimated distinct commenters per UTC day (an HLL sketch per day), with exact row counts."""
     return comments.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.approx_count_distinct("ownerUsername", rsd).cast("double").alias("commenters"),
+        _distinct_estimate("ownerUsername").alias("commenters"),
         F.count("*").alias("comment_rows"),
     )
 
