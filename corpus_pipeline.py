@@ -6,7 +6,8 @@ written to Parquet before the next one starts.  ``run`` does that in the shared
     sequences = corpus_pipeline.run(spark, "/data/corpus")
 
 Rows with a null ``doc_id`` pass every stage but the last unchanged, since decisions are matched by
-``doc_id``; rows that repeat a ``doc_id`` share its decision.  An empty table stays empty.
+``doc_id``; rows that repeat a ``doc_id`` share its decision.  An empty table stays empty.  Columns
+other than those of ``documents`` are left behind.
 """
 
 from __future__ import annotations
@@ -25,40 +26,47 @@ from emolens.llm.workspace import stored
 from emolens.sources.tables import table_path
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are unlikely to be good, judged by the labels in ``data_dir``."""
+    docs = docs.select(COLUMNS)
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     return docs.join(quality_scores(docs, labels).where("score < 0.3").select("doc_id"), "doc_id", "left_anti")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    docs = docs.select(COLUMNS)
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur more than once; drop what is then blank."""
+    docs = docs.select(COLUMNS)
     cut = without_repeats(docs, whole_characters=True).where(F.size("removed") > 0)
-    cut = cut.groupBy("doc_id").agg(F.decode(F.min("kept"), F.lit("UTF-8")).alias("rest"))
+    cut = cut.groupBy("doc_id").agg(F.decode(F.min("kept"), "UTF-8").alias("rest"))
     text = F.coalesce("rest", "text")
     return (
         docs.join(cut, "doc_id", "left")
         .where("rest is null or trim(rest) != ''")
         .withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))})
-        .select(docs.columns)
+        .select(COLUMNS)
     )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source in its share of the mix, in blocks of 1,024 words; repeats follow on a new line."""
-    mix = mixed_sources(docs, block=1024).select("doc_id", "times", "again").dropDuplicates(["doc_id"])
+    docs = docs.select(COLUMNS)
+    mix = mixed_sources(docs, block=1024).select("doc_id", "size", "times", "again").dropDuplicates(["doc_id"])
     text = F.when(F.col("times").isNull(), F.col("text")).otherwise(F.array_join(taken_text(), "\n"))
     return (
         docs.join(mix, "doc_id", "left")
         .where("times is null or times > 0 or size(again) > 0")
         .withColumn("text", text)
         .withColumn("n_chars", F.length("text").cast("long"))
-        .select(docs.columns)
+        .select(COLUMNS)
     )
 
 

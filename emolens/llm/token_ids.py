@@ -8,48 +8,71 @@ and looked up from then on, which gives the ids of the whole text several times
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words that an encoder remembers; it starts anew when it has more.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: Texts whose words are looked up together.
+ENCODED_TOGETHER = 200
 
 _WORD = re.compile(r"[ \t\n\r]+[^ \t\n\r]*|[^ \t\n\r]+")
 #: White space on which regular expression libraries differ; such texts are encoded in one piece.
 _RARE_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
-class Encoder(dict):
-    """Maps words to the bytes of their ids, and encodes texts with them.
+def spaced_words(text: str) -> list[str]:
+    """The words of a text, each with the white space before it; together they are the text."""
+    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:  # single ones throughout
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return [text] if _RARE_SPACE.search(text) else _WORD.findall(text)
+
+
+class Encoder:
+    """Encodes texts and remembers the ids of their words.
 
     Names of special tokens within a text are ordinary text.
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # other tasks use the other cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = self._encoded(word)
-        return ids
-
-    def _encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text; a null text counts as empty."""
-        if not text:
-            return b""
-        if _RARE_SPACE.search(text):
-            return self._encoded(text)
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+        self.known: dict[str, bytes] = {}
+
+    def _encoded_as_one(self, words: list[str]) -> list[bytes]:
+        """Ids of words that stay apart when written one after another, which costs less than one call each."""
+        if not words:
+            return []
+        text = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        begins = np.fromiter(chain.from_iterable(text.offsets), np.int64, 2 * len(text))[::2]
+        ends = np.append(np.searchsorted(begins, np.cumsum([len(w) for w in words])[:-1]), len(begins)) * 4
+        ids = np.array(text.ids, "<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a null text counts as empty."""
+        known, words = self.known, [spaced_words(text or "") for text in texts]
+        new = set().union(*words)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+        new = {w for w in new if w not in known}
+        # Full stops and commas after a letter are tokens of their own.
+        ended = {w: stem for w in new if w[-1:] in (".", ",") and (stem := w.rstrip(".,"))[-1:].isalpha()}
+        new.difference_update(ended)
+        new.update(w for word, stem in ended.items() for w in (stem, word[len(stem) :]) if w not in known)
+        # Only the first word of a text has no white space before it, and only the last may end with some.
+        inner = [w for w in new if w[:1] in (" ", "\n") and not w[-1].isspace()]
+        known.update(zip(inner, self._encoded_as_one(inner), strict=True))
+        known.update((w, self._encoded_as_one([w])[0]) for w in new.difference(inner))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in ended.items())
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
 
 @functools.lru_cache(maxsize=2)
@@ -61,5 +84,6 @@ def encoder(path: str) -> Encoder:
 def encoded(column: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
     """Ids of each text of a column, each followed by ``end_id``."""
     encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
-    for text in column:
-        yield encode(text.as_py()) + end
+    for start in range(0, len(column), ENCODED_TOGETHER):
+        for ids in encode(column[start : start + ENCODED_TOGETHER].to_pylist()):
+            yield ids + end
