@@ -7,7 +7,8 @@ Storage protocol (one :class:`Warehouse` = one :class:`TableStore`):
   A load writes only its own partition with dynamic partition overwrite, so a retried or
   re-run load replaces its rows and never duplicates them.
 * ``staged_posts``, ``ingested_comments`` and the quarantine tables are partitioned by
-  ``batch_id``; restaging a batch replaces that batch only.
+  ``batch_id``; restaging a batch replaces that batch in all of them, and nothing else.  A batch
+  without rows for one of them leaves a row there that is null but for ``batch_id``.
 * ``ingest_log`` gets one row per finished load, written last.  A load whose log row exists is
   done: running it again writes nothing.  Counts and the high-water mark are taken from all
   *other* loads, so a half-written attempt never leaks into its own "before" figures.
@@ -19,7 +20,7 @@ choice of new rows depends on what the previous batches stored; that loop is ove
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,10 @@ LOG_WITH_LOAD = StructType(
     INGEST_LOG.fields + [StructField("high_water", TimestampType()), StructField(LOAD_COL, StringType())]
 )
 
+#: Log rows lie in one partition per run of the refresh, named after its first load.
+RUN_COL = "run"
+STORED_LOG = StructType(LOG_WITH_LOAD.fields + [StructField(RUN_COL, StringType())])
+
 #: What the seed holds: row counts of posts and comments, the posts high-water mark, and the
 #: data folder whose tables are the seed when it was attached rather than copied.
 SEED_SUMMARY = StructType(
@@ -73,8 +78,10 @@ SEED_SUMMARY = StructType(
 class Warehouse:
     """The pipeline's stored tables in one :class:`TableStore`."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, posts: str = "posts", comments: str = "comments"):
+        """``posts`` and ``comments`` are the names of the two tables in the store."""
         self.store = store
+        self.posts_table, self.comments_table = posts, comments
         self.spark: SparkSession = store.spark
         ensure_checkpoint_dir(self.spark)
         self._base_dir: str | None = None
@@ -83,9 +90,19 @@ class Warehouse:
     # ---- stored tables ------------------------------------------------------------------
     def seed(self, posts: DataFrame, comments: DataFrame) -> None:
         """Write a copy of the initial posts and comments (load ``seed``) and its summary."""
-        self.store.write_load(posts.select(*POST_COLUMNS), "posts", SEED)
-        self.store.write_load(comments.select(*COMMENT_COLUMNS), "comments", SEED)
-        self._write_summary(self.posts_of_load(SEED), self.comments_of_load(SEED), None)
+        self.replace(posts=posts, comments=comments)
+
+    def replace(self, posts: DataFrame | None = None, comments: DataFrame | None = None) -> None:
+        """Replace whole tables; what is stored then is the seed that later loads start from."""
+        for name, columns, rows in (
+            (self.posts_table, POST_COLUMNS, posts), (self.comments_table, COMMENT_COLUMNS, comments)
+        ):
+            if rows is not None:
+                seeded = rows.select(*columns, F.lit(SEED).alias(LOAD_COL))
+                seeded.write.mode("overwrite").partitionBy(LOAD_COL).parquet(self.store.path(name))
+        self.spark.createDataFrame([], STORED_LOG).write.mode("overwrite").parquet(self.store.path("ingest_log"))
+        self._base_dir, self._base_known = None, True
+        self._write_summary(self.posts(), self.comments(), None)
 
     def attach(self, data_dir: str) -> None:
         """Use the ``posts`` and ``comments`` tables of ``data_dir`` as the seed, in place.
@@ -117,7 +134,7 @@ class Warehouse:
         """(posts rows, comments rows, posts high-water mark) over the seed and every logged
         load except ``exclude_load``, read from the seed summary and the log alone."""
         seed = self.store.read("seed_summary", SEED_SUMMARY).first()
-        log = self.store.read("ingest_log", LOG_WITH_LOAD)
+        log = self.store.read("ingest_log", STORED_LOG)
         if exclude_load is not None:
             log = log.where(F.col(LOAD_COL) != exclude_load)
         r = log.agg(
@@ -131,11 +148,12 @@ class Warehouse:
 
     def posts(self, exclude_load: str | None = None) -> DataFrame:
         """Every stored post: the attached base, if any, and the loads (minus ``exclude_load``)."""
-        return self._with_base("posts", self.store.read_loaded("posts", POSTS, exclude_load).select(*POST_COLUMNS))
+        loaded = self.store.read_loaded(self.posts_table, POSTS, exclude_load).select(*POST_COLUMNS)
+        return self._with_base("posts", loaded)
 
     def comments(self, exclude_load: str | None = None) -> DataFrame:
         """Every stored comment: the attached base, if any, and the loads (minus ``exclude_load``)."""
-        loaded = self.store.read_loaded("comments", COMMENTS, exclude_load).select(*COMMENT_COLUMNS)
+        loaded = self.store.read_loaded(self.comments_table, COMMENTS, exclude_load).select(*COMMENT_COLUMNS)
         return self._with_base("comments", loaded)
 
     def _with_base(self, name: str, loaded: DataFrame) -> DataFrame:
@@ -145,18 +163,17 @@ class Warehouse:
         return read_table(self.spark, base, name).select(*loaded.columns).unionByName(loaded)
 
     def posts_of_load(self, load_id: str) -> DataFrame:
-        return self.store.read_load("posts", POSTS, load_id).select(*POST_COLUMNS)
+        return self.store.read_load(self.posts_table, POSTS, load_id).select(*POST_COLUMNS)
 
     def comments_of_load(self, load_id: str) -> DataFrame:
-        return self.store.read_load("comments", COMMENTS, load_id).select(*COMMENT_COLUMNS)
+        return self.store.read_load(self.comments_table, COMMENTS, load_id).select(*COMMENT_COLUMNS)
 
     def log(self) -> DataFrame:
         """The audit log: the columns of ``INGEST_LOG`` and the load of each row."""
-        return self.store.read("ingest_log", LOG_WITH_LOAD).select(*[f.name for f in INGEST_LOG.fields], LOAD_COL)
+        return self.store.read("ingest_log", STORED_LOG).select(*[f.name for f in INGEST_LOG.fields], LOAD_COL)
 
-    def logged_loads(self) -> set[str]:
-        # One row per finished load: a few per scheduled run.
-        return {r[0] for r in self.log().select(LOAD_COL).collect()}
+    def is_logged(self, load_id: str) -> bool:
+        return not self.log().where(F.col(LOAD_COL) == load_id).isEmpty()
 
     def write_log(self, kind: str, batch_id: int, before: int, new: int, schedule_time, load_id: str,
                   high_water=None) -> None:
@@ -164,22 +181,27 @@ class Warehouse:
         self.write_logs(self.spark.createDataFrame(row, LOG_WITH_LOAD))
 
     def write_logs(self, rows: DataFrame) -> None:
-        """Write log rows (columns of :data:`LOG_WITH_LOAD`), one partition per load."""
-        self.store.write_partitions(rows.select(*[f.name for f in LOG_WITH_LOAD.fields]), "ingest_log", [LOAD_COL])
+        """Write the log rows of one run (columns of :data:`LOG_WITH_LOAD`), one per load, as one file.
+
+        A run that was stopped before this starts again with the same first load.
+        """
+        first = F.min(LOAD_COL).over(Window.partitionBy())  # one row per load of the run
+        rows = rows.select(*[f.name for f in LOG_WITH_LOAD.fields]).withColumn(RUN_COL, first)
+        self.store.write_partitions(rows, "ingest_log", [RUN_COL])
 
     # ---- staging --------------------------------------------------------------------------
     def _validated_writes(self, landed: DataFrame, fields: dict, valid_table: str, bad_table: str,
                           staged: bool) -> None:
-        # Validation runs once: the checked rows are kept for the two writes that read them.
-        checked = RC.check_records(landed, fields).persist()
-        try:
-            valid, bad = RC.split_checked(checked, fields)
-            if staged:
-                valid = valid.withColumn("scheduledDatetime", F.col("fetched_at"))
-            self.store.write_partitions(valid, valid_table, ["batch_id"])
-            self.store.write_partitions(bad, bad_table, ["batch_id"])
-        finally:
-            checked.unpersist()
+        valid, bad = RC.split_checked(RC.check_records(landed, fields), fields)
+        if staged:
+            valid = valid.withColumn("scheduledDatetime", F.col("fetched_at"))
+        batches = landed.select("batch_id").distinct()
+        for rows, table in ((valid, valid_table), (bad, bad_table)):
+            self.store.write_partitions(rows.unionByName(batches, allowMissingColumns=True), table, ["batch_id"])
+
+    def staged(self, table: str, schema: StructType) -> DataFrame:
+        """Rows of a table that staging writes."""
+        return self.store.read(table, schema).where(F.col("fetched_at").isNotNull())
 
     def stage_posts(self, landed_posts: DataFrame) -> None:
         """Stage every valid post record by batch (scheduledDatetime = fetched_at) and
@@ -196,7 +218,7 @@ class Warehouse:
         self._validated_writes(landed_comments, RC.COMMENT_FIELDS, "ingested_comments", "quarantine_comments", False)
 
     def staged_posts(self, batch_id: int | None = None, up_to: int | None = None) -> DataFrame:
-        df = self.store.read("staged_posts", STAGED_POSTS)
+        df = self.staged("staged_posts", STAGED_POSTS)
         if batch_id is not None:
             df = df.where(F.col("batch_id") == batch_id)
         if up_to is not None:
@@ -204,7 +226,7 @@ class Warehouse:
         return df
 
     def ingested_comments(self, batch_id: int) -> DataFrame:
-        return self.store.read("ingested_comments", INGESTED_COMMENTS).where(F.col("batch_id") == batch_id)
+        return self.staged("ingested_comments", INGESTED_COMMENTS).where(F.col("batch_id") == batch_id)
 
 
 def _count_and_mark(df: DataFrame):
@@ -225,14 +247,13 @@ def new_posts_by_key(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
     return cand.join(stored.select("id"), "id", "left_anti").select(*POST_COLUMNS)
 
 
-def post_refresh(wh: Warehouse, batch_id: int, mode: str = "high_water", schedule_time=None,
-                 logged: set[str] | None = None) -> DataFrame:
+def post_refresh(wh: Warehouse, batch_id: int, mode: str = "high_water", schedule_time=None) -> DataFrame:
     """Append the new posts of one staged batch and log the counts; return the rows this
     batch appended.  ``mode`` is ``high_water`` (strictly newer than everything stored) or
-    ``key`` (ids not stored yet)."""
+    ``key`` (ids not stored yet).  ``schedule_time`` is the batch's fetch time, which a batch without
+    valid records does not tell otherwise."""
     load = post_load_id(batch_id)
-    logged = wh.logged_loads() if logged is None else logged
-    if load in logged:
+    if wh.is_logged(load):
         return wh.posts_of_load(load)
     rows = wh.staged_posts(batch_id)
     if schedule_time is None:
@@ -245,7 +266,7 @@ def post_refresh(wh: Warehouse, batch_id: int, mode: str = "high_water", schedul
         new = new_posts_by_key(rows, wh.posts(exclude_load=load)).checkpoint(eager=True)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    wh.store.write_load(new, "posts", load)
+    wh.store.write_load(new, wh.posts_table, load)
     appended = wh.posts_of_load(load)
     n, top = _count_and_mark(appended)
     wh.write_log("post", batch_id, before, n, schedule_time, load, _later(mark, top))
@@ -279,47 +300,50 @@ def dedupe_new_comments(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bool = False,
-                    logged: set[str] | None = None) -> DataFrame:
+def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bool = False) -> DataFrame:
     """Append the landed comments of the posts batch ``batch_id`` just loaded (``per_post``
     newest per post), stage them and log the counts.  With no new posts or no comments the
     batch is skipped: nothing is written, not even a log row."""
     load = comment_load_id(batch_id)
-    logged = wh.logged_loads() if logged is None else logged
-    empty = wh.spark.createDataFrame([], COMMENTS)
-    if load in logged:
+    if wh.is_logged(load):
         return wh.comments_of_load(load)
     urls = wh.posts_of_load(post_load_id(batch_id)).select(F.col("url").alias("postUrl")).distinct()
     rows = wh.ingested_comments(batch_id).join(urls, "postUrl", "left_semi")
-    if rows.isEmpty():
-        return empty
     if dedupe:
         rows = dedupe_new_comments(rows, wh.comments(exclude_load=load)).checkpoint(eager=True)
+    if rows.isEmpty():
+        return wh.spark.createDataFrame([], COMMENTS)
     kept = latest_per_key(rows, "postUrl", per_post, _newest_first())
     schedule_time = wh.ingested_comments(batch_id).agg(F.min("fetched_at")).first()[0]
     _, before, _ = wh.state(exclude_load=load)
-    wh.store.write_partitions(
-        kept.withColumn("scheduledDatetime", F.lit(schedule_time).cast("timestamp")).select(
-            *[f.name for f in STAGED_COMMENTS.fields]
-        ),
-        "staged_comments",
-        ["batch_id"],
-    )
-    # The load copies the staged rows, so both hold the same choice among tied rows.
-    staged = wh.store.read("staged_comments", STAGED_COMMENTS).where(F.col("batch_id") == batch_id)
-    wh.store.write_load(staged.select(*COMMENT_COLUMNS), "comments", load)
+    wh.store.write_load(kept.select(*COMMENT_COLUMNS), wh.comments_table, load)
     appended = wh.comments_of_load(load)
+    # Staged from the load, so that both hold the same choice among tied rows.
+    times = wh.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(schedule_time).alias("t"))
+    _stage_loaded_comments(wh, appended.withColumn("batch_id", F.lit(batch_id).cast("long")), times)
     wh.write_log("comment", batch_id, before, appended.count(), schedule_time, load)
     return appended
 
 
-def batch_ids(*landed: DataFrame) -> list[int]:
-    """The batch ids present in the landing tables, ascending (one per scheduled run)."""
-    u = None
-    for df in landed:
-        ids = df.select("batch_id")
-        u = ids if u is None else u.unionByName(ids)
-    return [r[0] for r in u.distinct().orderBy("batch_id").collect()]
+def _stage_loaded_comments(wh: Warehouse, loaded: DataFrame, times: DataFrame) -> None:
+    """Write comments that batches loaded as their staged ones; ``times`` has one row per batch."""
+    rows = loaded.join(F.broadcast(times), "batch_id").withColumns({"fetched_at": F.col("t"), "scheduledDatetime": F.col("t")})
+    wh.store.write_partitions(rows.select(*[f.name for f in STAGED_COMMENTS.fields]), "staged_comments", ["batch_id"])
+
+
+def landed_batches(*landed: DataFrame) -> DataFrame:
+    """The batch ids present in landing tables, one row each."""
+    return reduce(DataFrame.union, [df.select("batch_id") for df in landed]).distinct()
+
+
+def first_batch(*landed: DataFrame) -> int:
+    return landed_batches(*landed).agg(F.min("batch_id")).first()[0]
+
+
+def pending_batches(wh: Warehouse, batches: DataFrame) -> list[int]:
+    """The batches without a post log row, ascending: those of the runs since the last refresh."""
+    done = wh.log().where("type = 'post'").select("batch_id")
+    return [r[0] for r in batches.join(done, "batch_id", "left_anti").orderBy("batch_id").collect()]
 
 
 def refresh_all(wh: Warehouse, post_batches: DataFrame, comment_batches: DataFrame, mode: str = "high_water",
@@ -332,8 +356,7 @@ def refresh_all(wh: Warehouse, post_batches: DataFrame, comment_batches: DataFra
     pending batches at once by :func:`refresh_batches`; the other modes depend on the rows that
     earlier batches appended and run batch by batch.
     """
-    logged = wh.logged_loads()
-    todo = [b for b in batch_ids(post_batches, comment_batches) if post_load_id(b) not in logged]
+    todo = pending_batches(wh, landed_batches(post_batches, comment_batches))
     if stop_after is not None:
         todo = todo[:stop_after]
     if todo:
@@ -344,10 +367,9 @@ def refresh_all(wh: Warehouse, post_batches: DataFrame, comment_batches: DataFra
                                                   comment_batches.where(F.col("batch_id").isin(todo))))
         else:
             for b in todo:
-                fetched = _batch_time(post_batches, comment_batches, b)
-                post_refresh(wh, b, mode, schedule_time=fetched, logged=logged)
-                comment_refresh(wh, b, dedupe=dedupe, logged=logged)
-                logged = logged | {post_load_id(b), comment_load_id(b)}
+                fetched = batch_time(post_batches, comment_batches, b)
+                post_refresh(wh, b, mode, schedule_time=fetched)
+                comment_refresh(wh, b, dedupe=dedupe)
     return wh.log()
 
 
@@ -392,12 +414,12 @@ def refresh_batches(wh: Warehouse, todo: list[int], times: DataFrame, per_post:
         F.col("mark").isNull() | (F.col("timestamp") > F.col("mark"))
     )
     post_load = F.concat(F.lit("post-"), F.lpad(F.col("batch_id").cast("string"), 12, "0"))
-    wh.store.write_partitions(new_posts.select(*POST_COLUMNS, post_load.alias(LOAD_COL)), "posts", [LOAD_COL])
+    wh.store.write_partitions(new_posts.select(*POST_COLUMNS, post_load.alias(LOAD_COL)), wh.posts_table, [LOAD_COL])
 
     loads = [post_load_id(b) for b in todo]
-    appended = wh.store.read_loaded("posts", POSTS).where(F.col(LOAD_COL).isin(loads)).withColumn("batch_id", _load_batch())
+    appended = wh.store.read_loaded(wh.posts_table, POSTS).where(F.col(LOAD_COL).isin(loads)).withColumn("batch_id", _load_batch())
     urls = appended.select("batch_id", F.col("url").alias("postUrl")).distinct()
-    comments = wh.store.read("ingested_comments", INGESTED_COMMENTS).where(F.col("batch_id").isin(todo))
+    comments = wh.staged("ingested_comments", INGESTED_COMMENTS).where(F.col("batch_id").isin(todo))
     comment_times = comments.groupBy("batch_id").agg(F.min("fetched_at").alias("t"))
     w = Window.partitionBy("batch_id", "postUrl").orderBy(*_newest_first())
     kept = (
@@ -406,22 +428,15 @@ def refresh_batches(wh: Warehouse, todo: list[int], times: DataFrame, per_post:
         .where(F.col("__rn") <= per_post)
         .drop("__rn")
     )
-    # Staged first, then the comments load from the staged rows, so both hold the same rows.
-    wh.store.write_partitions(
-        kept.join(F.broadcast(comment_times), "batch_id")
-        .withColumn("scheduledDatetime", F.col("t"))
-        .select(*[f.name for f in STAGED_COMMENTS.fields]),
-        "staged_comments",
-        ["batch_id"],
-    )
-    staged_kept = wh.store.read("staged_comments", STAGED_COMMENTS).where(F.col("batch_id").isin(todo))
     comment_load = F.concat(F.lit("comment-"), F.lpad(F.col("batch_id").cast("string"), 12, "0"))
-    wh.store.write_partitions(staged_kept.select(*COMMENT_COLUMNS, comment_load.alias(LOAD_COL)), "comments", [LOAD_COL])
+    wh.store.write_partitions(kept.select(*COMMENT_COLUMNS, comment_load.alias(LOAD_COL)), wh.comments_table, [LOAD_COL])
     stored_kept = (
-        wh.store.read_loaded("comments", COMMENTS)
+        wh.store.read_loaded(wh.comments_table, COMMENTS)
         .where(F.col(LOAD_COL).isin([comment_load_id(b) for b in todo]))
         .withColumn("batch_id", _load_batch())
     )
+    # Staged from the loads, so that both hold the same choice among tied rows.
+    _stage_loaded_comments(wh, stored_kept, comment_times)
 
     # Per-batch counts and the log: all tiny, one row per pending batch.
     post_counts = appended.groupBy("batch_id").agg(F.count("*").alias("n"), F.max("timestamp").alias("top"))
@@ -458,7 +473,8 @@ def refresh_batches(wh: Warehouse, todo: list[int], times: DataFrame, per_post:
         "afterCount", F.col("afterCount").cast("long")))
 
 
-def _batch_time(post_batches: DataFrame, comment_batches: DataFrame, b: int):
+def batch_time(post_batches: DataFrame, comment_batches: DataFrame, b: int):
+    """When a batch was fetched, from its landed posts or else its comments."""
     t = post_batches.where(F.col("batch_id") == b).agg(F.min("fetched_at")).first()[0]
     if t is None:
         t = comment_batches.where(F.col("batch_id") == b).agg(F.min("fetched_at")).first()[0]
@@ -476,9 +492,12 @@ def replay_batch(wh: Warehouse, batch_id: int, urls: DataFrame, run_time) -> Dat
 
     Candidates are staged rows of batches up to ``batch_id`` at those urls; per url the newest
     snapshot wins (latest fetched_at, largest batch_id, greatest commentsCount, likesCount,
-    id; nulls last).  Only ids not stored yet are appended; one log row records the run.
+    id; nulls last).  Only ids not stored yet are appended, and posts without id if their url is not
+    stored; one log row records the run.
     """
-    load = f"replay-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    # Numbered by the replays that were finished, so that a stopped one is done again in its own place.
+    prefix = f"replay-{batch_id:012d}-"
+    load = f"{prefix}{wh.log().where(F.col(LOAD_COL).startswith(prefix)).count():06d}"
     cand = wh.staged_posts(up_to=batch_id).join(urls.select("url").distinct(), "url", "left_semi")
     w = Window.partitionBy("url").orderBy(
         F.col("fetched_at").desc_nulls_last(), F.col("batch_id").desc_nulls_last(),
@@ -486,9 +505,11 @@ def replay_batch(wh: Warehouse, batch_id: int, urls: DataFrame, run_time) -> Dat
     )
     newest = cand.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*POST_COLUMNS)
     before, _, mark = wh.state(exclude_load=load)
-    stored_ids = wh.posts(exclude_load=load).select("id")
-    new = newest.join(stored_ids, "id", "left_anti").select(*POST_COLUMNS).checkpoint(eager=True)
-    wh.store.write_load(new, "posts", load)
+    by_url = F.concat(F.lit("url "), F.col("url"))
+    known = wh.posts(exclude_load=load).select(F.explode(F.array("id", by_url)).alias("key")).where("key is not null")
+    new = newest.withColumn("key", F.coalesce("id", by_url)).join(known, "key", "left_anti")
+    new = new.select(*POST_COLUMNS).checkpoint(eager=True)
+    wh.store.write_load(new, wh.posts_table, load)
     appended = wh.posts_of_load(load)
     n, top = _count_and_mark(appended)
     wh.write_log("post", batch_id, before, n, run_time, load, _later(mark, top))
@@ -514,7 +535,40 @@ def stage_report(wh: Warehouse) -> DataFrame:
             F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
         )
 
-    st = wh.store
-    posts = side("post", st.read("staged_posts", STAGED_POSTS), st.read("quarantine_posts", LANDED))
-    comments = side("comment", st.read("staged_comments", STAGED_COMMENTS), st.read("quarantine_comments", LANDED))
+    posts = side("post", wh.staged("staged_posts", STAGED_POSTS), wh.staged("quarantine_posts", LANDED))
+    comments = side("comment", wh.staged("staged_comments", STAGED_COMMENTS), wh.staged("quarantine_comments", LANDED))
     return posts.unionByName(comments)
+
+
+# ---- the first load -----------------------------------------------------------------------------
+
+
+def newest_posts_of_accounts(posts: DataFrame, accounts: DataFrame, per_account: int = 50) -> DataFrame:
+    """The ``per_account`` newest landed posts of each account (``ownerUsername``), one snapshot per url."""
+    rows = posts.join(accounts, "ownerUsername", "left_semi").dropDuplicates()
+    order = [F.col("batch_id").desc(), *(F.col(c).desc_nulls_last() for c in ("likesCount", "commentsCount", "displayUrl"))]
+    return latest_per_key(latest_per_key(rows, "url", 1, order), "ownerUsername", per_account, _newest_first())
+
+
+def newest_comments_of_posts(comments: DataFrame, urls: DataFrame, per_post: int = 100) -> DataFrame:
+    """The ``per_post`` newest landed comments of each post (``url``)."""
+    rows = comments.join(urls.select(F.col("url").alias("postUrl")).distinct(), "postUrl", "left_semi")
+    return latest_per_key(rows, "postUrl", per_post, [*_newest_first(), F.col("batch_id").asc()])
+
+
+def first_load(wh: Warehouse, batch_id: int, posts: DataFrame, choose_comments, schedule_time) -> None:
+    """Load the first posts and comments of an empty warehouse as those of batch ``batch_id``.
+
+    ``choose_comments`` gets the stored posts and returns their comments.  Both loads are logged, even if
+    they hold nothing; a stopped run goes on with the load that has no log row.
+    """
+    for kind, load, table in (
+        ("post", post_load_id(batch_id), wh.posts_table), ("comment", comment_load_id(batch_id), wh.comments_table)
+    ):
+        if wh.is_logged(load):
+            continue
+        rows = posts.select(*POST_COLUMNS) if kind == "post" else choose_comments(wh.posts()).select(*COMMENT_COLUMNS)
+        wh.store.write_load(rows, table, load)
+        stored = wh.posts_of_load(load) if kind == "post" else wh.comments_of_load(load)
+        n, top = _count_and_mark(stored)
+        wh.write_log(kind, batch_id, 0, n, schedule_time, load, top if kind == "post" else None)

@@ -62,7 +62,11 @@ def stage_batches(spark: SparkSession, data_dir: str, store: TableStore | None =
 
 
 def _first_batch(spark, data_dir) -> int:
-    return I.batch_ids(_landed(spark, data_dir, "post_batches"), _landed(spark, data_dir, "comment_batches"))[0]
+    return I.first_batch(_landed(spark, data_dir, "post_batches"), _landed(spark, data_dir, "comment_batches"))
+
+
+def _fetch_time(spark, data_dir, batch_id):
+    return I.batch_time(_landed(spark, data_dir, "post_batches"), _landed(spark, data_dir, "comment_batches"), batch_id)
 
 
 def post_refresh(spark: SparkSession, data_dir: str, batch_id: int | None = None, store=None) -> DataFrame:
@@ -70,7 +74,7 @@ def post_refresh(spark: SparkSession, data_dir: str, batch_id: int | None = None
     wh = warehouse(spark, data_dir, "post_refresh", store)
     b = _first_batch(spark, data_dir) if batch_id is None else batch_id
     wh.stage_posts(_landed(spark, data_dir, "post_batches").where(F.col("batch_id") == b))
-    return I.post_refresh(wh, b, "high_water")
+    return I.post_refresh(wh, b, "high_water", _fetch_time(spark, data_dir, b))
 
 
 def post_refresh_by_key(spark: SparkSession, data_dir: str, batch_id: int | None = None, store=None) -> DataFrame:
@@ -78,7 +82,7 @@ def post_refresh_by_key(spark: SparkSession, data_dir: str, batch_id: int | None
     wh = warehouse(spark, data_dir, "post_refresh_by_key", store)
     b = _first_batch(spark, data_dir) if batch_id is None else batch_id
     wh.stage_posts(_landed(spark, data_dir, "post_batches").where(F.col("batch_id") == b))
-    return I.post_refresh(wh, b, "key")
+    return I.post_refresh(wh, b, "key", _fetch_time(spark, data_dir, b))
 
 
 def _comment_refresh(spark, data_dir, batch_id, store, dedupe, job):
@@ -86,7 +90,7 @@ def _comment_refresh(spark, data_dir, batch_id, store, dedupe, job):
     b = _first_batch(spark, data_dir) if batch_id is None else batch_id
     wh.stage_posts(_landed(spark, data_dir, "post_batches").where(F.col("batch_id") == b))
     wh.ingest_comments(_landed(spark, data_dir, "comment_batches").where(F.col("batch_id") == b))
-    I.post_refresh(wh, b, "high_water")
+    I.post_refresh(wh, b, "high_water", _fetch_time(spark, data_dir, b))
     return I.comment_refresh(wh, b, dedupe=dedupe)
 
 
@@ -132,45 +136,70 @@ def replay_last_batch(spark: SparkSession, data_dir: str, batch_id: int | None =
     """
     wh = warehouse(spark, data_dir, "replay_last_batch", store)
     landed = _landed(spark, data_dir, "post_batches")
-    b = I.batch_ids(landed)[-1] if batch_id is None else batch_id
+    b = landed.agg(F.max("batch_id")).first()[0] if batch_id is None else batch_id
     wh.stage_posts(landed.where(F.col("batch_id") <= b))
     if urls is None:
         urls = I.chosen_urls(wh.staged_posts(b), wh.posts())
     urls = urls.checkpoint(eager=True)
-    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     return I.replay_batch(wh, b, urls, run_time)
 
 
-def initial_post_load(spark: SparkSession, data_dir: str, store=None, per_account: int = 50) -> DataFrame:
-    """First load: each target account's ``per_account`` newest landed posts, written as the
-    ``posts`` table."""
-    common.prepare(spark)
-    st = common.store_for(spark, "initial_post_load", store)
-    targets = pages.target_accounts(spark, data_dir).select(F.col("Account_ID").alias("ownerUsername"))
-    rows = post_records_ingest(spark, data_dir).join(targets, "ownerUsername", "left_semi")
-    latest = I.latest_per_key(
-        rows.dropDuplicates(),
-        "url",
-        1,
-        [F.col("batch_id").desc(), F.col("likesCount").desc_nulls_last(), F.col("commentsCount").desc_nulls_last(),
-         F.col("displayUrl").desc_nulls_last()],
+def _first_posts(spark, data_dir, per_account: int = 50, up_to: int | None = None) -> DataFrame:
+    accounts = pages.target_accounts(spark, data_dir).select(F.col("Account_ID").alias("ownerUsername"))
+    posts = post_records_ingest(spark, data_dir)
+    return I.newest_posts_of_accounts(posts if up_to is None else posts.where(F.col("batch_id") <= up_to), accounts, per_account)
+
+
+def _first_comments(spark, data_dir, posts: DataFrame, per_post: int = 100, up_to: int | None = None) -> DataFrame:
+    comments = comment_records_ingest(spark, data_dir)
+    return I.newest_comments_of_posts(
+        comments if up_to is None else comments.where(F.col("batch_id") <= up_to), A.target_posts(posts), per_post
     )
-    kept = I.latest_per_key(latest, "ownerUsername", per_account, [F.col("timestamp").desc_nulls_last(), F.col("id").asc()])
-    return st.overwrite(kept.select(*POST_COLUMNS), "posts")
 
 
-def initial_comment_load(spark: SparkSession, data_dir: str, store=None, per_post: int = 100) -> DataFrame:
+def initial_post_load(spark: SparkSession, data_dir: str, store=None, per_account: int = 50, table: str = "posts") -> DataFrame:
+    """First load: each target account's ``per_account`` newest landed posts, written as the posts ``table``.
+
+    Later loads into the same store start from these posts."""
+    common.prepare(spark)
+    wh = I.Warehouse(common.store_for(spark, "initial_post_load", store), posts=table)
+    wh.replace(posts=_first_posts(spark, data_dir, per_account))
+    return wh.posts()
+
+
+def initial_comment_load(spark: SparkSession, data_dir: str, store=None, per_post: int = 100, table: str = "comments",
+                         posts_table: str = "posts") -> DataFrame:
     """First load of comments: up to ``per_post`` newest landed comments of every target post,
-    written as the ``comments`` table."""
+    written as the comments ``table``.  The targets are chosen from the store's posts; a store
+    without posts gets the first post load before."""
     common.prepare(spark)
-    st = common.store_for(spark, "initial_comment_load", store)
-    targets = A.target_posts(read_table(spark, data_dir, "posts", ["ownerId", "url", "id", "commentsCount"]))
-    rows = comment_records_ingest(spark, data_dir).join(targets.select(F.col("url").alias("postUrl")), "postUrl", "left_semi")
-    kept = I.latest_per_key(
-        rows, "postUrl", per_post,
-        [F.col("timestamp").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("batch_id").asc()],
+    wh = I.Warehouse(common.store_for(spark, "initial_comment_load", store), posts_table, table)
+    if not wh.store.exists(posts_table):
+        wh.replace(posts=_first_posts(spark, data_dir))
+    wh.replace(comments=_first_comments(spark, data_dir, wh.posts(), per_post))
+    return wh.comments()
+
+
+def first_load_and_refresh(spark: SparkSession, data_dir: str, store=None, batch_id: int | None = None,
+                           stop_after: int | None = None) -> DataFrame:
+    """Build the post and comment store from nothing and keep it current; returns the audit log.
+
+    The first load takes batches up to ``batch_id`` (default: the first one), for the target accounts; every
+    later batch is then refreshed for all accounts.  A stopped run goes on where it was stopped."""
+    common.prepare(spark)
+    wh = I.Warehouse(common.store_for(spark, "first_load_and_refresh", store))
+    landed = [_landed(spark, data_dir, name) for name in ("post_batches", "comment_batches")]
+    first = _first_batch(spark, data_dir) if batch_id is None else batch_id
+    I.first_load(
+        wh,
+        first,
+        _first_posts(spark, data_dir, up_to=first),
+        lambda posts: _first_comments(spark, data_dir, posts, up_to=first),
+        _fetch_time(spark, data_dir, first),
     )
-    return st.overwrite(kept.select(*COMMENT_COLUMNS), "comments")
+    log = I.refresh_all(wh, *(df.where(F.col("batch_id") > first) for df in landed), stop_after=stop_after)
+    return log.select(*[f.name for f in I.INGEST_LOG.fields])
 
 
 # Plain SQL statements of the typed record ingests over tables registered under their own names
@@ -382,12 +411,3 @@ SELECT {_COMMENT_COLS_SQL} FROM (
     FROM one_per_id
 ) WHERE pick <= 30
 """
-
-INITIAL_COMMENT_LOAD_SQL = f"""
-WITH comment_records AS ({COMMENT_RECORDS_SQL}), targets AS ({stored.TARGET_POST_URLS_SQL})
-SELECT {_COMMENT_COLS_SQL} FROM (
-    SELECT *, row_number() OVER (PARTITION BY postUrl
-                                 ORDER BY timestamp DESC NULLS LAST, id ASC NULLS LAST, batch_id ASC) AS pick
-    FROM comment_records WHERE postUrl IN (SELECT url FROM targets)
-) WHERE pick <= 100
-"""

@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder used as the landing folder.
 
-Each job runs its stream to the end of the available files (``availableNow``) with its
-checkpoint in a fresh run folder, then returns the maintained result.
+Each job runs its stream to the end of the available files (``availableNow``), then returns the
+maintained result.  Given a store, it keeps its checkpoint there, and the next run reads only new files.
 """
 
 from __future__ import annotations
@@ -20,27 +20,25 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str, store=None) -> Dat
     return wh.log().select("type", "batch_id", "beforeCount", "newRows", "afterCount", "scheduleTime")
 
 
-def _aggregate(spark, data_dir, job, runner, keys):
+def _maintained(spark, data_dir, job, aggregate, store):
     common.prepare(spark)
-    root = common.store_for(spark, job, None).root
-    out = f"{root}/result"
-    runner(spark, data_dir, out, f"{root}/_checkpoint")
-    return L.latest(spark, out, keys)
+    root = common.store_for(spark, job, store).root
+    return L.maintained(spark, data_dir, aggregate, f"{root}/{job}", f"{root}/_checkpoint_{job}")
 
 
-def comment_emoji_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_emoji_count_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """Running emoji counts over the landed comment records."""
-    return _aggregate(spark, data_dir, "comment_emoji_count_stream", L.comment_emoji_count_stream, ["emoji"])
+    return _maintained(spark, data_dir, "comment_emoji_count_stream", "comment_emoji_counts", store)
 
 
-def hourly_emoji_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_emoji_trend_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """Hourly emoji usage by comment time, maintained from the landed comment records."""
-    return _aggregate(spark, data_dir, "hourly_emoji_trend_stream", L.hourly_emoji_trend_stream, ["window_start", "emoji"])
+    return _maintained(spark, data_dir, "hourly_emoji_trend_stream", "hourly_emoji_counts", store)
 
 
-def post_first_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_first_seen_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """When each landed post was first seen and how often it was fetched."""
-    return _aggregate(spark, data_dir, "post_first_seen_stream", L.post_first_seen_stream, ["id"])
+    return _maintained(spark, data_dir, "post_first_seen_stream", "post_first_seen", store)
 
 
 # Plain SQL statements of the streams' final results over tables registered under their own

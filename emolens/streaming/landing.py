@@ -1,14 +1,15 @@
 """Streams over the landing folder of the collection service.
 
 A landing folder receives one Parquet file set per table and run (``post_batches*.parquet``,
-``comment_batches*.parquet``) with columns ``batch_id, fetched_at, record``.  A run's files
-land whole, before the stream's trigger picks them up.
+``comment_batches*.parquet``) with columns ``batch_id, fetched_at, record``.  The records of a run
+may be spread over files that are read at different times.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emolens.functions import text as T
 from emolens.operators import incremental as I
@@ -36,50 +37,87 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # ---- the refresh as a stream ----------------------------------------------------------------
 
+#: Landed records in the order of their arrival: step ``2 n`` is micro-batch ``n``, and step ``2 n + 1`` the
+#: end of a run after it.
+ARRIVED = StructType([StructField("kind", StringType()), *LANDED.fields, StructField("step", LongType())])
+#: The step at which a batch was found complete; what arrives later is late.
+COMPLETE = StructType([StructField("batch_id", LongType()), StructField("step", LongType())])
+
+
+def _arrived(wh: I.Warehouse) -> DataFrame:
+    return wh.store.read("landed_records", ARRIVED)
+
+
+def load_complete_batches(wh: I.Warehouse, step: int, ended: bool = False) -> None:
+    """Load the batches that are complete at ``step``, each with the records that had arrived by then.
+
+    A batch is complete once posts and comments of later batches have arrived, or when the run has
+    ``ended`` because nothing more was there to read.  Which batches these are is written down before
+    they are loaded, so that a stopped run loads the same records when it starts again.
+    """
+    arrived = _arrived(wh).where(F.col("step") <= step)
+    complete = wh.store.read("complete_batches", COMPLETE).where(F.col("step") < step)
+    new = I.landed_batches(arrived).join(complete, "batch_id", "left_anti")
+    if not ended:
+        newest = arrived.groupBy("kind").agg(F.max("batch_id").alias("newest")).agg(F.count("*"), F.min("newest")).first()
+        new = new.where(F.col("batch_id") < F.lit(newest[1])) if newest[0] == 2 else new.limit(0)
+    wh.store.write_partitions(new.withColumn("step", F.lit(step).cast("long")), "complete_batches", ["step"])
+
+    complete = wh.store.read("complete_batches", COMPLETE)
+    todo = I.pending_batches(wh, complete.select("batch_id"))
+    if todo:
+        due = complete.where(F.col("batch_id").isin(todo)).withColumnRenamed("step", "complete_at")
+        records = arrived.where(F.col("batch_id").isin(todo)).join(F.broadcast(due), "batch_id").where("step <= complete_at")
+        names = [f.name for f in LANDED.fields]
+        I.refresh_all(wh, *(records.where(F.col("kind") == kind).select(names) for kind in ("post", "comment")))
+
 
 def refresh_batch_writer(wh: I.Warehouse):
-    """``foreachBatch`` function: the scheduled refresh of the micro-batch's batch ids, exactly
-    as :func:`emolens.operators.incremental.refresh_all` runs it over a landing table.  Loads
-    are idempotent and batches with a post log row are skipped, so a retried micro-batch writes
-    nothing twice.  Comments of a batch whose posts an earlier micro-batch already loaded are
-    appended by the single-batch comment refresh."""
+    """``foreachBatch`` function: keep the arrived records and load the batches that are complete.
+
+    Records of a batch that is complete already are staged with it and listed in ``late_records``.  Each
+    step replaces what an earlier attempt at it wrote, so a retried micro-batch changes nothing.
+    """
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        landed = df.select("kind", *[f.name for f in LANDED.fields]).persist()
-        try:
-            posts = landed.where(F.col("kind") == "post").drop("kind")
-            comments = landed.where(F.col("kind") == "comment").drop("kind")
-            ids = I.batch_ids(posts, comments)
-            if not ids:
-                return
-            logged = wh.logged_loads()
-            late = [b for b in ids if I.post_load_id(b) in logged and I.comment_load_id(b) not in logged]
-            I.refresh_all(wh, posts, comments)
-            for b in late:
-                wh.ingest_comments(comments.where(F.col("batch_id") == b))
-                I.comment_refresh(wh, b)
-        finally:
-            landed.unpersist()
+        step = 2 * epoch_id
+        wh.store.write_partitions(df.withColumn("step", F.lit(step).cast("long")), "landed_records", ["step"])
+        load_complete_batches(wh, step)
+        complete = wh.store.read("complete_batches", COMPLETE).where(F.col("step") < step).select("batch_id")
+        late = _arrived(wh).where(F.col("step") == step).join(complete, "batch_id", "left_semi")
+        wh.store.write_partitions(late, "late_records", ["step"])
+        again = wh.store.read("late_records", ARRIVED).where(F.col("step") == step).select("kind", "batch_id").distinct()
+        records = _arrived(wh).join(again, ["kind", "batch_id"], "left_semi").select("kind", *[f.name for f in LANDED.fields])
+        wh.stage_posts(records.where("kind = 'post'").drop("kind"))
+        wh.ingest_comments(records.where("kind = 'comment'").drop("kind"))
 
     return process
 
 
+def late_records(wh: I.Warehouse) -> DataFrame:
+    """Landed records that arrived after their batch was loaded: ``kind, batch_id, fetched_at, record, step``."""
+    return wh.store.read("late_records", ARRIVED)
+
+
 def ingest_stream(spark: SparkSession, landing: str, wh: I.Warehouse, checkpoint: str,
                   max_files: int | None = None, available_now: bool = True):
-    """Run the scheduled refresh as a stream over the landing folder; returns the query."""
+    """Run the scheduled refresh as a stream over the landing folder; returns the query.
+
+    With ``available_now`` the run ends when all files are read, and loads what is left then."""
     posts = landing_stream(spark, landing, "post_batches", max_files).withColumn("kind", F.lit("post"))
     comments = landing_stream(spark, landing, "comment_batches", max_files).withColumn("kind", F.lit("comment"))
     stream = posts.unionByName(comments)
-    return _run(stream.writeStream.foreachBatch(refresh_batch_writer(wh)), checkpoint, available_now)
+    query = _run(stream.writeStream.foreachBatch(refresh_batch_writer(wh)), checkpoint, available_now)
+    if available_now:
+        last = _arrived(wh).agg(F.max("step")).first()[0]
+        if last is not None:
+            load_complete_batches(wh, last + 1, ended=True)
+    return query
 
 
 # ---- running aggregates ---------------------------------------------------------------------
 
 
-def _valid_comments(spark, landing, max_files):
-    return RC.ingest_comments(landing_stream(spark, landing, "comment_batches", max_files))[0]
-
-
 def comment_emoji_counts(valid_comments: DataFrame) -> DataFrame:
     """Per emoji: occurrences and records containing it (the stream's aggregation)."""
     per = valid_comments.select(F.explode(T.term_counts(T.emoji_array("text"))).alias("tc"))
@@ -103,36 +141,41 @@ def hourly_emoji_counts(valid_comments: DataFrame) -> DataFrame:
     )
 
 
-def post_first_seen(valid_posts: DataFrame) -> DataFrame:
+def post_fetches(valid_posts: DataFrame) -> DataFrame:
+    """Per post id and batch: its fetch time and number of records (the stream's aggregation)."""
+    return valid_posts.where(F.col("id").isNotNull()).groupBy("id", "batch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.count("*").alias("records")
+    )
+
+
+def post_first_seen(fetches: DataFrame) -> DataFrame:
     """Per post id: first batch, its fetch time, number of batches and of records."""
-    return valid_posts.where(F.col("id").isNotNull()).groupBy("id").agg(
+    return fetches.groupBy("id").agg(
         F.min("batch_id").alias("first_batch_id"),
         F.min_by("fetched_at", "batch_id").alias("first_fetched_at"),
-        F.size(F.collect_set("batch_id")).cast("long").alias("fetches"),
-        F.count("*").alias("records"),
+        F.count("*").alias("fetches"),
+        F.sum("records").alias("records"),
     )
 
 
-def run_aggregate_stream(aggregated: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Maintain an aggregate in update mode through the changelog sink."""
-    return _run(aggregated.writeStream.outputMode("update").foreachBatch(changelog_writer(out_path)),
-                checkpoint, available_now)
-
-
-def comment_emoji_count_stream(spark, landing, out_path, checkpoint, max_files=None, available_now=True):
-    return run_aggregate_stream(comment_emoji_counts(_valid_comments(spark, landing, max_files)), out_path,
-                                checkpoint, available_now)
+def maintained(spark: SparkSession, landing: str, aggregate, out_path: str, checkpoint: str,
+               max_files: int | None = None) -> DataFrame:
+    """Bring an aggregate up to date with all files of the landing folder and return it.
 
-
-def hourly_emoji_trend_stream(spark, landing, out_path, checkpoint, max_files=None, available_now=True):
-    return run_aggregate_stream(hourly_emoji_counts(_valid_comments(spark, landing, max_files)), out_path,
-                                checkpoint, available_now)
-
-
-def post_first_seen_stream(spark, landing, out_path, checkpoint, max_files=None, available_now=True):
-    valid = RC.ingest_posts(landing_stream(spark, landing, "post_batches", max_files))[0]
-    return run_aggregate_stream(post_first_seen(valid), out_path, checkpoint, available_now)
-
-
-def latest(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    return read_latest(spark, out_path, keys)
+    ``aggregate`` is one of :data:`AGGREGATES`.  A later run with the same ``checkpoint`` and ``out_path`` reads
+    only new files.
+    """
+    table, ingest, build, keys, report = AGGREGATES[aggregate]
+    rows = build(ingest(landing_stream(spark, landing, table, max_files))[0])
+    _run(rows.writeStream.outputMode("update").foreachBatch(changelog_writer(out_path)), checkpoint)
+    return report(read_latest(spark, out_path, keys, rows.schema))
+
+
+#: By name: landed table, record validation, streaming aggregation, its keys, and the report made from it.
+AGGREGATES = {
+    "comment_emoji_counts": ("comment_batches", RC.ingest_comments, comment_emoji_counts, ["emoji"], lambda df: df),
+    "hourly_emoji_counts": (
+        "comment_batches", RC.ingest_comments, hourly_emoji_counts, ["window_start", "emoji"], lambda df: df
+    ),
+    "post_first_seen": ("post_batches", RC.ingest_posts, post_fetches, ["id", "batch_id"], post_first_seen),
+}

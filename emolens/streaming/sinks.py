@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH_COL = "_epoch"
 
@@ -31,10 +32,12 @@ def changelog_writer(path: str):
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The latest row per key of a changelog table (an arg-max that combines map-side)."""
+    """The latest row per key of a changelog table (an arg-max that combines map-side).
+
+    With the ``schema`` of its rows, a table that has none yet reads as empty."""
     r = spark.read
     if schema is not None:
-        r = r.schema(schema)
+        r = r.schema(StructType([*schema.fields, StructField(EPOCH_COL, LongType())]))
     df = r.parquet(path)
     values = [c for c in df.columns if c not in keys and c != EPOCH_COL]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COL)).alias("__v"))

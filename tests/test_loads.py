@@ -52,7 +52,7 @@ def test_pending_then_high_water_load(spark, store):
     I.post_refresh(wh, 1)
     assert _log(wh) == [("post", 2, 1, 3)]
     assert wh.posts().count() == 3
-    assert wh.store.read("quarantine_posts").count() == 1
+    assert wh.staged("quarantine_posts", LANDED).count() == 1
 
 
 def test_key_mode_keeps_late_posts(spark, store):
@@ -111,3 +111,86 @@ def test_restart_equals_one_run(spark, store, sf01):
         assert cur.beforeCount == prev.afterCount
     for r in full:
         assert r.afterCount == r.beforeCount + r.newRows
+
+
+def test_staging_before_a_refresh_changes_nothing(spark, store):
+    wh = _warehouse(spark, store, _stored_posts(spark, [("p1", "2024-01-01 10:00:00"), ("p5", "2024-01-01 13:00:00")]))
+    posts = _landed(spark, 1, BATCH)
+    comments = _landed(spark, 1, [{"postUrl": "https://p.example/p5/", "id": "c1", "text": "好", "timestamp": None}])
+    wh.stage_posts(posts)
+    wh.stage_comments(comments)
+    I.refresh_all(wh, posts, comments)
+    # No post is newer than the stored ones, so no comment is loaded either.
+    assert _log(wh) == [("post", 2, 0, 2)]
+    assert wh.comments().count() == 0
+
+
+def test_staging_a_corrected_batch_clears_its_quarantine(spark, store):
+    wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
+    wh.stage_posts(_landed(spark, 1, BATCH))
+    wh.stage_posts(_landed(spark, 1, BATCH[:2]))
+    wh.stage_comments(_landed(spark, 1, ["{"]))  # not valid JSON on purpose
+    got = {(r.kind, r.staged, r.quarantined, r.distinct_ids) for r in I.stage_report(wh).collect()}
+    assert got == {("post", 2, 0, 2), ("comment", 0, 1, 0)}
+
+
+def test_posts_without_id_are_replayed_once(spark, store):
+    wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
+    wh.stage_posts(_landed(spark, 1, [dict(_post("p8", "2024-01-01T13:00:00Z"), id=None)]))
+    urls = spark.createDataFrame([("https://p.example/p8/",)], "url string")
+    run = dt.datetime(2024, 1, 4, tzinfo=dt.timezone.utc)
+    assert I.replay_batch(wh, 1, urls, run).count() == 1
+    assert I.replay_batch(wh, 1, urls, run).count() == 0
+    assert wh.posts().count() == 1
+    times = {str(r[0]) for r in wh.log().selectExpr("date_format(scheduleTime, 'yyyy-MM-dd HH:mm')").collect()}
+    assert times == {"2024-01-04 00:00"}
+
+
+def test_stopped_replay_is_done_again_in_place(spark, store, monkeypatch):
+    wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
+    wh.stage_posts(_landed(spark, 1, BATCH))
+    urls = spark.createDataFrame([("https://p.example/p5/",)], "url string")
+    with monkeypatch.context() as m:
+        m.setattr(wh, "write_log", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            I.replay_batch(wh, 1, urls, dt.datetime(2024, 1, 4))
+    I.replay_batch(wh, 1, urls, dt.datetime(2024, 1, 4))
+    assert _log(wh) == [("post", 0, 1, 1)] and wh.posts().count() == 1
+
+
+def test_comments_are_loaded_once_by_id(spark, store):
+    wh = I.Warehouse(store)
+    stored = [("https://p.example/p5/", "c1", "old", "b", None, 1)]
+    wh.seed(_stored_posts(spark, [("p1", "2024-01-01 10:00:00")]), spark.createDataFrame(stored, COMMENTS))
+    comment = lambda cid, likes, text: {"postUrl": "https://p.example/p5/", "id": cid, "text": text, "likesCount": likes,
+                                        "timestamp": "2024-01-01T14:00:00Z"}
+    records = [comment("c1", 5, "x"), comment("c2", 1, "a"), comment("c2", 3, "b"), comment("c2", 3, "c"), comment(None, 1, "n")]
+    I.refresh_all(wh, _landed(spark, 1, BATCH), _landed(spark, 1, records), dedupe=True)
+    assert [(r.id, r.likesCount, r.text) for r in wh.comments_of_load(I.comment_load_id(1)).collect()] == [("c2", 3, "b")]
+    # A batch whose comments are all stored writes no log row.
+    I.refresh_all(wh, _landed(spark, 2, [_post("p9", "2024-01-02T13:00:00Z")]), _landed(spark, 2, [dict(comment("c2", 9, "z"), postUrl="https://p.example/p9/")]), dedupe=True)
+    assert [r.batch_id for r in wh.log().where("type = 'comment'").collect()] == [1]
+
+
+def test_first_loads_feed_the_refresh(spark, store, sf01):
+    from emolens.plans import loads
+
+    posts = loads.initial_post_load(spark, sf01, store=store).count()
+    comments = loads.initial_comment_load(spark, sf01, store=store)
+    targets = {r[0] for r in I.Warehouse(store).posts().select("url").collect()}
+    assert posts > 0 and comments.count() > 0 and {r.postUrl for r in comments.collect()} <= targets
+    loads.post_refresh(spark, sf01, store=store)
+    assert [r.beforeCount for r in I.Warehouse(store).log().collect()] == [posts]
+
+
+def test_first_load_and_refresh_restarts(spark, store, sf01):
+    from emolens.plans import loads
+
+    whole = sorted(map(tuple, loads.first_load_and_refresh(spark, sf01).collect()), key=str)
+    loads.first_load_and_refresh(spark, sf01, store=store, stop_after=1)
+    assert sorted(map(tuple, loads.first_load_and_refresh(spark, sf01, store=store).collect()), key=str) == whole
+    wh = I.Warehouse(store)
+    for kind, rows in (("post", wh.posts().count()), ("comment", wh.comments().count())):
+        log = sorted((r for r in wh.log().where(F.col("type") == kind).collect()), key=lambda r: r.batch_id)
+        assert log[0].beforeCount == 0 and log[-1].afterCount == rows
+        assert all(b.beforeCount == a.afterCount for a, b in zip(log, log[1:]))

@@ -67,7 +67,6 @@ CASES = {
     "comment_emoji_count_stream": (streams.comment_emoji_count_stream, streams.COMMENT_EMOJI_COUNTS_SQL),
     "hourly_emoji_trend_stream": (streams.hourly_emoji_trend_stream, streams.HOURLY_EMOJI_TREND_SQL),
     "post_first_seen_stream": (streams.post_first_seen_stream, streams.POST_FIRST_SEEN_SQL),
-    "initial_comment_load": (loads.initial_comment_load, loads.INITIAL_COMMENT_LOAD_SQL),
 }
 
 

@@ -1,5 +1,7 @@
 """Streams over a landing folder: same answers as batch, and restarts count nothing twice."""
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from emolens.operators import incremental as I
 from emolens.plans import loads
 from emolens.sources import records as RC
-from emolens.sources.tables import read_table
+from emolens.sources.schemas import COMMENTS, LANDED, POSTS
+from emolens.sources.tables import TableStore, read_table
 from emolens.streaming import landing as L
 
 
@@ -26,12 +29,11 @@ def test_emoji_count_stream_restart(spark, store, sf01):
     assert len(ids) > 1
     first, rest = ids[: len(ids) // 2], ids[len(ids) // 2:]
     _land(spark, sf01, landing, "comment_batches", first)
-    out, ck = store.path("counts"), store.path("_ck")
-    L.comment_emoji_count_stream(spark, landing, out, ck)
+    run = lambda: L.maintained(spark, landing, "comment_emoji_counts", store.path("counts"), store.path("_ck"))
+    run()
     _land(spark, sf01, landing, "comment_batches", rest)
-    L.comment_emoji_count_stream(spark, landing, out, ck)  # restart from the checkpoint
-    L.comment_emoji_count_stream(spark, landing, out, ck)  # nothing new: nothing changes
-    got = {r.emoji: (r.occurrences, r.records) for r in L.latest(spark, out, ["emoji"]).collect()}
+    run()  # restart from the checkpoint
+    got = {r.emoji: (r.occurrences, r.records) for r in run().collect()}  # nothing new: nothing changes
     valid = RC.ingest_comments(read_table(spark, sf01, "comment_batches"))[0]
     expected = {r.emoji: (r.occurrences, r.records) for r in L.comment_emoji_counts(valid).collect()}
     assert got == expected and got
@@ -55,3 +57,54 @@ def test_ingest_stream_equals_batch_refresh(spark, store, sf001):
     batch = sorted(tuple(r) for r in loads.refresh_all_batches(spark, sf001).collect())
     assert streamed == batch
     assert wh.posts().count() == I.Warehouse(wh.store).posts().count()
+
+
+def _write(spark, landing, name, batch, records):
+    """Land made-up records as one file."""
+    part = os.path.join(landing, "_tmp", name)
+    rows = [(batch, dt.datetime(2024, 1, batch + 1), json.dumps(r)) for r in records]
+    spark.createDataFrame(rows, LANDED).coalesce(1).write.parquet(part)
+    file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+    os.rename(os.path.join(part, file), os.path.join(landing, f"{name}.parquet"))
+
+
+def _post(pid, day):
+    return {"id": pid, "url": f"https://p.example/{pid}/", "timestamp": f"2024-01-{day:02d}T12:00:00Z", "ownerUsername": "a"}
+
+
+def _comment(cid, pid):
+    return {"id": cid, "postUrl": f"https://p.example/{pid}/", "text": "好😂", "timestamp": "2024-01-09T12:00:00Z"}
+
+
+def test_batch_in_several_micro_batches_is_loaded_whole(spark, store):
+    landing = os.path.join(store.root.replace("file:", ""), "landing")
+    os.makedirs(os.path.join(landing, "_tmp"))
+    wh = I.Warehouse(TableStore(spark, store.path("store")))
+    wh.seed(spark.createDataFrame([], POSTS), spark.createDataFrame([], COMMENTS))
+    _write(spark, landing, "post_batches-1a", 1, [_post("p2", 2)])
+    _write(spark, landing, "post_batches-1b", 1, [_post("p3", 3)])
+    _write(spark, landing, "comment_batches-1", 1, [_comment("c2", "p2"), _comment("c3", "p3")])
+    _write(spark, landing, "post_batches-2", 2, [_post("p4", 4)])
+    L.ingest_stream(spark, landing, wh, store.path("_ck"), max_files=1)
+    assert {r.id for r in wh.posts().collect()} == {"p2", "p3", "p4"}
+    assert {r.id for r in wh.comments().collect()} == {"c2", "c3"}
+    log = sorted((r.type, r.batch_id, r.beforeCount, r.newRows) for r in wh.log().collect())
+    assert log == [("comment", 1, 0, 2), ("post", 1, 0, 2), ("post", 2, 2, 1)]
+
+    # A record of a batch that was loaded is listed, not loaded and not lost.
+    _write(spark, landing, "post_batches-1c", 1, [_post("p9", 9)])
+    L.ingest_stream(spark, landing, wh, store.path("_ck"), max_files=1)
+    assert {r.id for r in wh.posts().collect()} == {"p2", "p3", "p4"}
+    assert [(r.kind, r.batch_id) for r in L.late_records(wh).collect()] == [("post", 1)]
+    assert {r.id for r in wh.staged_posts(1).collect()} == {"p2", "p3", "p9"}
+    assert sorted((r.type, r.batch_id, r.beforeCount, r.newRows) for r in wh.log().collect()) == log
+
+
+def test_first_seen_over_two_runs(spark, store):
+    landing = os.path.join(store.root.replace("file:", ""), "landing")
+    os.makedirs(os.path.join(landing, "_tmp"))
+    run = lambda: L.maintained(spark, landing, "post_first_seen", store.path("seen"), store.path("_ck"))
+    _write(spark, landing, "post_batches-2", 2, [_post("p1", 1), _post("p1", 1)])
+    run()
+    _write(spark, landing, "post_batches-3", 3, [_post("p1", 1)])
+    assert [(r.id, r.first_batch_id, r.fetches, r.records) for r in run().collect()] == [("p1", 2, 2, 3)]
