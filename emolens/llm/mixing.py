@@ -163,7 +163,7 @@ def taken_text() -> F.Column:
     )
     whole = F.array_repeat("text", F.col("times").cast("int"))
     return (
-        F.when((F.size("again") == 1) & (F.expr("again[0].end - again[0].first") == F.col("size")), F.array_repeat("text", (F.col("times") + 1).cast("int")))
+        F.when((F.size("again") == 1) & (F.expr("get(again, 0).end - get(again, 0).first") == F.col("size")), F.array_repeat("text", (F.col("times") + 1).cast("int")))
         .when(F.size("again") == 0, whole)
         .otherwise(F.concat(whole, F.array(F.array_join(ranges, ""))))
     )
