@@ -1,6 +1,6 @@
 """Document fingerprints as invertible Bloom lookup tables of paragraph digests.
 
-A paragraph is a line, or one sentence of a longer line.  Its digest goes into one cell of each of four
+A paragraph is a line.  Its digest goes into one cell of each of four
 rows of cells; a cell holds how many digests it got, their exclusive or, and that of their checks.  Two
 such tables of equal size subtract cell by cell, and what both texts share cancels out.  A cell that
 is left with one digest gives it away; taking that out of its other cells uncovers the next.  If this
@@ -20,14 +20,12 @@ from emolens.llm.workspace import documents
 #: Cells per row of the fingerprint, and rows.
 WIDTH, ROWS = 4, 4
 #: Digests that larger tables hold at most; those of long texts are dealt out to several tables.
-TABLE_DIGESTS = 64
+TABLE_DIGESTS = 16
 #: Cells of larger tables for each digest that they may have to give away, tried one after another.
 CELLS_PER_DIGEST = (1.5, 3.0)
 #: Documents of one stretch of ascending ids, in which each finds the one before it.
 STRETCHES = 256
 
-_CELL = "struct<n:int,key:bigint,check:bigint>"
-
 
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value worked out once."""
@@ -36,7 +34,7 @@ def _let(value: Column, use) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text; a null text has none."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n+|(?<=[.!?])\s+"), lambda p: p != "")
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n"), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -50,7 +48,7 @@ def lookup_table(digests: Column, width: Column, seed: int = 0) -> Column:
     placed = F.transform(
         digests, lambda d: F.struct(d.alias("key"), F.xxhash64(d).alias("check"), _places(d, width, seed).alias("at"))
     )
-    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check")).cast(_CELL)
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
 
     def cell(number: Column, entries: Column) -> Column:
         return F.aggregate(
@@ -60,7 +58,7 @@ def lookup_table(digests: Column, width: Column, seed: int = 0) -> Column:
                 (c["n"] + 1).alias("n"),
                 c["key"].bitwiseXOR(e["key"]).alias("key"),
                 c["check"].bitwiseXOR(e["check"]).alias("check"),
-            ).cast(_CELL),
+            ),
         )
 
     numbers = F.sequence(F.lit(0), (width * ROWS - 1).cast("int"))
@@ -74,7 +72,7 @@ def subtracted(table: Column, other: Column) -> Column:
         other,
         lambda a, b: F.struct(
             (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
-        ).cast(_CELL),
+        ),
     )
 
 
@@ -97,7 +95,7 @@ def peeled(cells: Column, width: Column, most: Column, seed: int = 0) -> Column:
                         (c["n"] - single["n"]).alias("n"),
                         c["key"].bitwiseXOR(single["key"]).alias("key"),
                         c["check"].bitwiseXOR(single["check"]).alias("check"),
-                    ).cast(_CELL),
+                    ),
                 ).otherwise(c),
             )
 
@@ -117,10 +115,13 @@ def peeled(cells: Column, width: Column, most: Column, seed: int = 0) -> Column:
 
 
 def _by_larger_tables(a: Column, b: Column) -> Column:
-    """Differences of two sets of digests by tables made for their size."""
-    parts = F.ceil((F.size(a) + F.size(b)) / TABLE_DIGESTS).cast("int")
+    """Differences of two sets of digests by tables made for their size.
+
+    The digests of long texts are dealt out twice, to groups and then to the tables of each group, since
+    each deal looks at all digests once per group or table.
+    """
 
-    def of_part(own: Column, other: Column) -> Column:
+    def of_table(own: Column, other: Column) -> Column:
         most = F.size(own) + F.size(other)
         tries = []
         for seed, cells in enumerate(CELLS_PER_DIGEST, 1):
@@ -133,13 +134,18 @@ def _by_larger_tables(a: Column, b: Column) -> Column:
         )
         return F.coalesce(*tries, plain)
 
-    def part(number: Column) -> Column:
-        mine = lambda d: F.pmod(F.shiftrightunsigned(d, 7), parts) == number
-        return _let(
-            F.struct(F.filter(a, mine).alias("a"), F.filter(b, mine).alias("b")), lambda s: of_part(s["a"], s["b"])
-        )
+    def dealt(own: Column, other: Column, parts: Column, bits: int, use) -> Column:
+        def part(number: Column) -> Column:
+            mine = lambda d: F.pmod(F.shiftrightunsigned(d, bits), parts) == number
+            return _let(F.struct(F.filter(own, mine).alias("a"), F.filter(other, mine).alias("b")), lambda s: use(s["a"], s["b"]))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(0))), part))
+
+    def tables(own: Column, other: Column) -> Column:
+        return F.ceil((F.size(own) + F.size(other)) / TABLE_DIGESTS)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(0))), part))
+    groups = F.ceil(F.sqrt(tables(a, b))).cast("int")
+    return dealt(a, b, groups, 7, lambda x, y: dealt(x, y, tables(x, y).cast("int"), 35, of_table))
 
 
 def differing_digests(table: Column, digests: Column, other_table: Column, other_digests: Column) -> Column:
