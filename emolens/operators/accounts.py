@@ -18,15 +18,24 @@ def categories_from_menu(menu_items: DataFrame, link_prefix: str, link_suffix: s
     )
 
 
+def _link(url: str = "url"):
+    """A page's url without the query string."""
+    return F.regexp_replace(url, r"\?.*$", "")
+
+
+def of_category(pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """Pages that belong to a category."""
+    links = F.broadcast(categories.select(F.col("Link").alias("__link")))
+    return pages.join(links, _link() == F.col("__link"), "left_semi")
+
+
 def account_rank(extracted: DataFrame, categories: DataFrame, million: float = 1e6) -> DataFrame:
     """Typed ranking rows carrying the category of their page.
 
     A page belongs to the category whose ``Link`` equals its url without the query string.
     The category table comes from one menu page, so it is small and broadcast.
     """
-    rows = extracted.where(F.col("row_index").isNotNull()).withColumn(
-        "__link", F.regexp_replace("url", r"\?.*$", "")
-    )
+    rows = extracted.where(F.col("row_index").isNotNull()).withColumn("__link", _link())
     cats = categories.select("Category", F.col("Link").alias("__link"))
     joined = rows.join(F.broadcast(cats), "__link")
     return joined.select(
@@ -95,10 +104,12 @@ def top_accounts_overall(ranks: DataFrame, country: str = "Hong Kong", k: int =
 
 
 def target_accounts(ranks: DataFrame, country: str = "Hong Kong", overall_k: int = 10, category_k: int = 3):
-    """Distinct accounts of the overall top ``overall_k`` and every category's top ``category_k``."""
-    overall = top_accounts_overall(ranks, country, overall_k).select("Account_ID")
-    per_cat = top_accounts_per_category(ranks, country, category_k).select("Account_ID")
-    return overall.unionByName(per_cat).where(F.col("Account_ID").isNotNull()).distinct()
+    """Distinct accounts of the overall top ``overall_k`` and every category's top ``category_k``.
+
+    One ranking serves both, so the pages behind ``ranks`` are parsed once."""
+    top = top_accounts_per_category(ranks, country, max(overall_k, category_k))
+    chosen = (F.col("rank") <= category_k) | ((F.col("Category") == ALL_CATEGORIES) & (F.col("rank") <= overall_k))
+    return top.where(chosen & F.col("Account_ID").isNotNull()).select("Account_ID").distinct()
 
 
 def account_latest_post(posts: DataFrame) -> DataFrame:

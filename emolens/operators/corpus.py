@@ -70,6 +70,15 @@ def text_corpus(posts: DataFrame, comments: DataFrame, copies_per_task: int = CO
     )
 
 
+def unnumbered_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """The rows of :func:`text_corpus` without ``text_id``, for reports that only count texts: nothing
+    is shuffled for them."""
+    rows = text_projection(posts, "caption", "url", True, "p:").unionByName(
+        text_projection(comments, "text", "postUrl", False, "c:")
+    )
+    return rows.select(*_ROW_COLS[1:], *_text_forms("text"))
+
+
 def _text_forms(text: str):
     arr = T.emoji_array(text)
     return [
@@ -85,7 +94,7 @@ CORPUS_COLUMNS = ["text_id", "text", "postUrl", "is_post", "emojis", "text_clean
 
 def emoji_texts(corpus: DataFrame) -> DataFrame:
     """Texts with at least one emoji.  Tested with ``rlike`` on the text, which stops at the
-    first emoji and is pushed to the scan; the extraction then runs only on the kept rows."""
+    first emoji; the extraction then runs only on the kept rows."""
     return corpus.where(F.col("text").rlike(EMOJI_CLASS))
 
 

@@ -7,6 +7,8 @@ group-bys that follow are keyed by emoji and combine partially on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +17,10 @@ from emolens.functions.emoji_set import TONED_EMOJI
 from emolens.sources.tables import spread
 
 
-def emoji_term_counts(emoji_texts: DataFrame) -> DataFrame:
-    """One row per text and emoji it contains: ``n`` occurrences (no case folding)."""
-    return emoji_texts.select("text_id", F.explode(T.term_counts("emoji_arr")).alias("tc")).select(
-        "text_id", "tc.emoji", "tc.n"
-    )
+def emoji_term_counts(emoji_texts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per text and emoji it contains: ``n`` occurrences (no case folding), with ``columns`` of
+    the text."""
+    return emoji_texts.select(*columns, F.explode(T.term_counts("emoji_arr")).alias("tc")).select(*columns, "tc.emoji", "tc.n")
 
 
 def emoji_max_repeat(term_counts: DataFrame) -> DataFrame:
@@ -27,27 +28,22 @@ def emoji_max_repeat(term_counts: DataFrame) -> DataFrame:
     return term_counts.groupBy("emoji").agg(F.max("n").alias("max_repeat"), F.count("*").alias("texts"))
 
 
-def emoji_spam_source(term_counts: DataFrame, corpus: DataFrame) -> DataFrame:
+def emoji_spam_source(emoji_texts: DataFrame) -> DataFrame:
     """Per emoji, the text repeating it most (ties: smallest text_id), with that text.
 
-    The arg-max is a partial aggregate (min of a (-n, text_id) struct); the result has one row
-    per emoji, at most the vocabulary, and is broadcast to pick the texts out of the corpus.
+    The arg-min carries the text along and combines map-side: one text per emoji and task.
     """
-    best = term_counts.groupBy("emoji").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "text_id")).alias("b"))
-    best = best.select("emoji", F.col("b.text_id").alias("text_id"), (-F.col("b.neg_n")).alias("n"))
-    return corpus.select("text_id", "text", "postUrl", "is_post").join(F.broadcast(best), "text_id").select(
-        "emoji", "text_id", "n", "text", "postUrl", "is_post"
-    )
+    source = ["text_id", "text", "postUrl", "is_post"]
+    counts = emoji_term_counts(emoji_texts, source)
+    best = counts.groupBy("emoji").agg(F.min(F.struct((-F.col("n")).alias("less"), *source)).alias("b"))
+    return best.select("emoji", "b.text_id", (-F.col("b.less")).alias("n"), "b.text", "b.postUrl", "b.is_post")
 
 
 def with_names(df: DataFrame, names: DataFrame, out: str = "name") -> DataFrame:
-    """Add the display name of ``emoji``; an emoji without a name keeps the bare symbol.
-
-    ``df`` is a short report (top-k rows), so it is the broadcast side.
-    """
-    n = names.select(F.col("emoji").alias("__e"), F.col("name").alias("__n"))
-    j = n.join(F.broadcast(df), F.col("__e") == F.col("emoji"), "right")
-    return j.withColumn(out, F.coalesce(F.col("__n"), F.col("emoji"))).drop("__e", "__n")
+    """Add the display name of ``emoji``; an emoji without a name keeps the bare symbol."""
+    names = names.select(F.col("emoji").alias("__e"), F.col("name").alias("__n"))
+    joined = df.join(names, F.col("__e") == F.col("emoji"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("__n"), F.col("emoji"))).drop("__e", "__n")
 
 
 def top_spammed_emojis(max_repeat: DataFrame, names: DataFrame, k: int = 30) -> DataFrame:
@@ -132,20 +128,24 @@ def account_emoji_profile(emoji_texts: DataFrame, owners: DataFrame, k: int = 10
     texts never gathers its rows in one task.  Columns: ownerUsername, rank, emoji, texts,
     occurrences, share (texts with the emoji / the account's emoji texts).
     """
-    captions = emoji_texts.where("is_post").select(F.col("postOwner").alias("ownerUsername"), "text_id", "emoji_arr")
-    comments = (
-        emoji_texts.where(~F.col("is_post"))
-        .select("text_id", "postUrl", "emoji_arr")
-        .join(owners, F.col("postUrl") == F.col("url"))
-        .select("ownerUsername", "text_id", "emoji_arr")
-    )
-    texts = captions.unionByName(comments).where(F.col("ownerUsername").isNotNull())
-    per = (
-        texts.select("ownerUsername", F.explode(T.term_counts("emoji_arr")).alias("tc"))
-        .groupBy("ownerUsername", F.col("tc.emoji").alias("emoji"))
+    # Counted per owner or url before any join, so that a much discussed post is one row per emoji.
+    key = F.when(F.col("is_post"), F.col("postOwner")).otherwise(F.col("postUrl")).alias("key")
+    per_key = (
+        emoji_texts.select("is_post", key, F.explode(T.term_counts("emoji_arr")).alias("tc"))
+        .groupBy("is_post", "key", "tc.emoji")
         .agg(F.count("*").alias("texts"), F.sum("tc.n").alias("occurrences"))
     )
-    totals = texts.groupBy("ownerUsername").agg(F.count("*").alias("__n"))
+    texts_per_key = emoji_texts.groupBy("is_post", key).agg(F.count("*").alias("texts"))
+
+    def by_owner(counts: DataFrame) -> DataFrame:
+        own = counts.where("is_post and key is not null").withColumnRenamed("key", "ownerUsername")
+        others = counts.where("not is_post").join(owners, F.col("key") == F.col("url")).drop("key", "url")
+        return own.unionByName(others).where("ownerUsername is not null")
+
+    per = by_owner(per_key).groupBy("ownerUsername", "emoji").agg(
+        F.sum("texts").alias("texts"), F.sum("occurrences").alias("occurrences")
+    )
+    totals = by_owner(texts_per_key).groupBy("ownerUsername").agg(F.sum("texts").alias("__n"))
     w = Window.partitionBy("ownerUsername").orderBy(F.desc("occurrences"), F.desc("texts"), F.asc("emoji"))
     top = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return top.join(totals, "ownerUsername").select(

@@ -46,8 +46,8 @@ def sentiment_model(labelled: DataFrame) -> DataFrame:
     totals = rows.agg(
         F.sum(F.when(F.col("label") == 1, F.size("tokens")).otherwise(0)).cast("double").alias("Tp"),
         F.sum(F.when(F.col("label") == 0, F.size("tokens")).otherwise(0)).cast("double").alias("Tn"),
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("double").alias("Dp"),
-        F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("double").alias("Dn"),
+        F.count_if(F.col("label") == 1).cast("double").alias("Dp"),
+        F.count_if(F.col("label") == 0).cast("double").alias("Dn"),
     )
     v = counts.agg(F.count("*").cast("double")).scalar()
     tp = totals.select("Tp").scalar()
@@ -125,6 +125,33 @@ def emoji_sentiment(sentiment_rows: DataFrame) -> DataFrame:
     )
 
 
+def emoji_sentiment_by_category(scored: DataFrame, owners: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per ranking category and emoji: number of scored texts and their mean score.
+
+    A caption belongs to the categories of its ``postOwner``, a comment to those of every owner of a post at its
+    url (``owners``: ``url, ownerUsername``), each counted once; texts without one have a null category.
+    ``categories`` has distinct ``owner, Category``.  Scores are summed per owner or url before they are joined, so
+    that a much discussed post is one row per emoji.
+    """
+    sums = (
+        scored.select(
+            "is_post",
+            F.when(F.col("is_post"), F.col("postOwner")).otherwise(F.col("postUrl")).alias("key"),
+            F.explode(F.array_distinct("emoji_arr")).alias("emoji"),
+            "sentiment_score",
+        )
+        .groupBy("is_post", "key", "emoji")
+        .agg(F.count("*").alias("n"), F.sum("sentiment_score").alias("total"))
+    )
+    of_url = owners.join(categories, F.col("ownerUsername") == F.col("owner")).select(F.col("url").alias("key"), "Category").distinct()
+    of_owner = categories.select(F.col("owner").alias("key"), "Category")
+    captions = sums.where("is_post").join(of_owner, "key", "left")
+    comments = sums.where("not is_post").join(of_url, "key", "left")
+    return captions.unionByName(comments).groupBy("Category", "emoji").agg(
+        F.sum("n").alias("text_count"), (F.sum("total") / F.sum("n")).alias("mean_score")
+    )
+
+
 def significant_emojis(sentiment_rows: DataFrame, min_count: int = 100, exclude=("\U0001F3FB",)) -> DataFrame:
     """Emoji used in at least ``min_count`` scored texts, minus an exclusion list."""
     return (

@@ -70,6 +70,12 @@ def emoji_sentiment(spark: SparkSession, data_dir: str, store: TableStore | None
     return S.emoji_sentiment(rows)
 
 
+def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the scorable texts without text ids."""
+    common.prepare(spark)
+    return _scored(spark, common.texts(spark, data_dir), data_dir)
+
+
 def _sentiment_rows_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sentiment_by_emoji(_scored(spark, common.corpus(spark, data_dir), data_dir))
 
@@ -77,8 +83,7 @@ def _sentiment_rows_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
 def significant_emojis(spark: SparkSession, data_dir: str, min_count: int = 100, exclude=("\U0001F3FB",)) -> DataFrame:
     """Emoji in at least ``min_count`` scored texts, without the excluded ones."""
     common.prepare(spark)
-    corpus = common.corpus(spark, data_dir)
-    rows = C.scorable_texts(corpus).select("text_id", F.explode(F.array_distinct("emoji_arr")).alias("emoji"))
+    rows = C.scorable_texts(common.texts(spark, data_dir)).select(F.explode(F.array_distinct("emoji_arr")).alias("emoji"))
     return S.significant_emojis(rows, min_count, exclude)
 
 
@@ -102,8 +107,7 @@ def sentiment_model_holdout_accuracy(spark: SparkSession, data_dir: str) -> Data
 
 def emoji_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per emoji and source (caption or comment): scored texts and mean sentiment."""
-    common.prepare(spark)
-    scored = _scored(spark, common.corpus(spark, data_dir), data_dir)
+    scored = _scored_texts(spark, data_dir)
     rows = scored.select("is_post", "sentiment_score", F.explode(F.array_distinct("emoji_arr")).alias("emoji"))
     return rows.groupBy("emoji", "is_post").agg(
         F.count("*").alias("text_count"), F.avg("sentiment_score").alias("mean_score")
@@ -112,8 +116,7 @@ def emoji_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: scored texts, mean score and share scoring at least 0.5."""
-    common.prepare(spark)
-    scored = _scored(spark, common.corpus(spark, data_dir), data_dir)
+    scored = _scored_texts(spark, data_dir)
     return (
         scored.where(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
@@ -127,8 +130,8 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_emoji_usage_report(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """The data behind the usage chart: top ``k`` emoji, names, counts and top-k share."""
-    common.prepare(spark)
-    es = S.emoji_sentiment(_sentiment_rows_lazy(spark, data_dir))
+    rows = _scored_texts(spark, data_dir).select(F.explode(F.array_distinct("emoji_arr")).alias("emoji"), "sentiment_score")
+    es = S.emoji_sentiment(rows)
     return R.top_emoji_usage(es, common.names(spark, data_dir), k)
 
 

@@ -20,9 +20,17 @@ def store_for(spark: SparkSession, job: str, store: TableStore | None) -> TableS
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text corpus built from the stored posts and comments (lazy)."""
+    return C.text_corpus(*_posts_and_comments(spark, data_dir))
+
+
+def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the corpus without their ids (lazy)."""
+    return C.unnumbered_texts(*_posts_and_comments(spark, data_dir))
+
+
+def _posts_and_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     posts = read_table(spark, data_dir, "posts", ["id", "caption", "url", "timestamp", "ownerUsername"])
-    comments = read_table(spark, data_dir, "comments", ["id", "text", "postUrl", "timestamp"])
-    return C.text_corpus(posts, comments)
+    return posts, read_table(spark, data_dir, "comments", ["id", "text", "postUrl", "timestamp"])
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,15 @@ def category_menu_load(spark: SparkSession, data_dir: str, store: TableStore | N
     return st.overwrite(categories(spark, data_dir), "categories")
 
 
-def _extracted_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = H.latest_fetch(_pages(spark, data_dir)).withColumn("page_key", F.monotonically_increasing_id())
-    return H.extract_ranking_rows(latest)
 
 
 def ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ranking rows of every category page (lazy)."""
-    common.prepare(spark)
-    return A.account_rank(_extracted_latest(spark, data_dir), categories(spark, data_dir))
+    cats = categories(spark, data_dir)
+    # Only pages of a category are worth parsing; the categories come from one menu page.
+    own = A.of_category(_pages(spark, data_dir), cats)
+    latest = H.latest_fetch(own).withColumn("page_key", F.monotonically_increasing_id())
+    return A.account_rank(H.extract_ranking_rows(latest), cats)
 
 
 def account_rank_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -15,18 +15,23 @@ from emolens.sources.tables import TableStore, read_table
 
 
 def _emoji_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    common.prepare(spark)
+    return C.emoji_texts(common.texts(spark, data_dir))
+
+
+def _numbered_emoji_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     common.prepare(spark)
     return C.emoji_texts(common.corpus(spark, data_dir))
 
 
 def emoji_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each emoji in each emoji text."""
-    return R.emoji_term_counts(_emoji_texts(spark, data_dir))
+    return R.emoji_term_counts(_numbered_emoji_texts(spark, data_dir), ["text_id"])
 
 
 def emoji_max_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per emoji, the most times it is repeated within one text."""
-    return R.emoji_max_repeat(emoji_term_counts(spark, data_dir))
+    return R.emoji_max_repeat(R.emoji_term_counts(_emoji_texts(spark, data_dir)))
 
 
 def top_spammed_emojis(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
@@ -36,9 +41,7 @@ def top_spammed_emojis(spark: SparkSession, data_dir: str, k: int = 30) -> DataF
 
 def emoji_spam_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per emoji, the text that repeats it most."""
-    common.prepare(spark)
-    corpus = common.corpus(spark, data_dir)
-    return R.emoji_spam_source(R.emoji_term_counts(C.emoji_texts(corpus)), corpus)
+    return R.emoji_spam_source(_numbered_emoji_texts(spark, data_dir))
 
 
 def emoji_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +80,24 @@ def emoji_names_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translated_texts(spark: SparkSession, data_dir: str, to_lang: str = "zh-TW") -> DataFrame:
     """Every emoji text with a translation from the user-supplied table, else the original."""
-    texts = _emoji_texts(spark, data_dir).select("text_id", "text")
+    texts = _numbered_emoji_texts(spark, data_dir).select("text_id", "text")
     return R.translate_texts(texts, read_table(spark, data_dir, "translations"), to_lang).select(
         "text_id", "text", "translated"
     )
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.baskets(_emoji_texts(spark, data_dir))
+    return B.baskets(_numbered_emoji_texts(spark, data_dir))
+
+
+def _unnumbered_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Itemsets count baskets and never look at their id.
+    return B.baskets(_emoji_texts(spark, data_dir).withColumn("text_id", F.lit(None).cast("string")))
 
 
 def frequent_emoji_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.001, max_len: int = 2):
     """Single emoji and pairs in at least ``min_support`` of the emoji texts."""
-    return B.frequent_itemsets(_baskets(spark, data_dir), min_support, max_len)
+    return B.frequent_itemsets(_unnumbered_baskets(spark, data_dir), min_support, max_len)
 
 
 def emoji_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +119,12 @@ def basket_analysis_job(spark: SparkSession, data_dir: str, store: TableStore |
 
 def emoji_itemsets_any_length(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
     """Frequent emoji sets of any size."""
-    return B.frequent_itemsets_any_length(_baskets(spark, data_dir), min_support)
+    return B.frequent_itemsets_any_length(_unnumbered_baskets(spark, data_dir), min_support)
 
 
 def emoji_rules_any_length(spark: SparkSession, data_dir: str, min_support: float = 0.001, min_lift: float = 0.8):
     """Association rules between emoji sets of any size."""
-    bk = _baskets(spark, data_dir)
+    bk = _unnumbered_baskets(spark, data_dir)
     n = bk.agg(F.count("*")).scalar()
     return B.association_rules_any_length(B.frequent_itemsets_any_length(bk, min_support), n, min_lift)
 

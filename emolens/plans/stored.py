@@ -85,29 +85,12 @@ def approx_comment_likes_percentiles(spark: SparkSession, data_dir: str) -> Data
 def emoji_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emoji usage and mean sentiment by the ranking category of the text's post owner."""
     common.prepare(spark)
-    corpus = common.corpus(spark, data_dir)
     model = S.sentiment_model(common.labelled(spark, data_dir))
-    scored = S.sentiment_scores(C.scorable_texts(corpus), model)
-    rows = S.sentiment_by_emoji(scored).select("text_id", "emoji", "sentiment_score")
-    # Owners: a caption's own post owner; a comment's owners are those of posts at its url.
-    owners_by_url = U.post_owners(_posts(spark, data_dir, ["url", "ownerUsername"]))
-    caption_owner = scored.where("is_post").select("text_id", F.col("postOwner").alias("owner"))
-    comment_owner = (
-        scored.where(~F.col("is_post"))
-        .select("text_id", "postUrl")
-        .join(owners_by_url, F.col("postUrl") == F.col("url"))
-        .select("text_id", F.col("ownerUsername").alias("owner"))
-    )
-    cats = pages.ranks(spark, data_dir).select(F.col("Account_ID").alias("owner"), "Category").distinct()
-    text_cats = (
-        caption_owner.unionByName(comment_owner)
-        .join(cats, "owner")
-        .select("text_id", "Category")
-        .distinct()
-    )
-    with_cat = rows.join(text_cats, "text_id", "left")
-    return with_cat.groupBy("Category", "emoji").agg(
-        F.count("*").alias("text_count"), F.avg("sentiment_score").alias("mean_score")
+    scored = S.sentiment_scores(C.scorable_texts(common.texts(spark, data_dir)), model)
+    return S.emoji_sentiment_by_category(
+        scored,
+        U.post_owners(_posts(spark, data_dir, ["url", "ownerUsername"])),
+        pages.ranks(spark, data_dir).select(F.col("Account_ID").alias("owner"), "Category").distinct(),
     )
 
 

@@ -37,8 +37,9 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints.
 
-    Read from the SparkContext, then from ``spark.checkpoint.dir``; if neither is set, fall
-    back to a folder under the SQL warehouse and register it as the checkpoint folder.
+    Read from the SparkContext, then from ``spark.checkpoint.dir``.  If neither is set, a session that runs
+    on this machine alone gets a folder under the SQL warehouse; on a cluster, executors would not see
+    each other's files there, and an error is raised.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return d.rsplit("/", 1)[0]
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(d)
     return d.rstrip("/")

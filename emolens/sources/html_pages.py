@@ -19,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emolens.sources.tables import spread
 
 # The extraction functions run in Python workers; ship this module's code with them by value
 # so that executors need not have the package installed.
@@ -158,7 +157,10 @@ def _ranking_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_ranking_rows(pages: DataFrame) -> DataFrame:
     """Per page (``page_key, url, fetched_at, html``): one row per ranking row, or one row
     with a null ``row_index`` when the page has no ranking rows."""
-    return spread(pages.select("page_key", "url", "fetched_at", "html")).mapInPandas(_ranking_batches, RANKING_SCHEMA)
+    # Parsing costs far more than moving a page, so pages are dealt to as many tasks as there are cores.
+    tasks = pages.sparkSession.sparkContext.defaultParallelism
+    dealt = pages.select("page_key", "url", "fetched_at", "html").repartition(tasks)
+    return dealt.mapInPandas(_ranking_batches, RANKING_SCHEMA)
 
 
 # ---- category menu ------------------------------------------------------------------------
