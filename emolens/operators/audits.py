@@ -90,26 +90,23 @@ def duplicate_posts_audit(posts: DataFrame) -> DataFrame:
 
 
 #: Columns that break ties between snapshots, in order, each greatest first with nulls last:
-#: the counts (which only grow), then displayUrl and caption, then the remaining scalar
-#: columns in table order so that the choice never depends on row order.
+#: the counts (which only grow), then displayUrl and caption, then all other columns,
+#: so that the choice never depends on row order.
 SNAPSHOT_ORDER = [
     "commentsCount", "likesCount", "displayUrl", "caption",
     "type", "url", "firstComment", "timestamp", "ownerFullName", "ownerUsername", "ownerId",
+    "hashtags", "latestComments",
 ]
 
 
 def latest_post_snapshots(posts: DataFrame) -> DataFrame:
-    """One current row per post id, chosen by :data:`SNAPSHOT_ORDER` (arrays by their JSON text
-    as the last resort).  The arg-max combines map-side, so a post stored many times never
-    gathers its copies in one place."""
+    """One current row per post id, chosen by :data:`SNAPSHOT_ORDER`.  The arg-max combines
+    map-side, so a post stored many times never gathers its copies in one place."""
 
     def desc_nulls_last(c):
         return [F.col(c).isNotNull(), F.col(c)]
 
-    key = F.struct(
-        *[part for c in SNAPSHOT_ORDER for part in desc_nulls_last(c)],
-        F.to_json(F.struct(*[F.col(c) for c in POST_COLUMNS])),
-    )
+    key = F.struct(*[part for c in SNAPSHOT_ORDER for part in desc_nulls_last(c)])
     best = posts.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in POST_COLUMNS]), key).alias("r"))
     return best.select("r.*")
 

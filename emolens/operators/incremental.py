@@ -523,6 +523,24 @@ def pending_posts(ingested: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.where(mark.isNull() | (F.col("timestamp") > mark))
 
 
+def engagement_growth(ingested: DataFrame) -> DataFrame:
+    """Per post and batch that fetched it: its counts, and what they gained since the fetch before."""
+    fetches = ingested.where(F.col("id").isNotNull()).groupBy("id", "batch_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max("commentsCount").alias("comments"), F.max("likesCount").alias("likes")
+    )
+    before = Window.partitionBy("id").orderBy("batch_id")
+
+    def gained(column):
+        return F.col(column) - F.lag(column).over(before)
+
+    hours = (F.unix_micros("fetched_at") - F.lag(F.unix_micros("fetched_at")).over(before)) / 3.6e9
+    return (
+        fetches.withColumns({"comments_gained": gained("comments"), "likes_gained": gained("likes"), "hours": hours})
+        .withColumn("comments_per_hour", F.when(F.col("hours") > 0, F.col("comments_gained") / F.col("hours")))
+        .drop("hours")
+    )
+
+
 def stage_report(wh: Warehouse) -> DataFrame:
     """Per batch and kind: staged (valid) rows, quarantined rows, distinct non-null ids."""
     def side(kind, valid, bad):

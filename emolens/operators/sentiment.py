@@ -152,6 +152,20 @@ def emoji_sentiment_by_category(scored: DataFrame, owners: DataFrame, categories
     )
 
 
+def sentiment_by_hashtag(scored: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per hashtag of the post that a text belongs to: number of scored texts and their mean score.
+
+    ``posts`` has ``url, hashtags``; a hashtag counts once per url, whichever snapshots carry it.
+    """
+    tags = posts.select(F.col("url").alias("postUrl"), F.explode("hashtags").alias("hashtag")).where("hashtag != ''").distinct()
+    per_url = scored.groupBy("postUrl").agg(F.count("*").alias("n"), F.sum("sentiment_score").alias("total"))
+    return (
+        per_url.join(tags, "postUrl")
+        .groupBy("hashtag")
+        .agg(F.sum("n").alias("texts"), (F.sum("total") / F.sum("n")).alias("mean_score"))
+    )
+
+
 def significant_emojis(sentiment_rows: DataFrame, min_count: int = 100, exclude=("\U0001F3FB",)) -> DataFrame:
     """Emoji used in at least ``min_count`` scored texts, minus an exclusion list."""
     return (

@@ -10,7 +10,7 @@ from emolens.operators import corpus as C
 from emolens.operators import reports as R
 from emolens.operators import sentiment as S
 from emolens.plans import common
-from emolens.sources.tables import TableStore
+from emolens.sources.tables import TableStore, read_table
 
 
 def text_corpus_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -114,6 +114,11 @@ def emoji_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hashtag_emoji_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: scored texts of the posts carrying it, and their mean sentiment."""
+    return S.sentiment_by_hashtag(_scored_texts(spark, data_dir), read_table(spark, data_dir, "posts", ["url", "hashtags"]))
+
+
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: scored texts, mean score and share scoring at least 0.5."""
     scored = _scored_texts(spark, data_dir)
@@ -320,3 +325,12 @@ SELECT k.rank, k.emoji, coalesce(n.name, k.emoji) AS name, k.text_count,
        100.0 * k.text_count / sum(k.text_count) OVER () AS share
 FROM kept k LEFT JOIN emoji_names n ON n.emoji = k.emoji
 """
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH {SCORED_TEXTS_CTE}, tags AS (
+    SELECT DISTINCT url, hashtag FROM (SELECT url, unnest(hashtags) AS hashtag FROM posts) WHERE hashtag <> ''
+)
+SELECT hashtag, count(*) AS texts, avg(sentiment_score) AS mean_score
+FROM scored JOIN tags ON url = postUrl
+GROUP BY hashtag
+"""

@@ -127,6 +127,11 @@ def pending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.pending_posts(post_records_ingest(spark, data_dir), read_table(spark, data_dir, "posts", ["timestamp"]))
 
 
+def post_engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments and likes that each post gained between two runs that fetched it."""
+    return I.engagement_growth(post_records_ingest(spark, data_dir))
+
+
 def replay_last_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None, urls: DataFrame | None = None,
                       store=None, run_time=None) -> DataFrame:
     """Recover an interrupted post load of batch B (default: the last landed batch).
@@ -411,3 +416,15 @@ SELECT {_COMMENT_COLS_SQL} FROM (
     FROM one_per_id
 ) WHERE pick <= 30
 """
+
+ENGAGEMENT_GROWTH_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}), fetches AS (
+    SELECT id, batch_id, max(fetched_at) AS fetched_at, max(commentsCount) AS comments, max(likesCount) AS likes
+    FROM post_records WHERE id IS NOT NULL GROUP BY id, batch_id
+), pairs AS (
+    SELECT *, comments - lag(comments) OVER w AS comments_gained, likes - lag(likes) OVER w AS likes_gained,
+           (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w)) / 3.6e9 AS hours
+    FROM fetches WINDOW w AS (PARTITION BY id ORDER BY batch_id)
+)
+SELECT * EXCLUDE (hours), CASE WHEN hours > 0 THEN comments_gained / hours END AS comments_per_hour FROM pairs
+"""

@@ -33,6 +33,8 @@ CASES = {
     "sentiment_scores": (analysis.sentiment_scores, analysis.SENTIMENT_SCORES_SQL),
     "sentiment_analysis_table": (analysis.sentiment_analysis_table, analysis.SENTIMENT_ROWS_SQL),
     "emoji_sentiment": (analysis.emoji_sentiment, analysis.EMOJI_SENTIMENT_SQL),
+    "hashtag_emoji_sentiment": (analysis.hashtag_emoji_sentiment, analysis.HASHTAG_SENTIMENT_SQL),
+    "post_engagement_growth": (loads.post_engagement_growth, loads.ENGAGEMENT_GROWTH_SQL),
     "significant_emojis": (analysis.significant_emojis, analysis.SIGNIFICANT_EMOJIS_SQL),
     "significant_emoji_rows": (analysis.significant_emoji_rows, analysis.SIGNIFICANT_EMOJI_ROWS_SQL),
     "emoji_candidate_pairs": (analysis.emoji_candidate_pairs, analysis.EMOJI_PAIRS_SQL),
