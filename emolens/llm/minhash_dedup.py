@@ -158,8 +158,9 @@ def near_duplicates(
 
     bands = first.select("doc_id", F.explode("bands").alias("band"))
     lowest = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Read from a table and not from its aggregation, the join can split a band that very many share.
     coarse = connected_components(
-        bands.join(lowest, "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b")
+        bands.join(stored(lowest, "shared-bands"), "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b")
     )
 
     members = coarse.join(first.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")

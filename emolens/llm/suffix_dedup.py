@@ -41,7 +41,6 @@ STRETCH = 1 << 23
 
 _PLACE_BITS = np.uint64(24)
 _BYTE_VALUE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_RANGES = "array<struct<first:int,last:int>>"
 
 
 def anchored_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -243,7 +242,8 @@ def repeated_strings(docs: DataFrame, length: int = 200, anchor_fragments: int =
         .where("n > 1")
         .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
     )
-    again = stored(anchors.join(again, "anchor"), "repeated-anchors")
+    # Read from a table and not from its aggregation, the join can split an anchor with very many rows.
+    again = stored(anchors.join(stored(again, "anchors-again"), "anchor"), "repeated-anchors")
 
     different = again.where("differ").groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "before")).alias("at")
