@@ -8,7 +8,8 @@ texts are first cut into short fragments that can be compared apart from each ot
    Equal strings have equal anchors at equal places.  Neighbouring strings mostly share an anchor;
    together they form a fragment of less than twice ``length`` bytes.
 2. An anchor that occurs once proves its strings unique.  Fragments that are equal as a whole prove
-   theirs repeated.  Only different fragments around equal anchors are left.
+   theirs repeated; where they follow each other, as in a text of few repeated words, they stay one row.
+   Only different fragments around equal anchors are left.
 3. These are lined up at their anchors and sorted column by column from the right: each round
    inserts one byte per fragment, which updates the order of all suffixes that begin in this column
    and the lengths of their common prefixes.  A suffix that shares ``length`` bytes with a neighbour
@@ -39,6 +40,8 @@ SORTED_TOGETHER = 20_000
 #: A text is searched in stretches of so many bytes, so that places fit 24 bits.
 STRETCH = 1 << 23
 
+#: ``times`` equal fragments follow each other, with ``covered`` strings in all.
+_ANCHORS = "doc_id long, start long, strings int, before int, anchor long, digest long, times long, covered long"
 _PLACE_BITS = np.uint64(24)
 _BYTE_VALUE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -103,16 +106,22 @@ def _anchors(length: int):
                     np.uint64,
                     len(starts),
                 )
+                fresh = np.ones(len(starts), bool)
+                fresh[1:] = (digests[1:] != digests[:-1]) | (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+                first = np.flatnonzero(fresh)
+                covered = np.add.reduceat(counts, first) if len(first) else counts
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[row + owner]),
-                        pa.array(starts - offsets[owner] + skipped),
-                        pa.array(counts, pa.int32()),
-                        pa.array(anchors - starts, pa.int32()),
-                        pa.array(keys),
-                        pa.array(digests.view(np.int64)),
+                        pa.array(ids[row + owner[first]]),
+                        pa.array((starts - offsets[owner])[first] + skipped),
+                        pa.array(counts[first], pa.int32()),
+                        pa.array((anchors - starts)[first], pa.int32()),
+                        pa.array(keys[first]),
+                        pa.array(digests.view(np.int64)[first]),
+                        pa.array(np.diff(first, append=len(starts))),
+                        pa.array(covered),
                     ],
-                    ["doc_id", "start", "strings", "before", "anchor", "digest"],
+                    ["doc_id", "start", "strings", "before", "anchor", "digest", "times", "covered"],
                 )
 
     return rows
@@ -131,9 +140,9 @@ def _cut_out(length: int):
             for a in range(0, len(begin), 50_000):
                 part = slice(a, a + 50_000)
                 yield pa.RecordBatch.from_arrays(
-                    [fields.field(name)[part] for name in ("anchor", "digest", "strings", "before")]
+                    [fields.field(name)[part] for name in ("anchor", "digest", "copies", "before")]
                     + [pa.array([bytes(held[x:y]) for x, y in zip(begin[part].tolist(), end[part].tolist(), strict=True)], pa.binary())],
-                    ["anchor", "digest", "strings", "before", "piece"],
+                    ["anchor", "digest", "copies", "before", "piece"],
                 )
 
     return rows
@@ -182,10 +191,12 @@ def _sorted_columns(length: int):
             anchors, before = table["anchor"].to_numpy(), table["before"].to_numpy()
             groups = np.cumsum(np.append(0, anchors[1:] != anchors[:-1]))
             found, places = [], []
+            single = table["copies"].to_numpy() == 1  # all strings of the others are repeated anyway
             for place, items in repeated_in_columns(groups, before, table["piece"].to_pylist(), length):
+                items = items[single[items]]
                 found.append(items)
                 places.append(before[items] - place)
-            if not found:
+            if not sum(map(len, found)):
                 continue
             found, places = np.concatenate(found), np.concatenate(places)
             ranked = np.lexsort((places, found))
@@ -234,11 +245,11 @@ def repeated_strings(docs: DataFrame, length: int = 200, anchor_fragments: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     anchors = stored(
-        docs.mapInArrow(_anchors(length), "doc_id long, start long, strings int, before int, anchor long, digest long"), "anchors"
+        docs.mapInArrow(_anchors(length), _ANCHORS), "anchors"
     )
     again = (
         anchors.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .agg(F.sum("times").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("n > 1")
         .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
     )
@@ -246,17 +257,17 @@ def repeated_strings(docs: DataFrame, length: int = 200, anchor_fragments: int =
     again = stored(anchors.join(stored(again, "anchors-again"), "anchor"), "repeated-anchors")
 
     different = again.where("differ").groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "before")).alias("at")
+        F.sum("times").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "before")).alias("at")
     )
     different = stored(different.select("anchor", "digest", "copies", "at.*"), "different-fragments")
     crowded = different.groupBy("anchor").count().where(F.col("count") > anchor_fragments).select("anchor")
     pieces = stored(
         docs.join(
             different.groupBy("doc_id").agg(
-                F.collect_list(F.struct("anchor", "digest", "start", "strings", "before")).alias("fragments")
+                F.collect_list(F.struct("anchor", "digest", "copies", "start", "strings", "before")).alias("fragments")
             ),
             "doc_id",
-        ).mapInArrow(_cut_out(length), "anchor long, digest long, strings int, before int, piece binary"),
+        ).mapInArrow(_cut_out(length), "anchor long, digest long, copies long, before int, piece binary"),
         "fragments",
     )
     in_columns = (
@@ -273,10 +284,10 @@ def repeated_strings(docs: DataFrame, length: int = 200, anchor_fragments: int =
     whole = different.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), F.expr("strings - 1").alias("last"))
     settled = whole.union(in_columns).union(one_by_one)
     return (
-        again.where("not differ")
-        .select("doc_id", F.col("start").alias("first"), F.expr("start + strings - 1").alias("last"))
+        again.where("not differ or times > 1")
+        .select("doc_id", F.col("start").alias("first"), F.expr("start + covered - 1").alias("last"))
         .union(
-            again.where("differ")
+            again.where("differ and times = 1")
             .join(settled, ["anchor", "digest"])
             .select("doc_id", F.expr("start + first"), F.expr("start + last"))
         )
