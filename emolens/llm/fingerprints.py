@@ -12,6 +12,8 @@ All of it is column expressions, so texts stay in their rows and nothing but the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,6 @@ WIDTH, ROWS = 4, 4
 TABLE_DIGESTS = 16
 #: Cells of larger tables for each digest that they may have to give away, tried one after another.
 CELLS_PER_DIGEST = (1.5, 3.0)
-#: Documents of one stretch of ascending ids, in which each finds the one before it.
-STRETCHES = 256
 
 
 def _let(value: Column, use) -> Column:
@@ -175,16 +175,31 @@ def as_text(table: Column) -> Column:
     )
 
 
-def with_document_before(docs: DataFrame, stretches: int = STRETCHES) -> DataFrame:
+def _bounds_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are below a value, looked up in two steps."""
+    step = max(1, math.isqrt(len(bounds)))
+
+    def below(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda b: b < value))
+
+    def literals(numbers: list[int]) -> Column:
+        return F.array(*map(F.lit, numbers)).cast("array<long>")
+
+    passed = below(literals(bounds[step - 1 :: step])) * step
+    return passed + below(F.slice(literals(bounds), passed + 1, F.lit(step)))
+
+
+def with_document_before(docs: DataFrame, stretches: int | None = None) -> DataFrame:
     """Add ``next_text``, the text of the document with the next smaller ``doc_id``; the first gets the last one's.
 
     Ids are cut into ``stretches`` of about equally many documents, which are ordered apart from each
-    other.  The document that a stretch needs from the one below it is copied into it.
+    other.  The document that a stretch needs from the one below it is copied into it.  By default their
+    number grows with the square root of the number of documents, and so does their size.
     """
+    stretches = stretches or 1 + math.isqrt(docs.count()) // 4
     bounds = docs.select(F.percentile_approx("doc_id", [k / stretches for k in range(1, stretches)], 10 * stretches)).first()[0]
     bounds = sorted(set(bounds or []))
-    below = F.array(*map(F.lit, bounds)).cast("array<long>")
-    docs = docs.withColumn("stretch", F.size(F.filter(below, lambda b: b < F.col("doc_id"))))
+    docs = docs.withColumn("stretch", _bounds_below(F.col("doc_id"), bounds))
     tops = sorted((r["stretch"], r["top"]) for r in docs.groupBy("stretch").agg(F.max("doc_id").alias("top")).collect())
     copies = docs.sparkSession.createDataFrame(
         [(top, tops[(k + 1) % len(tops)][0]) for k, (_, top) in enumerate(tops)], "doc_id long, needed_in int"

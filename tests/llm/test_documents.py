@@ -212,7 +212,7 @@ def test_fingerprints_give_away_the_differing_paragraphs(spark):
     assert (got[3].near_edited, got[3].near_next) == (0, 1)
 
 
-@pytest.mark.parametrize("stretches", [1, 4, 256])
+@pytest.mark.parametrize("stretches", [None, 1, 4, 256])
 def test_each_document_gets_the_one_before_it(spark, stretches):
     ids = [5, 9, 1, 40, 22, 7]
     table = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
