@@ -1,11 +1,11 @@
 """Document fingerprints as invertible Bloom lookup tables of paragraph digests.
 
-A paragraph is a line.  Its digest goes into one cell of each of four
-rows of cells; a cell holds how many digests it got, their exclusive or, and that of their checks.  Two
-such tables of equal size subtract cell by cell, and what both texts share cancels out.  A cell that
-is left with one digest gives it away; taking that out of its other cells uncovers the next.  If this
-ends before all cells are empty, the texts differ in more than the table can hold, and larger tables
-are made for both.
+A paragraph is a line, but the first line counts sentence by sentence, so that texts of a single line
+can be compared too.  The digest of a paragraph goes into one cell of each of four rows of cells; a cell
+holds how many digests it got, their exclusive or, and that of their checks.  Two such tables of equal
+size subtract cell by cell, and what both texts share cancels out.  A cell that is left with one digest
+gives it away; taking that out of its other cells uncovers the next.  If this ends before all cells are
+empty, the texts differ in more than the table can hold, and larger tables are made for both.
 
 All of it is column expressions, so texts stay in their rows and nothing but the rows is shuffled.
 """
@@ -34,7 +34,9 @@ def _let(value: Column, use) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text; a null text has none."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n"), lambda p: p != "")
+    lines = F.split(F.coalesce(text, F.lit("")), r"\n")
+    first = F.split(F.get(lines, F.lit(0)), r"(?<=[.!?])\s+")
+    parts = F.filter(F.concat(first, F.slice(lines, 2, F.size(lines))), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
