@@ -57,9 +57,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source in its share of the mix, in blocks of 1,024 words; repeats follow on a new line."""
+    """Take each source in its share of the mix; repeats follow on a new line."""
     docs = docs.select(COLUMNS)
-    mix = mixed_sources(docs, block=1024).select("doc_id", "size", "times", "again").dropDuplicates(["doc_id"])
+    mix = mixed_sources(docs).select("doc_id", "size", "times", "again").dropDuplicates(["doc_id"])
     text = F.when(F.col("times").isNull(), F.col("text")).otherwise(F.array_join(taken_text(), "\n"))
     return (
         docs.join(mix, "doc_id", "left")

@@ -3,7 +3,8 @@
 The documents of a source are laid end to end in a seeded order and cut into blocks of equally many
 words.  Blocks are seats: each goes to the source, then to the shard within it, with the highest
 quotient of its target and an odd number.  A shard that gets more seats than it has blocks is taken
-whole that often; a seeded choice of its blocks makes up the rest.
+whole that often; a seeded choice of its blocks makes up the rest.  A source that is smaller than a block,
+or whose target is, has smaller blocks of its own, so that it stays in the mix.
 """
 
 from __future__ import annotations
@@ -70,6 +71,16 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def dealt_blocks(sizes: Sequence[int], targets: Sequence[float], block: int) -> list[tuple[int, int]]:
+    """Words of a block, and number of blocks taken, of each source."""
+    blocks = [max(1, min(block, n, math.floor(t))) for n, t in zip(sizes, targets, strict=True)]
+    votes = [t if b == block else 0.0 for t, b in zip(targets, blocks, strict=True)]
+    seats = apportioned(votes, round(math.fsum(votes) / block))
+    return [
+        (b, own if b == block else math.floor(t / b + 0.5)) for t, b, own in zip(targets, blocks, seats, strict=True)
+    ]
+
+
 def _choice(source: str | None, shard: int, words: int, seats: int, block: int, most: int, seed: int) -> tuple:
     """How a shard uses its seats: times taken whole, blocks taken once more, and their seeded order."""
     blocks = max(1, -(-words // block))
@@ -78,7 +89,7 @@ def _choice(source: str | None, shard: int, words: int, seats: int, block: int,
     step = drawn.randrange(1, blocks + 1)
     while math.gcd(step, blocks) > 1:
         step += 1
-    return source, shard, times, more, blocks, step, drawn.randrange(blocks)
+    return source, shard, times, more, block, blocks, step, drawn.randrange(blocks)
 
 
 def mixed_sources(
@@ -114,7 +125,7 @@ def mixed_sources(
     sources.sort(key=lambda s: (s[0] is None, (s[0] or "").encode()))
     sizes = [n for _, n in sources]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
-    seats = apportioned(targets, round(math.fsum(targets) / block))
+    dealt = dealt_blocks(sizes, targets, block)
 
     shares = spark.createDataFrame(
         [(s, n, t, 1 + n // shard_words) for (s, n), t in zip(sources, targets, strict=True)],
@@ -127,12 +138,12 @@ def mixed_sources(
     for r in sized.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("source", "shard").collect():
         shards.setdefault(r["source"], []).append((r["shard"], r["size"]))
     choices = [
-        _choice(source, shard, words, n, block, most, seed)
-        for (source, _), own in zip(sources, seats, strict=True)
+        _choice(source, shard, words, n, words_each, most, seed)
+        for (source, _), (words_each, own) in zip(sources, dealt, strict=True)
         for (shard, words), n in zip(shards[source], apportioned([w for _, w in shards[source]], own), strict=True)
     ]
     plan = spark.createDataFrame(
-        choices, "of string, shard long, times long, more long, blocks long, step long, first long"
+        choices, "of string, shard long, times long, more long, block long, blocks long, step long, first long"
     ).withColumnRenamed("shard", "of_shard")
 
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
@@ -140,9 +151,9 @@ def mixed_sources(
     placed = sized.drop("of", "shards").withColumn("end", end).withColumn("begin", F.col("end") - F.col("size"))
     placed = placed.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("of_shard")))
     again = F.expr(
-        f"""transform(
-              filter(sequence(begin div {block}, (end - 1) div {block}), b -> (b * step + first) % blocks < more),
-              b -> struct(greatest(b * {block} - begin, 0L) as first, least((b + 1) * {block} - begin, size) as end))"""
+        """transform(
+              filter(sequence(begin div block, (end - 1) div block), b -> (b * step + first) % blocks < more),
+              b -> struct(greatest(b * block - begin, 0L) as first, least((b + 1) * block - begin, size) as end))"""
     )
     nothing = F.expr("cast(array() as array<struct<first:bigint,end:bigint>>)")
     return placed.select(

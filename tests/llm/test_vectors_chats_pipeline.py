@@ -89,3 +89,18 @@ def test_pipeline_stages_take_odd_rows(spark, sf001):
         docs = spark.createDataFrame(table, schema)
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, docs, sf001).count()
+
+
+@pytest.mark.parametrize("sizes", [[100_000] + [200] * 300, [3000, 40, 20, 1], [100]])
+def test_small_sources_stay_in_the_mix(spark, sf001, sizes):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, "word " * min(n, 1000), "en", f"s{k}", 0) for k, n in enumerate(sizes) for i in range(1000 * k, 1000 * k + -(-n // 1000))]
+    mixed = corpus_pipeline.mixed_documents(spark, spark.createDataFrame(rows, schema), sf001)
+    assert mixed.select("source").distinct().count() == len(sizes)
+
+
+def test_table_of_short_texts_is_mixed(spark, sf001):
+    rows = [(i, f"word{i} " * 100, "en", "s", 700) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mixed_documents(spark, docs, sf001).collect()
+    assert len(mixed) == 3 and abs(sum(len(r.text.split()) for r in mixed) - 450) <= 64
