@@ -14,11 +14,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emolens.llm.license_texts import KNOWN_LICENSES
+from emolens.llm.license_texts import FULL_TEXT_DIGESTS, KNOWN_LICENSES
 from emolens.llm.workspace import documents
 
 #: A line that names a copyright holder, not one that speaks of copyright.
-COPYRIGHT_LINE = r"^[^a-z0-9©]*((copyright|copr\.?)\s*(\(c\)|©|&copy;|[0-9]{4})|\(c\)\s*[0-9]{4}|©|all rights reserved)"
+COPYRIGHT_LINE = (
+    r"^[^a-z0-9©]*((copyright|copr\.?)\s*(\(c\)|©|&copy;|[0-9]{4}|[\[{<](yyyy|year)[\]}>])|\(c\)\s*[0-9]{4}|©|all rights reserved)"
+)
+#: Where a notice starts that follows a copyright statement on the same line.
+NOTICE_START = (
+    r"\b(((this|the)\s+([a-z]+\s+){1,3}(is|are)\s+)?(licen[cs]ed|released|distributed|available)\s+under"
+    r"|permission\s+(is\s+hereby\s+granted|to\s+use)|redistribution\s+and\s+use)\b"
+)
 #: Spellings that mean the same, as patterns of whole words after punctuation is gone.
 EQUAL_SPELLINGS = {
     "licence": "license",
@@ -40,7 +47,7 @@ EQUAL_SPELLINGS = {
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, with single spaces for all that is no letter or digit.
 
-    Copyright lines and lines without letters or digits are left out; a null text has none.
+    Copyright statements and lines without letters or digits are left out; a null text has none.
     """
     any_spelling = r"\b(" + "|".join(EQUAL_SPELLINGS) + r")\b"
 
@@ -50,7 +57,8 @@ def canonical_lines(text: Column) -> Column:
         return F.when(plain.rlike(any_spelling), even).otherwise(plain)
 
     lines = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\r?\n")
-    return F.filter(F.transform(F.filter(lines, lambda x: ~x.rlike(COPYRIGHT_LINE)), canonical), lambda x: x != "")
+    statement = F.lit(rf"(?s){COPYRIGHT_LINE}.*?(?={NOTICE_START}|\z)")
+    return F.filter(F.transform(F.transform(lines, lambda x: F.regexp_replace(x, statement, F.lit(""))), canonical), lambda x: x != "")
 
 
 def text_digest(lines: Column) -> Column:
@@ -58,9 +66,15 @@ def text_digest(lines: Column) -> Column:
     return F.sha2(F.array_join(lines, " "), 256)
 
 
-def found_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = tuple(KNOWN_LICENSES)) -> DataFrame:
+def found_licenses(
+    docs: DataFrame,
+    known: Sequence[tuple[str, str]] = tuple(KNOWN_LICENSES),
+    digests: Sequence[tuple[str, str]] = tuple(FULL_TEXT_DIGESTS),
+) -> DataFrame:
     """Look up documents, and their lines, among ``known`` licences ``(identifier, text)``.
 
+    Licences too long to be given as text are known by ``digests`` ``(identifier, digest)`` of their canonical lines.
+
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and blank texts have no licence.
     Rows with a null ``doc_id`` have none either; rows that repeat a ``doc_id`` share what is found in any.
 
@@ -69,7 +83,8 @@ def found_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = tuple(KNO
     """
     docs = docs.select("doc_id", "text")
     texts = docs.sparkSession.createDataFrame(list(known), "license string, known string")
-    texts = texts.select("license", text_digest(canonical_lines(F.col("known"))).alias("digest")).distinct()
+    texts = texts.select("license", text_digest(canonical_lines(F.col("known"))).alias("digest"))
+    texts = texts.union(docs.sparkSession.createDataFrame(list(digests), "license string, digest string")).distinct()
     lines = docs.where("doc_id is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
     passages = lines.select(
         "doc_id",

@@ -229,6 +229,25 @@ def test_licences_are_found_in_any_spelling(spark, docs):
     assert got == {0: ("MIT", ["MIT"], 0), 1: (None, ["Apache-2.0"], 1), 2: (None, [], 0), 3: (None, [], 0)}
 
 
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the licence texts of a Debian system")
+def test_full_licence_texts_are_found(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    rows = []
+    for name in names:
+        with open(f"/usr/share/common-licenses/{name}", encoding="utf-8") as file:
+            rows.append((len(rows), file.read().replace("[yyyy] [name of copyright owner]", "2020 Somebody")))
+    got = license_scan.found_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in sorted(got)] == list(names.values())
+
+
+def test_notice_after_a_copyright_statement_is_found(spark):
+    texts = ["Text.\nCopyright (c) 2020 X. Licensed under the MIT License.", "# (c) 2020 J. Doe, Inc. All rights reserved. Released under the MIT License.",
+             "Copyright 2020 X\nText.", "Copyright 2020 X. This work is licensed under the GNU General Public License, version 2."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.license, r.licenses) for r in license_scan.found_licenses(table).collect()}
+    assert got == {0: (None, ["MIT"]), 1: ("MIT", ["MIT"]), 2: (None, []), 3: ("GPL-2.0", ["GPL-2.0"])}
+
+
 def test_digests_of_the_document_queries(spark, sf001):
     rows = suffix_dedup.document_repeats_removed(spark, sf001).where("n_removed = 0").limit(5).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
