@@ -91,6 +91,15 @@ def test_pipeline_stages_take_odd_rows(spark, sf001):
             stage(spark, docs, sf001).count()
 
 
+def test_document_stored_twice_stays_once(spark, sf001):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text, "en", "s", len(text))] * 2 + [(2, "another text", "en", "s", 12), (None, "no id", "en", "s", 5), (None, "no id", "en", "s", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = corpus_pipeline.stored(corpus_pipeline.distinct_documents(spark, docs, sf001), "stage")
+    left = corpus_pipeline.without_repeated_passages(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "no id"), (0, "no id"), (1, text), (2, "another text")]
+
+
 @pytest.mark.parametrize("sizes", [[100_000] + [200] * 300, [3000, 40, 20, 1], [100]])
 def test_small_sources_stay_in_the_mix(spark, sf001, sizes):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
