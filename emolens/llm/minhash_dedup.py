@@ -2,8 +2,8 @@
 
 1. Each text becomes its set of word shingles.  Equal sets are collapsed into one class.
 2. A sketch of each class is cut into bands; classes that agree on a whole band fall into one
-   coarse group.  At a similarity of 0.85 a pair shares one of the 21 bands of 6 values with a
-   probability above 0.9999.
+   coarse group.  Number and height of the bands follow from the lowest similarity that counts:
+   a pair that has just that shares no band with a probability of 1 in 20,000 at most.
 3. Within its group every class is compared on full sets, and only confirmed links count.
 
 A coarse group that is too large for one task is cut into parts, and each pair of parts becomes a
@@ -12,6 +12,7 @@ task of its own.  Tasks return at most one link per class, however many links th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,12 +25,25 @@ from emolens.llm.components import block_components, connected_components
 from emolens.llm.text_arrays import mixed, shingle_sets
 from emolens.llm.workspace import documents, group_bounds, stored, whole_groups
 
-BANDS, BAND_ROWS = 21, 6
+#: Greatest probability that a pair at the lowest similarity shares no band.
+MISSED = 1 / 20_000
+#: Most values of a band, and of a sketch if lower bands can do with fewer.
+BAND_ROWS, SKETCH_VALUES = 6, 256
 #: Shingles of one part of a group; a task holds two parts at most.
 PART_SHINGLES = 4_000_000
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number and height of the bands for pairs of a similarity of ``percent`` / 100 or more."""
+    for rows in range(BAND_ROWS, 0, -1):
+        differs = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log(differs)) if differs > 0 else 1
+        if bands * rows <= SKETCH_VALUES:
+            break
+    return bands, rows
+
+
 def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """Fast similarity sketches of ``size`` values, one row per set.
 
@@ -52,15 +66,15 @@ def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return table.reshape(-1, size)
 
 
-def _sketched(width: int):
+def _sketched(width: int, bands: int, band_rows: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets = batch.column("doc_id"), shingle_sets(batch.column("text"), width)
             for start in range(0, batch.num_rows, 500):
                 part = [s for _, s in zip(range(start, min(start + 500, batch.num_rows)), sets)]
-                sketch = similarity_sketches(part, BANDS * BAND_ROWS).reshape(len(part), BANDS, BAND_ROWS)
-                band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(part), BANDS))
-                for k in range(BAND_ROWS):
+                sketch = similarity_sketches(part, bands * band_rows).reshape(len(part), bands, band_rows)
+                band = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(part), bands))
+                for k in range(band_rows):
                     band = mixed(band * np.uint64(0xD6E8FEB86659FD93) + sketch[:, :, k])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -68,7 +82,7 @@ def _sketched(width: int):
                         pa.array([len(s) for s in part], pa.int64()),
                         pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in part], pa.binary()),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(0, len(part) * BANDS + 1, BANDS), pa.int32()),
+                            pa.array(np.arange(0, len(part) * bands + 1, bands), pa.int32()),
                             pa.array(band.reshape(-1).view(np.int64)),
                         ),
                     ],
@@ -151,7 +165,7 @@ def near_duplicates(
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sketches = stored(
-        docs.mapInArrow(_sketched(width), "doc_id long, n_shingles long, set_digest binary, bands array<long>"), "sketches"
+        docs.mapInArrow(_sketched(width, *band_shape(percent)), "doc_id long, n_shingles long, set_digest binary, bands array<long>"), "sketches"
     )
     classes = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
     first = sketches.join(classes.select("doc_id"), "doc_id", "left_semi")

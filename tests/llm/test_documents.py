@@ -75,6 +75,19 @@ def test_near_duplicates_equal_brute_force(docs, part_shingles):
     assert (1, 3) in links and (9, 10) in links
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 99, 100])
+def test_bands_miss_few_pairs_at_any_percent(percent):
+    bands, rows = minhash_dedup.band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1 / 20_000
+
+
+def test_pairs_of_low_similarity_are_found(spark):
+    pairs = [[f"w{i}x{k}" for k in range(90)] for i in range(200)]
+    rows = [(2 * i + half, " ".join(words[30 * half : 30 * half + 60])) for i, words in enumerate(pairs) for half in (0, 1)]
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=33).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_sketches_of_small_sets_are_full():
     sketch = minhash_dedup.similarity_sketches([np.array([5], np.uint64), np.arange(3, dtype=np.uint64)], 16)
     assert (sketch != np.uint64(2**64 - 1)).all()
