@@ -7,6 +7,8 @@ worked out beforehand: far enough that the wanted share of partners at the lowes
 Since either vector of a pair may find the other, fewer pairs are missed than that.  Every pair found is
 verified by its cosine in double precision.
 
+Vectors of different lengths are never compared: each length has an index and cells of its own.
+
 Large cells are split, and so are their visitors: a task compares a bounded number of both.
 """
 
@@ -112,19 +114,26 @@ def fitted_index(sample: np.ndarray, size: int, least: float, recall: float) ->
     return MultiIndex(index.first, index.second, float(np.quantile(beyond, recall)) + 1e-9)
 
 
-def _placed(index: MultiIndex):
+def _placed(indexes: dict[int, tuple[int, MultiIndex]]):
+    """Place vectors by the index of their length, whose cells are numbered from a first one on."""
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
-                table = unit_rows(part.column("embedding"))
-                row, cell = index.visits(table)
-                order = np.lexsort((cell, row))
-                ends = np.searchsorted(row[order], np.arange(len(table) + 1))
-                visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell[order], pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(index.cells(table), pa.int32()), visits], [*part.schema.names, "cell", "visits"]
-                )
+                mixed = batch.slice(start, 2000)
+                lengths = mixed.column("embedding").value_lengths().to_numpy()
+                for length in np.unique(lengths).tolist():
+                    part = mixed.filter(pa.array(lengths == length))
+                    first, index = indexes[length]
+                    table = unit_rows(part.column("embedding"))
+                    row, cell = index.visits(table)
+                    order = np.lexsort((cell, row))
+                    ends = np.searchsorted(row[order], np.arange(len(table) + 1))
+                    visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(first + cell[order], pa.int32()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(first + index.cells(table), pa.int32()), visits],
+                        [*part.schema.names, "cell", "visits"],
+                    )
 
     return rows
 
@@ -183,8 +192,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.95,
     """Link vectors whose cosine is ``least`` or more.
 
     ``vectors`` needs ``vec_id`` (integer) and ``embedding`` (array of numbers); other columns are ignored,
-    and so are rows with a null ``vec_id``.  Vectors that are null, zero or empty, that hold a null or
-    non-finite number, or that are not of the most frequent length link with nothing.  Repeated rows
+    and so are rows with a null ``vec_id``.  Vectors that are null, zero or empty, or that hold a null or
+    non-finite number link with nothing, and others only with vectors of their length.  Repeated rows
     count as vectors of their own.
 
     Returns ``vec_id, n_links, component_id, kept``: how many others it links with, the smallest vec_id that
@@ -195,19 +204,25 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.95,
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    lengths = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("embedding") == lengths["n"])
     classes = stored(sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    count = classes.count()
-    chosen = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
-    size = 2 ** max(0, round(math.log2(count / CELL) / 2))
-    index = fitted_index(unit_rows(chosen["embedding"]), min(size, max(1, chosen.num_rows // 20)), least, recall)
+    # One row per length of vectors.
+    lengths = classes.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("vectors")).orderBy("n").collect()
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    indexes, cells = {}, 0
+    for length, count in lengths:
+        size = min(2 ** max(0, round(math.log2(count / CELL) / 2)), max(1, min(count, sample) // 20))
+        if size == 1:  # a single cell, whatever its codewords
+            index = MultiIndex(np.zeros((1, length // 2)), np.zeros((1, length - length // 2)))
+        else:
+            chosen = classes.where(F.size("embedding") == length).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+            index = fitted_index(unit_rows(chosen.select("embedding").toArrow()["embedding"]), size, least, recall)
+        indexes[length] = cells, index
+        cells += size * size
 
     placed = stored(
         classes.mapInArrow(
-            _placed(index), f"embedding {dict(classes.dtypes)['embedding']}, vec_id long, copies long, cell int, visits array<int>"
+            _placed(indexes), f"embedding {dict(classes.dtypes)['embedding']}, vec_id long, copies long, cell int, visits array<int>"
         ),
         "placed-vectors",
     )

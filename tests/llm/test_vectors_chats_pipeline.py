@@ -43,6 +43,16 @@ def test_links_equal_brute_force(spark, monkeypatch, held):
     assert vector_dedup.linked_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cell", [1000, 5])
+def test_vectors_of_each_length_are_linked(spark, monkeypatch, cell):
+    monkeypatch.setattr(vector_dedup, "CELL", cell)
+    random = np.random.default_rng(1)
+    table = [random.standard_normal(n).tolist() for n in [16] * 60 + [9] * 40]
+    rows = list(enumerate(table)) + [(100 + i, [2 * x for x in v]) for i, v in enumerate(table)]
+    got = vector_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), least=0.99).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 100) for i in range(200)}
+
+
 def _cost(roles, labels, costs):
     total, before = 0, chat_format.START
     for role, label in zip(roles, labels, strict=True):
