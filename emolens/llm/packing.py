@@ -105,10 +105,10 @@ def packing_plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int,
 def packed(pieces: DataFrame, size: int, numbered_together: int = NUMBERED_TOGETHER) -> DataFrame:
     """Give each piece a sequence and its offset there.
 
-    ``pieces`` has ``doc_id, piece`` as its key and ``length`` from 1 to ``size``; other columns stay.
-    It is read twice and must give the same rows each time.  An empty table stays empty.
+    ``pieces`` has ``doc_id, piece`` as its key and ``length`` from 1 to ``size``; other columns stay, whatever their
+    names.  It is read twice and must give the same rows each time.  An empty table stays empty.
 
-    Adds ``sequence_id`` and ``offset``; sequences have no gaps.
+    Adds ``sequence_id`` and ``offset``, in place of columns of these names; sequences have no gaps.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -117,7 +117,8 @@ def packed(pieces: DataFrame, size: int, numbered_together: int = NUMBERED_TOGET
         packing_plan(counts, size), "length long, number long, times long, sequence long, place long"
     )
 
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    own = F.struct(*(c for c in pieces.columns if c not in ("sequence_id", "offset"))).alias("own")
+    pieces = pieces.select(own, "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).alias("part"))
     before = pieces.groupBy("length", "part").count()
     before = before.select(
         "length",
@@ -125,18 +126,14 @@ def packed(pieces: DataFrame, size: int, numbered_together: int = NUMBERED_TOGET
         (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before"),
     )
     numbered = pieces.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
+        "rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("own.doc_id", "own.piece")) - 1
     ).join(before, ["length", "part"])
     # The plan depends on the sequence size alone, not on the number of pieces.
     places = F.broadcast(plan.withColumnRenamed("length", "planned"))
     rank = F.col("before") + F.col("rank")
-    return (
-        numbered.join(
-            places, (F.col("length") == F.col("planned")) & (rank >= F.col("number")) & (rank < F.col("number") + F.col("times"))
-        )
-        .withColumn("sequence_id", F.col("sequence") + rank - F.col("number"))
-        .withColumn("offset", F.col("place"))
-        .drop("part", "before", "rank", "planned", "number", "times", "sequence", "place")
+    inside = (rank >= F.col("number")) & (rank < F.col("number") + F.col("times"))
+    return numbered.join(places, (F.col("length") == F.col("planned")) & inside).select(
+        "own.*", (F.col("sequence") + rank - F.col("number")).alias("sequence_id"), F.col("place").alias("offset")
     )
 
 

@@ -64,8 +64,8 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins & ~space)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, byte_value: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """A 64-bit hash of each word; with values of its own for each byte, case and white space can count."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = np.diff(starts, append=len(data))
@@ -73,7 +73,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     powers = np.ones(int(lengths.max()), np.uint64)
     powers[1:] = _BASE
     powers = np.cumprod(powers, dtype=np.uint64)
-    return mixed(np.add.reduceat(_BYTE_VALUE[data[starts[0] :]] * powers[place], starts - starts[0]))
+    return mixed(np.add.reduceat(byte_value[data[starts[0] :]] * powers[place], starts - starts[0]))
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:

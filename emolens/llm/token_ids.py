@@ -1,15 +1,15 @@
 """Token ids of whole texts by a tokenizer file, as little-endian unsigned 32-bit integers.
 
 A tokenizer splits a text into words before it merges bytes, and never joins a character with white
-space that follows it.  Words with the white space before them can therefore be encoded once each
-and looked up from then on, which gives the ids of the whole text several times faster.
+space that follows it, nor a letter with a sign after it.  The parts between such places can therefore be
+encoded once each and looked up from then on, which gives the ids of the whole text several times faster.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,62 +17,135 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words that an encoder remembers; it starts anew when it has more.
-REMEMBERED = 600_000
-#: Texts whose words are looked up together.
-ENCODED_TOGETHER = 200
+from emolens.llm.text_arrays import slices, word_hashes
 
-_WORD = re.compile(r"[ \t\n\r]+[^ \t\n\r]*|[^ \t\n\r]+")
-#: White space on which regular expression libraries differ; such texts are encoded in one piece.
-_RARE_SPACE = re.compile(r"[^\S \t\n\r]")
+#: Cells of the table of remembered parts (a power of two), and the ids that it may hold before it starts anew.
+CELLS = 1 << 22
+REMEMBERED_IDS = 1 << 24
 
+_RANDOM = np.random.default_rng(20240301)
+_BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-def spaced_words(text: str) -> list[str]:
-    """The words of a text, each with the white space before it; together they are the text."""
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:  # single ones throughout
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-    return [text] if _RARE_SPACE.search(text) else _WORD.findall(text)
+
+def _bytes(*ranges: tuple[int, int]) -> np.ndarray:
+    chosen = np.zeros(256, bool)
+    for first, last in ranges:
+        chosen[first : last + 1] = True
+    return chosen
+
+
+_SPACE = _bytes((0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x20))
+_LETTER = _bytes((0x41, 0x5A), (0x61, 0x7A))
+_SIGN = _bytes((0x21, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+#: Second bytes of the accented letters U+00C0 to U+00FF.
+_ACCENTED = _bytes((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))
+#: White space on which regular expression libraries differ.
+_RARE_CONTROL = _bytes((0x0B, 0x0C), (0x1C, 0x1F))
+_RARE_SPACES = [
+    chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+]
+
+
+def _starts_of(part: bytes, text: bytes) -> Iterator[int]:
+    at = text.find(part)
+    while at >= 0:
+        yield at
+        at = text.find(part, at + 1)
 
 
 class Encoder:
-    """Encodes texts and remembers the ids of their words.
+    """Encodes texts as the tokenizer does, names of special tokens included, and remembers the ids of their parts.
 
-    Names of special tokens within a text are ordinary text.
+    A part is found by a 64-bit hash in one of two cells; one that finds both taken replaces the first.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # other tasks use the other cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encoded_as_one(self, words: list[str]) -> list[bytes]:
-        """Ids of words that stay apart when written one after another, which costs less than one call each."""
-        if not words:
-            return []
-        text = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        begins = np.fromiter(chain.from_iterable(text.offsets), np.int64, 2 * len(text))[::2]
-        ends = np.append(np.searchsorted(begins, np.cumsum([len(w) for w in words])[:-1]), len(begins)) * 4
-        ids = np.array(text.ids, "<u4").tobytes()
-        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; a null text counts as empty."""
-        known, words = self.known, [spaced_words(text or "") for text in texts]
-        new = set().union(*words)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-        new = {w for w in new if w not in known}
-        # Full stops and commas after a letter are tokens of their own.
-        ended = {w: stem for w in new if w[-1:] in (".", ",") and (stem := w.rstrip(".,"))[-1:].isalpha()}
-        new.difference_update(ended)
-        new.update(w for word, stem in ended.items() for w in (stem, word[len(stem) :]) if w not in known)
-        # Only the first word of a text has no white space before it, and only the last may end with some.
-        inner = [w for w in new if w[:1] in (" ", "\n") and not w[-1].isspace()]
-        known.update(zip(inner, self._encoded_as_one(inner), strict=True))
-        known.update((w, self._encoded_as_one([w])[0]) for w in new.difference(inner))
-        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in ended.items())
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        added = json.loads(self.tokenizer.to_str())["added_tokens"]
+        #: Texts with one of these are encoded in one piece.
+        self.undivided = [*(token["content"].encode() for token in added), *_RARE_SPACES]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(CELLS, np.uint64)
+        self.begins, self.counts = np.zeros(CELLS, np.int32), np.zeros(CELLS, np.int32)
+        self.ids, self.used = np.zeros(1 << 20, "<u4"), 0
+
+    @staticmethod
+    def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return tuple((hashes >> np.uint64(bits)).astype(np.int64) & (CELLS - 1) for bits in (1, 40))
+
+    def _keep(self, ids: np.ndarray) -> int:
+        """Store ids and return where they begin."""
+        begin, self.used = self.used, self.used + len(ids)
+        if self.used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), "<u4")])
+        self.ids[begin : self.used] = ids
+        return begin
+
+    def _parts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the parts of texts begin that can be encoded on their own."""
+        space, letter = _SPACE[data], _LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+        begins = np.zeros(len(data), bool)
+        begins[1:] = (space[1:] & ~space[:-1]) | (letter[:-1] & _SIGN[data[1:]])
+        texts = offsets[:-1][offsets[:-1] < offsets[1:]]
+        rare, whole = np.flatnonzero(_RARE_CONTROL[data]), data.tobytes()
+        rare = {*rare.tolist(), *chain.from_iterable(_starts_of(part, whole) for part in self.undivided)}
+        for text in np.unique(np.searchsorted(offsets, sorted(rare), "right") - 1):
+            begins[offsets[text] : offsets[text + 1]] = False
+        begins[texts] = True
+        return np.flatnonzero(begins)
+
+    def _encode_new(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode parts; returns where the ids of each begin and how many they are."""
+        where, counts = np.zeros(len(begins), np.int64), np.zeros(len(begins), np.int64)
+        # Parts that begin but do not end with white space stay apart when written one after another, which
+        # costs less than one call each.
+        apart = ((data[begins] == 0x20) | (data[begins] == 0x0A)) & ~_SPACE[data[ends - 1]]
+        apart &= ends - begins < 200
+        inner = np.flatnonzero(apart)
+        if len(inner):
+            lengths = (ends - begins)[inner]
+            stops = np.cumsum(lengths)
+            text = data[np.arange(stops[-1]) + np.repeat(begins[inner] - stops + lengths, lengths)]
+            characters = np.cumsum((text & 0xC0) != 0x80)[stops - 1]
+            found = self.tokenizer.encode(text.tobytes().decode(), add_special_tokens=False)
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+            bounds = np.append(0, np.searchsorted(starts, characters))
+            where[inner] = self._keep(np.array(found.ids, "<u4")) + bounds[:-1]
+            counts[inner] = np.diff(bounds)
+        for k in np.flatnonzero(~apart).tolist():
+            ids = self.tokenizer.encode(data[begins[k] : ends[k]].tobytes().decode(), add_special_tokens=False).ids
+            where[k], counts[k] = self._keep(np.array(ids, "<u4")), len(ids)
+        return where, counts
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts one after another, each followed by ``end_id``, and where the ids of each text end."""
+        if self.used > REMEMBERED_IDS:
+            self._forget()
+        begins = self._parts(data, offsets) if len(data) else np.zeros(0, np.int64)
+        hashes = word_hashes(data, begins, _BYTE_VALUE) | np.uint64(1)
+        cell, other = self._cells(hashes)
+        cell = np.where(self.hashes[cell] == hashes, cell, other)
+        known = self.hashes[cell] == hashes
+        where, counts = self.begins[cell].astype(np.int64), self.counts[cell].astype(np.int64)
+        missed = np.flatnonzero(~known)
+        if len(missed):
+            new, first, again = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            first = missed[first]
+            new_where, new_counts = self._encode_new(data, begins[first], np.append(begins, len(data))[first + 1])
+            where[missed], counts[missed] = new_where[again], new_counts[again]
+            cell, other = self._cells(new)
+            cell = np.where((self.hashes[cell] != 0) & (self.hashes[other] == 0), other, cell)
+            cell, one = np.unique(cell, return_index=True)
+            self.hashes[cell], self.begins[cell], self.counts[cell] = new[one], new_where[one], new_counts[one]
+        last = np.searchsorted(begins, offsets[1:])
+        stops = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(where - stops[:-1], counts)]
+        ends = stops[last]
+        return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
 
 @functools.lru_cache(maxsize=2)
@@ -82,8 +155,9 @@ def encoder(path: str) -> Encoder:
 
 
 def encoded(column: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
-    """Ids of each text of a column, each followed by ``end_id``."""
-    encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
-    for start in range(0, len(column), ENCODED_TOGETHER):
-        for ids in encode(column[start : start + ENCODED_TOGETHER].to_pylist()):
-            yield ids + end
+    """Ids of each text of a column, each followed by ``end_id``; a null text counts as empty."""
+    for _, _, data, offsets in slices(column):
+        ids, ends = encoder(path).encode(data, offsets, end_id)
+        ids = ids.astype("<u4", copy=False)
+        for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            yield ids[begin:end].tobytes()

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emolens.llm import fingerprints, license_scan, minhash_dedup, mixing, packing, quality, suffix_dedup, token_files
-from emolens.llm.token_ids import Encoder
+from emolens.llm import token_ids
 
 WORDS = [f"{a}{b}" for a in "ba ce di fo gu ha".split() for b in "l m n r s t".split()]
 
@@ -115,22 +116,35 @@ def test_removed_runs_and_kept_bytes(spark):
     assert {bytes(r.kept).decode() for r in whole} == {"xy", "z", ""}
 
 
+def _library_ids(path, texts, end_id):
+    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    return [np.array([*e.ids, end_id], "<u4").tobytes() for e in encoded]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_those_of_the_library(name):
+def test_ids_are_those_of_the_library(name, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    texts = [t or "" for t in TEXTS.values()] + ["a  b", "x.\n y,.. ", "\ta\r\n", "it's. 1.5, …", "ΑΣ. ΣΑΣ,", "a\0b c"]
-    ids = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert Encoder(path).encode(texts) == ids
+    texts = [
+        *TEXTS.values(), "a  b", "x.\n y,.. ", "\ta\r\n", "it's. 1.5, …", "ΑΣ. ΣΑΣ,", "a\0b c", "e\u0301.x \u0301a é.é! ÷.a ×,b",
+        "a\xa0b\u3000c\x0b e\x1cf", "one<|endoftext|>two <|startoftext|>", "don't 'tis x1y2 中文。好，a", " ." * 50,
+    ]
+    want = _library_ids(path, texts, 7)
+    assert list(token_ids.encoded(pa.array(texts), path, 7)) == want
+    # The same with hardly any room to remember parts, which then replace each other.
+    monkeypatch.setattr(token_ids, "CELLS", 8)
+    monkeypatch.setattr(token_ids, "REMEMBERED_IDS", 50)
+    token_ids.encoder.cache_clear()
+    for _ in range(2):
+        assert [x for t in texts for x in token_ids.encoded(pa.array([t], pa.string()), path, 7)] == want
+    token_ids.encoder.cache_clear()
 
 
 def test_token_files_round_trip(spark, docs, empty, store):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(docs, store.path("ids"), path, 7)
     want, start = {}, 0
-    for i, ids in zip(TEXTS, Encoder(path).encode(list(TEXTS.values())), strict=True):
-        want[i] = (start, ids + b"\7\0\0\0")
+    for i, ids in zip(TEXTS, _library_ids(path, TEXTS.values(), 7), strict=True):
+        want[i] = (start, ids)
         start += len(want[i][1]) // 4
     assert {r.doc_id: (r.start, bytes(r.ids)) for r in token_files.read_token_files(files).collect()} == want
     one = token_files.TokenFile(files.where("first_doc_id <= 5").orderBy(F.desc("first_doc_id")).first().file)
@@ -150,11 +164,12 @@ def test_damaged_token_file_is_noticed(spark, docs, store):
 
 def test_packing_has_no_gaps_and_few_sequences(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.token_pieces(docs, path, 2, 64)
+    pieces = packing.token_pieces(docs, path, 2, 64).withColumns({c: F.lit("own") for c in ("number", "sequence", "part", "offset")})
     rows = packing.packed(pieces, 64, numbered_together=5).collect()
-    ids = Encoder(path).encode(list(TEXTS.values()))
+    assert {(r.number, r.sequence, r.part) for r in rows} == {("own",) * 3}
+    ids = _library_ids(path, TEXTS.values(), 2)
     joined = {i: b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == i) for i in TEXTS}
-    assert joined == {i: x + b"\2\0\0\0" for i, x in zip(TEXTS, ids, strict=True)}
+    assert joined == dict(zip(TEXTS, ids, strict=True))
     places = {}
     for r in rows:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
