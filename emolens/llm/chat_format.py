@@ -2,7 +2,7 @@
 
 A model is trained on one optional system turn, then user and assistant in turn, ending with the
 assistant.  Where the stored turns break that order, a turn can be merged with the one before it, be
-given another role, or be preceded by an empty turn.  Each repair has a cost, and dynamic programming over
+given another role, or be preceded by an empty turn; two turns of the same role can be kept apart by one.  Each repair has a cost, and dynamic programming over
 the roles that may follow each other finds the cheapest repair of the whole conversation.
 
 A conversation of any length is worked on in chunks.  What a chunk costs from each role before it to each
@@ -45,9 +45,13 @@ class Costs:
             return 0
         return self.relabel if role in ROLES[1:] else self.relabel / 4
 
+    def merges(self, before: int, label: int) -> bool:
+        """Whether a turn is merged with the one before it: if they share a role, and it costs no more than an empty turn."""
+        return before == label and (label == SYSTEM or self.merge <= self.insert)
+
     def step(self, before: int, label: int) -> float:
         """Let a turn follow another one, merging it or putting empty turns between them."""
-        if before == label:
+        if self.merges(before, label):
             return self.merge
         if label == SYSTEM and before != START:
             return math.inf
@@ -56,6 +60,8 @@ class Costs:
 
 def between(before: int, label: int) -> tuple[int, ...]:
     """The empty turns that make ``label`` legal after ``before``."""
+    if before == label:
+        return (ASSISTANT,) if label == USER else (USER,)
     return (USER,) if label == ASSISTANT and before in (START, SYSTEM) else ()
 
 
@@ -129,11 +135,11 @@ def _chunk_ends(costs: Costs):
     return rows
 
 
-def rendered(before: int, state: int, text: str | None, ends: bool) -> str:
+def rendered(before: int, state: int, merged: bool, text: str | None, ends: bool) -> str:
     """The piece of text that a turn adds: it ends the turn before, unless it is merged with it."""
     text = (text or "").replace("<|", "< |")
     opened = "" if before == START else "<|im_end|>\n"
-    piece = "\n" + text if before == state else opened + "".join(
+    piece = "\n" + text if merged else opened + "".join(
         f"<|im_start|>{ROLES[s]}\n<|im_end|>\n" for s in between(before, state)
     ) + f"<|im_start|>{ROLES[state]}\n{text}"
     if ends:
@@ -150,8 +156,8 @@ def _repaired(costs: Costs):
                 states, _ = cheapest([turn_table(r, costs) for r in roles[start:end]], entries[start], _only(exits[start]))
                 for k, (before, state) in enumerate(zip([entries[start], *states[:-1]], states, strict=True), start):
                     labels.append(ROLES[state])
-                    merged.append(before == state)
-                    pieces.append(rendered(before, state, texts[k], ends[start] and k == end - 1))
+                    merged.append(costs.merges(before, state))
+                    pieces.append(rendered(before, state, merged[-1], texts[k], ends[start] and k == end - 1))
             yield from pa.table(
                 [table["conv_id"], table["place"], table["turn"], table["role"], labels, merged, pieces],
                 ["conv_id", "place", "turn", "role", "new_role", "merged", "rendered"],

@@ -53,30 +53,42 @@ def test_vectors_of_each_length_are_linked(spark, monkeypatch, cell):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 100) for i in range(200)}
 
 
-def _cost(roles, labels, costs):
-    total, before = 0, chat_format.START
-    for role, label in zip(roles, labels, strict=True):
-        total += costs.label(role, label) + costs.step(before, label)
-        before = label
-    return total + costs.insert * len(chat_format.closing(before))
+#: Roles that may follow each role, and an empty conversation.
+NEXT = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
+
+
+def _least_cost(roles, costs, before="", empty=0):
+    """The cheapest repair among all that put up to two empty turns before any turn and at the end."""
+    ways = [costs.insert + _least_cost(roles, costs, role, empty + 1) for role in NEXT[before] if empty < 2]
+    if not roles:
+        return min([0, *ways] if before == "assistant" else ways, default=math.inf)
+    for role in ("system", "user", "assistant"):
+        named = 0 if role == roles[0] else costs.relabel / (4 if roles[0] is None else 1)
+        if role in NEXT[before]:
+            ways.append(named + _least_cost(roles[1:], costs, role))
+        if role == before:
+            ways.append(named + costs.merge + _least_cost(roles[1:], costs, role))
+    return min(ways, default=math.inf)
 
 
 @pytest.mark.parametrize("chunk_bits", [0, 1, 12])
-def test_repair_is_cheapest_and_legal(spark, chunk_bits):
+@pytest.mark.parametrize("costs", [(2, 4, 3), (9, 8, 1), (5, 1, 4)])
+def test_repair_is_cheapest_and_legal(spark, chunk_bits, costs):
     kinds = ["system", "user", "assistant", None]
     chats = {i: roles for i, roles in enumerate(itertools.product(kinds, repeat=4))}
     rows = [(i, k, role, f"{k}<|im_end|>") for i, roles in chats.items() for k, role in enumerate(roles)]
     turns = spark.createDataFrame([*rows, (None, 0, "user", "x")], "conv_id long, turn int, role string, text string")
-    costs, got = chat_format.Costs(), {}
+    costs, got = chat_format.Costs(*costs), {}
     for r in sorted(chat_format.repaired_turns(turns, costs, chunk_bits).collect(), key=lambda r: (r.conv_id, r.place)):
         got.setdefault(r.conv_id, []).append(r)
     assert set(got) == set(chats)
     for i, roles in chats.items():
-        best = min(_cost(roles, labels, costs) for labels in itertools.product((1, 2, 3), repeat=4))
-        assert best < math.inf and _cost(roles, [chat_format.ROLES.index(r.new_role) for r in got[i]], costs) == best
         text = "".join(r.rendered for r in got[i])
         order = "".join(x[0] for x in re.findall(r"<\|im_start\|>(\w+)\n", text))
         assert re.fullmatch("s?(ua)+", order) and text.count("<|im_end|>") == len(order)
+        merged = sum(r.merged for r in got[i])
+        named = sum(costs.relabel / (4 if role is None else 1) for role, r in zip(roles, got[i], strict=True) if role != r.new_role)
+        assert merged * costs.merge + (len(order) - 4 + merged) * costs.insert + named == _least_cost(roles, costs)
 
 
 def test_pipeline_keeps_each_stage_apart(spark, sf001):
