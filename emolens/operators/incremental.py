@@ -10,8 +10,10 @@ Storage protocol (one :class:`Warehouse` = one :class:`TableStore`):
   ``batch_id``; restaging a batch replaces that batch in all of them, and nothing else.  A batch
   without rows for one of them leaves a row there that is null but for ``batch_id``.
 * ``ingest_log`` gets one row per finished load, written last.  A load whose log row exists is
-  done: running it again writes nothing.  Counts and the high-water mark are taken from all
-  *other* loads, so a half-written attempt never leaks into its own "before" figures.
+  done: running it again writes nothing.  Readers of posts and comments see the seed and logged
+  loads only, so a half-written attempt shows nowhere and never leaks into "before" figures.
+* ``replayed_urls`` keeps what each replay was asked to load; the comments of these posts are still to
+  be loaded after the replay.
 
 Batches are processed in ascending ``batch_id``, posts before comments, because each batch's
 choice of new rows depends on what the previous batches stored; that loop is over batches
@@ -39,9 +41,7 @@ from emolens.sources.schemas import (
     STAGED_COMMENTS,
     STAGED_POSTS,
 )
-from emolens.sources.tables import LOAD_COL, TableStore, read_table
-
-SEED = "seed"
+from emolens.sources.tables import LOAD_COL, SEED, TableStore, read_table
 
 
 def post_load_id(batch_id: int) -> str:
@@ -52,6 +52,14 @@ def comment_load_id(batch_id: int) -> str:
     return f"comment-{batch_id:012d}"
 
 
+#: Replays of a batch are loads named ``replay-<batch>-<number>``.
+REPLAY = "replay-"
+
+
+def replay_load_prefix(batch_id: int) -> str:
+    return f"{REPLAY}{batch_id:012d}-"
+
+
 #: The stored log: the audit columns, the posts high-water mark after a post load (null for
 #: comment loads), and the load.  Counts and marks of later loads are derived from it, so no load
 #: has to scan the stored tables to learn what is there.
@@ -63,6 +71,9 @@ LOG_WITH_LOAD = StructType(
 RUN_COL = "run"
 STORED_LOG = StructType(LOG_WITH_LOAD.fields + [StructField(RUN_COL, StringType())])
 
+#: The posts that a replay was asked to load.
+REPLAYED_URLS = StructType([StructField("url", StringType())])
+
 #: What the seed holds: row counts of posts and comments, the posts high-water mark, and the
 #: data folder whose tables are the seed when it was attached rather than copied.
 SEED_SUMMARY = StructType(
@@ -98,8 +109,7 @@ class Warehouse:
             (self.posts_table, POST_COLUMNS, posts), (self.comments_table, COMMENT_COLUMNS, comments)
         ):
             if rows is not None:
-                seeded = rows.select(*columns, F.lit(SEED).alias(LOAD_COL))
-                seeded.write.mode("overwrite").partitionBy(LOAD_COL).parquet(self.store.path(name))
+                self.store.overwrite(rows.select(*columns), name)
         self.spark.createDataFrame([], STORED_LOG).write.mode("overwrite").parquet(self.store.path("ingest_log"))
         self._base_dir, self._base_known = None, True
         self._write_summary(self.posts(), self.comments(), None)
@@ -130,9 +140,11 @@ class Warehouse:
             self._base_dir, self._base_known = (row[0] if row else None), True
         return self._base_dir
 
-    def state(self, exclude_load: str | None = None) -> tuple[int, int, object]:
+    def state(self, next_batch: int, exclude_load: str | None = None) -> tuple[int, int, object]:
         """(posts rows, comments rows, posts high-water mark) over the seed and every logged
-        load except ``exclude_load``, read from the seed summary and the log alone."""
+        load except ``exclude_load``, read from the seed summary and the log alone.
+
+        Replays of batches after ``next_batch`` do not raise the mark: they ran ahead of it."""
         seed = self.store.read("seed_summary", SEED_SUMMARY).first()
         log = self.store.read("ingest_log", STORED_LOG)
         if exclude_load is not None:
@@ -140,7 +152,7 @@ class Warehouse:
         r = log.agg(
             F.sum(F.when(F.col("type") == "post", F.col("newRows"))).alias("p"),
             F.sum(F.when(F.col("type") == "comment", F.col("newRows"))).alias("c"),
-            F.max("high_water").alias("m"),
+            F.max(F.when(~F.col(LOAD_COL).startswith(REPLAY) | (F.col("batch_id") <= next_batch), F.col("high_water"))).alias("m"),
         ).first()
         seed_p, seed_c, seed_m = (seed["posts"], seed["comments"], seed["high_water"]) if seed else (0, 0, None)
         marks = [m for m in (seed_m, r["m"]) if m is not None]
@@ -148,13 +160,18 @@ class Warehouse:
 
     def posts(self, exclude_load: str | None = None) -> DataFrame:
         """Every stored post: the attached base, if any, and the loads (minus ``exclude_load``)."""
-        loaded = self.store.read_loaded(self.posts_table, POSTS, exclude_load).select(*POST_COLUMNS)
-        return self._with_base("posts", loaded)
+        loaded = self._logged(self.store.read_loaded(self.posts_table, POSTS, exclude_load))
+        return self._with_base("posts", loaded.select(*POST_COLUMNS))
 
     def comments(self, exclude_load: str | None = None) -> DataFrame:
         """Every stored comment: the attached base, if any, and the loads (minus ``exclude_load``)."""
-        loaded = self.store.read_loaded(self.comments_table, COMMENTS, exclude_load).select(*COMMENT_COLUMNS)
-        return self._with_base("comments", loaded)
+        loaded = self._logged(self.store.read_loaded(self.comments_table, COMMENTS, exclude_load))
+        return self._with_base("comments", loaded.select(*COMMENT_COLUMNS))
+
+    def _logged(self, loaded: DataFrame) -> DataFrame:
+        """The rows of finished loads.  The log has a few rows per scheduled run, so it is broadcast."""
+        done = self.log().select(LOAD_COL).union(self.spark.range(1).select(F.lit(SEED)))
+        return loaded.join(F.broadcast(done), LOAD_COL, "left_semi")
 
     def _with_base(self, name: str, loaded: DataFrame) -> DataFrame:
         base = self.base_dir()
@@ -258,7 +275,7 @@ def post_refresh(wh: Warehouse, batch_id: int, mode: str = "high_water", schedul
     rows = wh.staged_posts(batch_id)
     if schedule_time is None:
         schedule_time = rows.agg(F.min("fetched_at")).first()[0]
-    before, _, mark = wh.state(exclude_load=load)
+    before, _, mark = wh.state(batch_id, exclude_load=load)
     if mode == "high_water":
         new = new_posts_by_time(rows, mark)
     elif mode == "key":
@@ -301,13 +318,15 @@ def dedupe_new_comments(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bool = False) -> DataFrame:
-    """Append the landed comments of the posts batch ``batch_id`` just loaded (``per_post``
-    newest per post), stage them and log the counts.  With no new posts or no comments the
-    batch is skipped: nothing is written, not even a log row."""
+    """Append the landed comments of the posts that batch ``batch_id`` loaded or replays of it were asked
+    to load (``per_post`` newest per post), stage them and log the counts.  With no such posts or no
+    comments the batch is skipped: nothing is written, not even a log row."""
     load = comment_load_id(batch_id)
     if wh.is_logged(load):
         return wh.comments_of_load(load)
-    urls = wh.posts_of_load(post_load_id(batch_id)).select(F.col("url").alias("postUrl")).distinct()
+    replayed = wh.store.read_loaded("replayed_urls", REPLAYED_URLS).where(F.col(LOAD_COL).startswith(replay_load_prefix(batch_id)))
+    urls = wh.posts_of_load(post_load_id(batch_id)).select("url").union(replayed.select("url"))
+    urls = urls.select(F.col("url").alias("postUrl")).distinct()
     rows = wh.ingested_comments(batch_id).join(urls, "postUrl", "left_semi")
     if dedupe:
         rows = dedupe_new_comments(rows, wh.comments(exclude_load=load)).checkpoint(eager=True)
@@ -315,7 +334,7 @@ def comment_refresh(wh: Warehouse, batch_id: int, per_post: int = 30, dedupe: bo
         return wh.spark.createDataFrame([], COMMENTS)
     kept = latest_per_key(rows, "postUrl", per_post, _newest_first())
     schedule_time = wh.ingested_comments(batch_id).agg(F.min("fetched_at")).first()[0]
-    _, before, _ = wh.state(exclude_load=load)
+    _, before, _ = wh.state(batch_id, exclude_load=load)
     wh.store.write_load(kept.select(*COMMENT_COLUMNS), wh.comments_table, load)
     appended = wh.comments_of_load(load)
     # Staged from the load, so that both hold the same choice among tied rows.
@@ -346,23 +365,40 @@ def pending_batches(wh: Warehouse, batches: DataFrame) -> list[int]:
     return [r[0] for r in batches.join(done, "batch_id", "left_anti").orderBy("batch_id").collect()]
 
 
+def unfinished_batches(wh: Warehouse, one_by_one: bool = False) -> list[int]:
+    """The batches whose posts are loaded, but whose comments may not be, ascending.
+
+    These are the replayed ones without loaded comments and, if batches are loaded ``one_by_one``, the last: a
+    run may have stopped between its posts and its comments.
+    """
+    log = wh.log()
+    posts = log.where("type = 'post'").groupBy("batch_id").agg(F.bool_or(F.col(LOAD_COL).startswith(REPLAY)).alias("replayed"))
+    last = posts.agg(F.max("batch_id")).scalar()
+    due = posts.where(F.col("replayed") | (F.lit(one_by_one) & (F.col("batch_id") == last)))
+    return sorted(r[0] for r in due.join(log.where("type = 'comment'"), "batch_id", "left_anti").select("batch_id").collect())
+
+
 def refresh_all(wh: Warehouse, post_batches: DataFrame, comment_batches: DataFrame, mode: str = "high_water",
                 dedupe: bool = False, stop_after: int | None = None) -> DataFrame:
     """Run the refresh over every landed batch in order; restartable.  Batches with a post log
     row are done and are neither restaged nor reloaded, so a restart continues where a stop
-    left off.  ``stop_after`` processes at most that many batches (used to exercise restarts).
+    left off, beginning with comments that it left out.  ``stop_after`` processes at most that many batches (used to exercise restarts).
 
     The default refresh (time-based posts, comments without dedupe) is computed for all
     pending batches at once by :func:`refresh_batches`; the other modes depend on the rows that
     earlier batches appended and run batch by batch.
     """
+    at_once = mode == "high_water" and not dedupe
+    for b in unfinished_batches(wh, one_by_one=not at_once):
+        wh.ingest_comments(comment_batches.where(F.col("batch_id") == b))
+        comment_refresh(wh, b, dedupe=dedupe)
     todo = pending_batches(wh, landed_batches(post_batches, comment_batches))
     if stop_after is not None:
         todo = todo[:stop_after]
     if todo:
         wh.stage_posts(post_batches.where(F.col("batch_id").isin(todo)))
         wh.ingest_comments(comment_batches.where(F.col("batch_id").isin(todo)))
-        if mode == "high_water" and not dedupe:
+        if at_once:
             refresh_batches(wh, todo, batch_times(post_batches.where(F.col("batch_id").isin(todo)),
                                                   comment_batches.where(F.col("batch_id").isin(todo))))
         else:
@@ -398,7 +434,7 @@ def refresh_batches(wh: Warehouse, todo: list[int], times: DataFrame, per_post:
     and rerunning them rewrites the same partitions.
     """
     spark = wh.spark
-    posts_before, comments_before, mark0 = wh.state()
+    posts_before, comments_before, mark0 = wh.state(todo[0])
     pending = spark.createDataFrame([(b,) for b in todo], "batch_id long")
     staged = wh.staged_posts().where(F.col("batch_id").isin(todo))
     rows = staged.select("batch_id", *POST_COLUMNS).distinct().where(F.col("timestamp").isNotNull())
@@ -493,10 +529,10 @@ def replay_batch(wh: Warehouse, batch_id: int, urls: DataFrame, run_time) -> Dat
     Candidates are staged rows of batches up to ``batch_id`` at those urls; per url the newest
     snapshot wins (latest fetched_at, largest batch_id, greatest commentsCount, likesCount,
     id; nulls last).  Only ids not stored yet are appended, and posts without id if their url is not
-    stored; one log row records the run.
+    stored; one log row records the run.  The comments of all ``urls`` follow with the next refresh.
     """
     # Numbered by the replays that were finished, so that a stopped one is done again in its own place.
-    prefix = f"replay-{batch_id:012d}-"
+    prefix = replay_load_prefix(batch_id)
     load = f"{prefix}{wh.log().where(F.col(LOAD_COL).startswith(prefix)).count():06d}"
     cand = wh.staged_posts(up_to=batch_id).join(urls.select("url").distinct(), "url", "left_semi")
     w = Window.partitionBy("url").orderBy(
@@ -504,11 +540,12 @@ def replay_batch(wh: Warehouse, batch_id: int, urls: DataFrame, run_time) -> Dat
         F.col("commentsCount").desc_nulls_last(), F.col("likesCount").desc_nulls_last(), F.col("id").desc_nulls_last(),
     )
     newest = cand.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*POST_COLUMNS)
-    before, _, mark = wh.state(exclude_load=load)
+    before, _, mark = wh.state(batch_id, exclude_load=load)
     by_url = F.concat(F.lit("url "), F.col("url"))
     known = wh.posts(exclude_load=load).select(F.explode(F.array("id", by_url)).alias("key")).where("key is not null")
     new = newest.withColumn("key", F.coalesce("id", by_url)).join(known, "key", "left_anti")
     new = new.select(*POST_COLUMNS).checkpoint(eager=True)
+    wh.store.write_load(urls.select("url").distinct(), "replayed_urls", load)
     wh.store.write_load(new, wh.posts_table, load)
     appended = wh.posts_of_load(load)
     n, top = _count_and_mark(appended)

@@ -150,6 +150,28 @@ def replay_last_batch(spark: SparkSession, data_dir: str, batch_id: int | None =
     return I.replay_batch(wh, b, urls, run_time)
 
 
+def recover_and_refresh(spark: SparkSession, data_dir: str, batch_id: int | None = None, urls: DataFrame | None = None,
+                        store=None, stop_after: int | None = None) -> DataFrame:
+    """Finish a refresh that stopped within a batch, then load every later batch; returns the log of both.
+
+    The posts that the stopped run had chosen (``urls``, by default those that the refresh of this batch, by default the
+    first one with posts, would load) are replayed from staging, and their comments and all later batches follow.  The choice
+    is stored before anything is loaded, so that this job can itself be stopped and started again with the same store.
+    """
+    wh = warehouse(spark, data_dir, "recover_and_refresh", store)
+    posts, comments = (_landed(spark, data_dir, name) for name in ("post_batches", "comment_batches"))
+    b = posts.agg(F.min("batch_id")).first()[0] if batch_id is None else batch_id
+    chosen = f"recovered_urls_{b}"
+    replayed = not wh.log().where(F.col("load_id").startswith(I.replay_load_prefix(b))).isEmpty()
+    if not replayed:
+        wh.stage_posts(posts.where(F.col("batch_id") <= b))
+        if not wh.store.exists(f"{chosen}/_SUCCESS"):
+            wh.store.overwrite((I.chosen_urls(wh.staged_posts(b), wh.posts()) if urls is None else urls).select("url"), chosen)
+        I.replay_batch(wh, b, wh.store.read(chosen, I.REPLAYED_URLS), _dt.datetime.now(_dt.timezone.utc))
+    log = I.refresh_all(wh, *(df.where(F.col("batch_id") >= b) for df in (posts, comments)), stop_after=stop_after)
+    return log.where(F.col("batch_id") >= b).select("type", "batch_id", "beforeCount", "newRows", "afterCount")
+
+
 def _first_posts(spark, data_dir, per_account: int = 50, up_to: int | None = None) -> DataFrame:
     accounts = pages.target_accounts(spark, data_dir).select(F.col("Account_ID").alias("ownerUsername"))
     posts = post_records_ingest(spark, data_dir)

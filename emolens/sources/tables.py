@@ -16,6 +16,8 @@ from emolens.sources.schemas import SCHEMAS
 
 #: Column holding the load that wrote a row in appendable tables.
 LOAD_COL = "load_id"
+#: The load of rows that a table was created with.
+SEED = "seed"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,12 +56,17 @@ class TableStore:
         r = self.spark.read
         if schema is not None:
             r = r.schema(schema)
-        return r.parquet(self.path(name))
+        df = r.parquet(self.path(name))
+        return df if schema is not None and LOAD_COL in schema.names else df.drop(LOAD_COL)
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Create or replace a table, then return it read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        """Create or replace a table, then return it read back from storage.
+
+        Its rows are the load ``seed``, so that later loads can be appended with :meth:`write_load`.
+        """
+        seeded = df.withColumn(LOAD_COL, F.lit(SEED))
+        seeded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_COL).parquet(self.path(name))
+        return self.read(name, df.drop(LOAD_COL).schema)
 
     def write_partitions(self, df: DataFrame, name: str, partition_cols: list[str], rebalance: bool = True) -> None:
         """Replace exactly the partitions present in ``df``; other partitions stay untouched.

@@ -64,7 +64,7 @@ def load_complete_batches(wh: I.Warehouse, step: int, ended: bool = False) -> No
     wh.store.write_partitions(new.withColumn("step", F.lit(step).cast("long")), "complete_batches", ["step"])
 
     complete = wh.store.read("complete_batches", COMPLETE)
-    todo = I.pending_batches(wh, complete.select("batch_id"))
+    todo = I.pending_batches(wh, complete.select("batch_id")) + I.unfinished_batches(wh)
     if todo:
         due = complete.where(F.col("batch_id").isin(todo)).withColumnRenamed("step", "complete_at")
         records = arrived.where(F.col("batch_id").isin(todo)).join(F.broadcast(due), "batch_id").where("step <= complete_at")

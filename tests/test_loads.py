@@ -194,3 +194,72 @@ def test_first_load_and_refresh_restarts(spark, store, sf01):
         log = sorted((r for r in wh.log().where(F.col("type") == kind).collect()), key=lambda r: r.batch_id)
         assert log[0].beforeCount == 0 and log[-1].afterCount == rows
         assert all(b.beforeCount == a.afterCount for a, b in zip(log, log[1:]))
+
+
+def test_appending_to_a_replaced_table_keeps_its_rows(spark, store):
+    rows = spark.createDataFrame([(1,)], "n long")
+    assert store.overwrite(rows, "numbers").columns == ["n"]
+    store.write_load(rows.withColumn("n", F.col("n") + 1), "numbers", "second")
+    store.write_load(rows.withColumn("n", F.col("n") + 1), "numbers", "second")
+    assert sorted(r.n for r in store.read("numbers").collect()) == [1, 2]
+    assert [r.n for r in store.overwrite(rows, "numbers").collect()] == [1]
+
+
+def _stored(wh):
+    return tuple(sorted(map(str, df.collect())) for df in (wh.posts(), wh.comments()))
+
+
+@pytest.mark.parametrize("mode", [{}, {"mode": "key"}, {"dedupe": True}])
+@pytest.mark.parametrize("stopped_before", ["posts", "log of posts", "comments", "log of comments"])
+def test_stop_replay_and_refresh_equal_one_refresh(spark, store, monkeypatch, mode, stopped_before):
+    from emolens.session import new_run_dir
+    from emolens.sources.tables import TableStore
+
+    def landed(b):
+        urls = [f"https://p.example/p{b}{k}/" for k in range(3)]
+        posts = [_post(f"p{b}{k}", f"2024-01-0{b}T1{k}:00:00Z") for k in range(3)]
+        comments = [{"postUrl": u, "id": f"c{b}{k}", "text": "好", "timestamp": None} for k, u in enumerate(urls)]
+        return _landed(spark, b, posts), _landed(spark, b, comments)
+
+    posts, comments = (one.unionByName(two).unionByName(three) for one, two, three in zip(landed(2), landed(3), landed(4)))
+    start = _stored_posts(spark, [("p1", "2024-01-01 10:00:00")])
+    whole = _warehouse(spark, TableStore(spark, new_run_dir(spark, "whole")), start)
+    I.refresh_all(whole, posts, comments, **mode)
+
+    wh = _warehouse(spark, store, start)
+    I.refresh_all(wh, posts, comments, stop_after=1, **mode)
+    wh.stage_posts(posts)
+    urls = spark.createDataFrame([(f"https://p.example/p3{k}/",) for k in range(3)], "url string")
+    with monkeypatch.context() as m:
+        def stop(*a, **k):
+            raise RuntimeError("stopped")
+
+        name = {"posts": "write_load", "log of posts": "write_log"}.get(stopped_before)
+        if name:
+            m.setattr(wh.store if name == "write_load" else wh, name, stop)
+            m.setattr(wh.store if name == "write_load" else wh, "write_partitions" if name == "write_load" else "write_logs", stop)
+            with pytest.raises(RuntimeError):
+                I.post_refresh(wh, 3, mode.get("mode", "high_water"))
+        else:
+            I.replay_batch(wh, 3, urls, dt.datetime(2024, 1, 9))
+            m.setattr(wh, "write_log", stop)
+            if stopped_before == "log of comments":
+                wh.ingest_comments(comments)
+                with pytest.raises(RuntimeError):
+                    I.comment_refresh(wh, 3, dedupe=mode.get("dedupe", False))
+    I.replay_batch(wh, 3, urls, dt.datetime(2024, 1, 9))
+    for _ in range(2):
+        I.refresh_all(wh, posts, comments, **mode)
+        assert _stored(wh) == _stored(whole)
+
+
+def test_recovery_can_be_stopped(spark, store, sf01):
+    from emolens.plans import loads
+
+    whole = loads.recover_and_refresh(spark, sf01).collect()
+    loads.recover_and_refresh(spark, sf01, store=store, stop_after=0)
+    loads.recover_and_refresh(spark, sf01, store=store, stop_after=1)
+    again = loads.recover_and_refresh(spark, sf01, store=store).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, whole))
+    refreshed = loads.refresh_all_batches(spark, sf01).drop("scheduleTime").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, refreshed))
