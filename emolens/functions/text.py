@@ -41,6 +41,11 @@ def han_chars(text) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(HAN_CLASS), 0)
 
 
+def han_pairs(text) -> Column:
+    """Every two neighbouring U+4E00..U+9FA5 characters of ``text``, overlapping ones included."""
+    return F.regexp_extract_all(_col(text), F.lit(f"(?=({HAN_CLASS}{{2}}))"), 1)
+
+
 def code_points(text) -> Column:
     """Every code point of ``text`` as an array of one-character strings."""
     return F.regexp_extract_all(_col(text), F.lit(ANY_CODE_POINT), 0)

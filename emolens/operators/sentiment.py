@@ -14,7 +14,7 @@ or shuffling texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions import text as T
@@ -175,6 +175,44 @@ def significant_emojis(sentiment_rows: DataFrame, min_count: int = 100, exclude=
     )
 
 
+def emoji_context_terms(scorable: DataFrame, significant: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` two-character Chinese terms most strongly tied to each significant emoji.
+
+    Emoji and terms count once per text.  Their tie is the log-likelihood ratio of the four counts of texts with and without
+    either; only terms that are more frequent with the emoji than without it are ranked.  Terms are paired with emoji
+    inside each text, so counting shuffles sums by (emoji, term) and never gathers the texts of one emoji.
+
+    Returns ``emoji, rank, term, texts, score``.
+    """
+    texts = scorable.select(F.array_distinct("emoji_arr").alias("emojis"), F.array_distinct(T.han_pairs("text")).alias("terms"))
+    chosen = significant.agg(F.collect_list("emoji")).scalar()  # at most one per emoji code point
+    pairs = (
+        texts.select(F.explode(F.array_intersect("emojis", chosen)).alias("emoji"), "terms")
+        .select("emoji", F.explode("terms").alias("term"))
+        .groupBy("emoji", "term")
+        .agg(F.count("*").alias("x"))
+    )
+    with_term = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("c"))
+    n, x, a, c = scorable.agg(F.count("*")).scalar(), F.col("x"), F.col("a"), F.col("c")
+
+    def cell(both, row, column):
+        return F.when(both > 0, both * F.ln(both * F.col("n") / (row * column))).otherwise(0.0)
+
+    rest = F.col("n") - a, F.col("n") - c
+    score = 2 * (cell(x, a, c) + cell(a - x, a, rest[1]) + cell(c - x, rest[0], c) + cell(rest[0] - c + x, *rest))
+    strongest = Window.partitionBy("emoji").orderBy(F.round("score", 6).desc(), "term")
+    return (
+        pairs.join(with_term, "term")
+        .join(F.broadcast(significant.select("emoji", F.col("text_count").alias("a"))), "emoji")
+        .withColumn("n", n)
+        .where(x * F.col("n") > a * c)
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(strongest))
+        .where(F.col("rank") <= k)
+        .select("emoji", "rank", "term", x.alias("texts"), "score")
+    )
+
+
 def significant_emoji_rows(sentiment_rows: DataFrame, significant: DataFrame) -> DataFrame:
     """Sentiment rows whose emoji is significant.  The significant set is at most the emoji
     vocabulary (1,386 code points), so it is broadcast."""

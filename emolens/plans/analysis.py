@@ -94,6 +94,12 @@ def significant_emoji_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.significant_emoji_rows(rows, S.significant_emojis(rows))
 
 
+def emoji_context_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What people write about when they use an emoji: the terms most strongly tied to each significant one."""
+    texts = C.scorable_texts(common.texts(spark, data_dir))
+    return S.emoji_context_terms(texts, significant_emojis(spark, data_dir).checkpoint(), k)
+
+
 def emoji_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered pairs of different significant emoji."""
     return S.emoji_candidate_pairs(significant_emojis(spark, data_dir))
@@ -334,3 +340,29 @@ SELECT hashtag, count(*) AS texts, avg(sentiment_score) AS mean_score
 FROM scored JOIN tags ON url = postUrl
 GROUP BY hashtag
 """
+
+EMOJI_CONTEXT_TERMS_SQL = f"""
+WITH {TEXT_CORPUS_CTE}, significant AS ({SIGNIFICANT_EMOJIS_SQL}), terms AS (
+    SELECT DISTINCT text_id, substr(text, i, 2) AS term
+    FROM (SELECT text_id, text, unnest(range(1, length(text))) AS i FROM scorable)
+    WHERE regexp_full_match(substr(text, i, 2), '{HAN_CLASS}{{2}}')
+), emojis AS (
+    SELECT text_id, emoji FROM (SELECT text_id, unnest(list_distinct(emoji_arr)) AS emoji FROM scorable)
+    WHERE emoji IN (SELECT emoji FROM significant)
+), cells AS (
+    SELECT p.*, s.text_count AS a, t.c, (SELECT count(*) FROM scorable) AS n
+    FROM (SELECT emoji, term, count(*) AS x FROM emojis JOIN terms USING (text_id) GROUP BY emoji, term) p
+    JOIN significant s ON s.emoji = p.emoji JOIN (SELECT term, count(*) AS c FROM terms GROUP BY term) t ON t.term = p.term
+), scored AS (
+    SELECT emoji, term, x AS texts,
+           2 * (x * ln(x * n / (a * c))
+                + CASE WHEN a > x THEN (a - x) * ln((a - x) * n / (a * (n - c))) ELSE 0 END
+                + CASE WHEN c > x THEN (c - x) * ln((c - x) * n / ((n - a) * c)) ELSE 0 END
+                + CASE WHEN n - a - c + x > 0 THEN (n - a - c + x) * ln((n - a - c + x) * n / ((n - a) * (n - c))) ELSE 0 END) AS score
+    FROM cells WHERE x * n > a * c
+)
+SELECT * FROM (
+    SELECT emoji, CAST(row_number() OVER (PARTITION BY emoji ORDER BY round(score, 6) DESC, term) AS INTEGER) AS rank, term, texts, score
+    FROM scored
+) WHERE rank <= 10
+"""

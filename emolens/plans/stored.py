@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emolens.functions.emoji_set import EMOJI_CLASS_RE2, NOT_HAN_CLASS
 from emolens.operators import accounts as A
+from emolens.operators import audiences as W
 from emolens.operators import audits as U
 from emolens.operators import corpus as C
 from emolens.operators import sentiment as S
@@ -82,6 +83,12 @@ def approx_comment_likes_percentiles(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def similar_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each account the ``k`` others whose commenters are most nearly the same people."""
+    posts, comments = _posts(spark, data_dir, ["url", "ownerUsername"]), _comments(spark, data_dir, ["postUrl", "ownerUsername"])
+    return W.similar_audiences(W.audiences(posts, comments), k)
+
+
 def emoji_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emoji usage and mean sentiment by the ranking category of the text's post owner."""
     common.prepare(spark)
@@ -235,3 +242,29 @@ SELECT ownerUsername, n,
 FROM ranked
 GROUP BY ownerUsername, n
 """
+
+AUDIENCES_CTE = """
+members AS (
+    SELECT DISTINCT p.ownerUsername AS account, c.ownerUsername AS person
+    FROM (SELECT DISTINCT url, ownerUsername FROM posts) p JOIN (SELECT DISTINCT postUrl, ownerUsername FROM comments) c
+        ON c.postUrl = p.url
+)
+"""
+
+SIMILAR_AUDIENCES_SQL = f"""
+WITH {AUDIENCES_CTE}, sizes AS (
+    SELECT account, count(*) AS size FROM members GROUP BY account
+), pairs AS (
+    SELECT a.account, b.account AS similar_account, count(*) AS shared
+    FROM members a JOIN members b ON a.person = b.person AND a.account <> b.account
+    GROUP BY a.account, b.account
+), compared AS (
+    SELECT p.*, p.shared / (a.size + b.size - p.shared) AS similarity
+    FROM pairs p JOIN sizes a ON a.account = p.account JOIN sizes b ON b.account = p.similar_account
+)
+SELECT * FROM (
+    SELECT account, CAST(row_number() OVER (PARTITION BY account ORDER BY similarity DESC, similar_account) AS INTEGER) AS rank,
+           similar_account, shared, similarity
+    FROM compared
+) WHERE rank <= 10
+"""

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emolens.functions.emoji_set import EMOJI_CLASS_RE2
+from emolens.functions.emoji_set import EMOJI_CLASS_RE2, HAN_CLASS
+from emolens.operators import sentiment as S
 from emolens.plans import common, loads
+from emolens.plans.analysis import NAIVE_BAYES_CTE
 from emolens.streaming import landing as L
 
 
@@ -20,10 +22,10 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str, store=None) -> Dat
     return wh.log().select("type", "batch_id", "beforeCount", "newRows", "afterCount", "scheduleTime")
 
 
-def _maintained(spark, data_dir, job, aggregate, store):
+def _maintained(spark, data_dir, job, aggregate, store, inputs=()):
     common.prepare(spark)
     root = common.store_for(spark, job, store).root
-    return L.maintained(spark, data_dir, aggregate, f"{root}/{job}", f"{root}/_checkpoint_{job}")
+    return L.maintained(spark, data_dir, aggregate, f"{root}/{job}", f"{root}/_checkpoint_{job}", inputs=inputs)
 
 
 def comment_emoji_count_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
@@ -36,6 +38,14 @@ def hourly_emoji_trend_stream(spark: SparkSession, data_dir: str, store=None) ->
     return _maintained(spark, data_dir, "hourly_emoji_trend_stream", "hourly_emoji_counts", store)
 
 
+def comment_sentiment_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+    """The mood under each post while comments arrive: scored comments and their mean sentiment.
+
+    The model is fitted on the labelled texts at the start of each run, and scores the comments that the run reads."""
+    model = S.sentiment_model(common.labelled(spark, data_dir))
+    return _maintained(spark, data_dir, "comment_sentiment_stream", "comment_sentiment", store, (model,))
+
+
 def post_first_seen_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """When each landed post was first seen and how often it was fetched."""
     return _maintained(spark, data_dir, "post_first_seen_stream", "post_first_seen", store)
@@ -72,3 +82,19 @@ SELECT id, min(batch_id) AS first_batch_id, arg_min(fetched_at, batch_id) AS fir
 FROM post_records WHERE id IS NOT NULL
 GROUP BY id
 """
+
+COMMENT_SENTIMENT_SQL = f"""
+WITH comment_records AS ({loads.COMMENT_RECORDS_SQL}), train AS (
+    SELECT label, text FROM labelled_texts WHERE text IS NOT NULL AND label IN (0, 1)
+), {NAIVE_BAYES_CTE}, texts AS (
+    SELECT row_number() OVER () AS record_no, postUrl, regexp_extract_all(text, '{HAN_CLASS}') AS tokens
+    FROM comment_records
+    WHERE postUrl IS NOT NULL AND regexp_matches(text, '{EMOJI_CLASS_RE2}') AND regexp_matches(text, '{HAN_CLASS}')
+), scored AS (
+    SELECT t.record_no, any_value(t.postUrl) AS postUrl,
+           1.0 / (1.0 + exp(-((SELECT weight FROM model WHERE token IS NULL) + sum(coalesce(m.weight, 0.0))))) AS score
+    FROM (SELECT record_no, postUrl, unnest(tokens) AS token FROM texts) t LEFT JOIN model m ON m.token = t.token
+    GROUP BY t.record_no
+)
+SELECT postUrl, count(*) AS records, avg(score) AS mean_score FROM scored GROUP BY postUrl
+"""

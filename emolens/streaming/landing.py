@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emolens.functions import text as T
+from emolens.operators import corpus as C
 from emolens.operators import incremental as I
+from emolens.operators import sentiment as S
 from emolens.sources import records as RC
 from emolens.sources.schemas import LANDED
 from emolens.streaming.sinks import changelog_writer, read_latest
@@ -158,15 +160,25 @@ def post_first_seen(fetches: DataFrame) -> DataFrame:
     )
 
 
+def comment_sentiment(valid_comments: DataFrame, model: DataFrame) -> DataFrame:
+    """Per post: number of comments with emoji and Chinese text, and the sum of their sentiment scores.
+
+    Sums can be continued by later files, which means cannot."""
+    texts = C.scorable_texts(valid_comments.where(F.col("postUrl").isNotNull())).select("postUrl", T.han_only("text").alias("han"))
+    return S.score_column(texts, model, "han").groupBy("postUrl").agg(
+        F.count("*").alias("records"), F.sum("sentiment_score").alias("total")
+    )
+
+
 def maintained(spark: SparkSession, landing: str, aggregate, out_path: str, checkpoint: str,
-               max_files: int | None = None) -> DataFrame:
+               max_files: int | None = None, inputs: tuple = ()) -> DataFrame:
     """Bring an aggregate up to date with all files of the landing folder and return it.
 
-    ``aggregate`` is one of :data:`AGGREGATES`.  A later run with the same ``checkpoint`` and ``out_path`` reads
+    ``aggregate`` is one of :data:`AGGREGATES`, and ``inputs`` what it needs besides the records.  A later run with the same ``checkpoint`` and ``out_path`` reads
     only new files.
     """
     table, ingest, build, keys, report = AGGREGATES[aggregate]
-    rows = build(ingest(landing_stream(spark, landing, table, max_files))[0])
+    rows = build(ingest(landing_stream(spark, landing, table, max_files))[0], *inputs)
     _run(rows.writeStream.outputMode("update").foreachBatch(changelog_writer(out_path)), checkpoint)
     return report(read_latest(spark, out_path, keys, rows.schema))
 
@@ -178,4 +190,8 @@ AGGREGATES = {
         "comment_batches", RC.ingest_comments, hourly_emoji_counts, ["window_start", "emoji"], lambda df: df
     ),
     "post_first_seen": ("post_batches", RC.ingest_posts, post_fetches, ["id", "batch_id"], post_first_seen),
+    "comment_sentiment": (
+        "comment_batches", RC.ingest_comments, comment_sentiment, ["postUrl"],
+        lambda df: df.select("postUrl", "records", (F.col("total") / F.col("records")).alias("mean_score")),
+    ),
 }

@@ -27,6 +27,9 @@ CASES = {
     "top_commenters": (stored.top_commenters, stored.MOST_ACTIVE_COMMENTERS_SQL),
     "repeated_comment_texts": (stored.repeated_comment_texts, stored.REPEATED_TEXTS_ACROSS_POSTS_SQL),
     "approx_comment_likes_percentiles": (stored.approx_comment_likes_percentiles, stored.COMMENT_LIKES_PERCENTILES_SQL),
+    "similar_audiences": (stored.similar_audiences, stored.SIMILAR_AUDIENCES_SQL),
+    "emoji_context_terms": (analysis.emoji_context_terms, analysis.EMOJI_CONTEXT_TERMS_SQL),
+    "comment_sentiment_stream": (streams.comment_sentiment_stream, streams.COMMENT_SENTIMENT_SQL),
     "text_corpus_build": (analysis.text_corpus_build, analysis.TEXT_CORPUS_SQL),
     "scorable_texts": (analysis.scorable_texts, analysis.SCORABLE_TEXTS_SQL),
     "sentiment_model_training": (analysis.sentiment_model_training, analysis.NAIVE_BAYES_MODEL_SQL),
