@@ -41,6 +41,10 @@ def item_counts(baskets_df: DataFrame) -> DataFrame:
     return baskets_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("count"))
 
 
+#: More than there are emoji, so no sequence is too long.
+MAX_EMOJI = 2000
+
+
 def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.001, max_len: int = 2) -> DataFrame:
     """Frequent sets of one or two emoji: items, length, count, support."""
     if max_len > 2:
@@ -107,6 +111,36 @@ def frequent_itemsets_any_length(baskets_df: DataFrame, min_support: float = 0.0
     )
 
 
+def frequent_sequences(emoji_texts: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Orders in which emoji are combined: sequences of two and more different emoji in at least ``min_support`` of the texts.
+
+    The emoji of a text are ordered by where each first occurs, and others may stand between.  Returns ``sequence`` (joined with
+    ``", "``), ``length``, ``count``, ``support`` and ``order_share``, the part that this order has among the texts with all of them.
+    """
+    from pyspark.ml.fpm import PrefixSpan
+
+    empty = "sequence string, length int, count bigint, support double, order_share double"
+    texts = emoji_texts.select(F.array_distinct("emoji_arr").alias("items")).checkpoint()
+    n_rows = texts.count()
+    if n_rows == 0:
+        return emoji_texts.sparkSession.createDataFrame([], empty)
+    num, den = _as_fraction(min_support)
+    min_count = max(1, -(-num * n_rows // den))  # ceil(min_support * N), exact
+    spans = PrefixSpan(minSupport=(min_count - 0.5) / n_rows, maxPatternLength=MAX_EMOJI, sequenceCol="steps")
+    steps = texts.where(F.size("items") > 1).select(F.transform("items", lambda e: F.array(e)).alias("steps"))
+    # The share is taken of all texts, so texts with a single emoji stay in as empty sequences.
+    found = spans.findFrequentSequentialPatterns(steps.unionByName(texts.where(F.size("items") <= 1).select(F.array().cast("array<array<string>>").alias("steps"))))
+    orders = found.where(F.size("sequence") > 1).select(F.flatten("sequence").alias("emojis"), "freq")
+    sets = frequent_itemsets_any_length(texts, min_support).select("items", F.col("count").alias("in_any_order"))
+    return orders.withColumn("items", T.itemset_label("emojis")).join(sets, "items").select(
+        F.array_join("emojis", ", ").alias("sequence"),
+        F.size("emojis").alias("length"),
+        F.col("freq").alias("count"),
+        (F.col("freq") / F.lit(float(n_rows))).alias("support"),
+        (F.col("freq") / F.col("in_any_order")).alias("order_share"),
+    )
+
+
 def _metrics(df: DataFrame, n) -> DataFrame:
     """Rule metrics from counts a (antecedent), c (consequent), x (both) and N."""
     a, c, x = (F.col(k).cast("double") for k in ("a", "c", "x"))

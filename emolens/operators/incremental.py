@@ -578,6 +578,35 @@ def engagement_growth(ingested: DataFrame) -> DataFrame:
     )
 
 
+def with_post_versions(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each comment with its post as it stood when the comment was written.
+
+    The version is the last one fetched by then or, for an older comment, the first one, with ``known_then`` false.  Of versions
+    fetched at the same time the one with the greatest counts is taken.  Comments without a time or a known post keep nulls.
+
+    A post has one version per run that fetched it.  Only their times are gathered, to find the one that applies, and
+    a join on url and time adds its columns; both joins have unique keys on the side of the posts.
+    """
+    counts = F.struct("commentsCount", "likesCount", "caption")
+    versions = posts.where("url is not null").groupBy("url", F.col("fetched_at").alias("version_at")).agg(F.max(counts).alias("v"))
+    versions = versions.withColumnRenamed("url", "postUrl")
+    times = versions.groupBy("postUrl").agg(F.array_sort(F.collect_list("version_at")).alias("times"))
+    before = F.array_max(F.filter("times", lambda t: t <= F.col("timestamp")))
+    version = F.when(F.col("timestamp").isNotNull(), F.coalesce(before, F.get("times", F.lit(0))))
+    return (
+        comments.join(times, "postUrl", "left")
+        .withColumn("version_at", version)
+        .join(versions, ["postUrl", "version_at"], "left")
+        .select(
+            *("postUrl", "id", "text", "timestamp", "version_at"),
+            F.col("v.caption").alias("caption"),
+            F.col("v.commentsCount").alias("post_comments"),
+            F.col("v.likesCount").alias("post_likes"),
+            (F.col("version_at") <= F.col("timestamp")).alias("known_then"),
+        )
+    )
+
+
 def stage_report(wh: Warehouse) -> DataFrame:
     """Per batch and kind: staged (valid) rows, quarantined rows, distinct non-null ids."""
     def side(kind, valid, bad):

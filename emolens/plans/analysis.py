@@ -47,27 +47,29 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sentiment_table(spark: SparkSession, data_dir: str, st: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Write raw_text, score, write sentiment_analysis; return (stored corpus, stored rows)."""
-    stored_corpus = st.overwrite(common.corpus(spark, data_dir), "raw_text")
-    rows = S.sentiment_by_emoji(_scored(spark, stored_corpus, data_dir))
-    return stored_corpus, st.overwrite(rows, "sentiment_analysis")
+def write_sentiment_tables(corpus: DataFrame, labelled: DataFrame, st: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Write ``raw_text``, score it and write ``sentiment_analysis``; returns both as stored."""
+    stored_corpus = st.overwrite(corpus, "raw_text")
+    scored = S.sentiment_scores(C.scorable_texts(stored_corpus), S.sentiment_model(labelled))
+    return stored_corpus, st.overwrite(S.sentiment_by_emoji(scored), "sentiment_analysis")
+
+
+def _sentiment_table(spark: SparkSession, data_dir: str, st: TableStore) -> DataFrame:
+    return write_sentiment_tables(common.corpus(spark, data_dir), common.labelled(spark, data_dir), st)[1]
 
 
 def sentiment_analysis_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write and return the sentiment table: one row per scored text and distinct emoji."""
     common.prepare(spark)
     st = common.store_for(spark, "sentiment_analysis_table", store)
-    _, rows = _sentiment_table(spark, data_dir, st)
-    return rows
+    return _sentiment_table(spark, data_dir, st)
 
 
 def emoji_sentiment(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Flagship: per emoji, the number of scored texts using it and their mean sentiment."""
     common.prepare(spark)
     st = common.store_for(spark, "emoji_sentiment", store)
-    _, rows = _sentiment_table(spark, data_dir, st)
-    return S.emoji_sentiment(rows)
+    return S.emoji_sentiment(_sentiment_table(spark, data_dir, st))
 
 
 def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,11 @@ def post_engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.engagement_growth(post_records_ingest(spark, data_dir))
 
 
+def comment_post_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed comment with the caption and counts that its post had when the comment was written."""
+    return I.with_post_versions(comment_records_ingest(spark, data_dir), post_records_ingest(spark, data_dir))
+
+
 def replay_last_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None, urls: DataFrame | None = None,
                       store=None, run_time=None) -> DataFrame:
     """Recover an interrupted post load of batch B (default: the last landed batch).
@@ -450,3 +455,24 @@ WITH post_records AS ({POST_RECORDS_SQL}), fetches AS (
 )
 SELECT * EXCLUDE (hours), CASE WHEN hours > 0 THEN comments_gained / hours END AS comments_per_hour FROM pairs
 """
+
+COMMENT_POST_VERSION_SQL = f"""
+WITH post_records AS ({POST_RECORDS_SQL}), comment_records AS ({COMMENT_RECORDS_SQL}), versions AS (
+    SELECT * FROM (
+        SELECT url, fetched_at, caption, commentsCount, likesCount,
+               row_number() OVER (PARTITION BY url, fetched_at ORDER BY commentsCount DESC NULLS LAST, likesCount DESC NULLS LAST,
+                                                                        caption DESC NULLS LAST) AS pick
+        FROM post_records
+    ) WHERE pick = 1
+), comments_in AS (
+    SELECT row_number() OVER () AS comment_no, * EXCLUDE (fetched_at) FROM comment_records
+), paired AS (
+    SELECT c.comment_no, v.*, v.fetched_at <= c.timestamp AS known_then,
+           row_number() OVER (PARTITION BY c.comment_no ORDER BY v.fetched_at <= c.timestamp DESC,
+                              CASE WHEN v.fetched_at <= c.timestamp THEN -epoch_us(v.fetched_at) ELSE epoch_us(v.fetched_at) END) AS best
+    FROM comments_in c JOIN versions v ON v.url = c.postUrl WHERE c.timestamp IS NOT NULL
+)
+SELECT c.postUrl, c.id, c.text, c.timestamp, p.fetched_at AS version_at, p.caption, p.commentsCount AS post_comments,
+       p.likesCount AS post_likes, p.known_then
+FROM comments_in c LEFT JOIN paired p ON p.comment_no = c.comment_no AND p.best = 1
+"""

@@ -108,15 +108,25 @@ def emoji_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_analysis_job(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                         min_support: float = 0.001, min_lift: float = 0.8) -> DataFrame:
     """Write the basket matrix (``onehot``) and the rules (``basket_analysis``); return the rules."""
-    common.prepare(spark)
-    st = common.store_for(spark, "basket_analysis_job", store)
-    stored = st.overwrite(_baskets(spark, data_dir), "baskets")
+    return write_basket_tables(
+        _numbered_emoji_texts(spark, data_dir), common.store_for(spark, "basket_analysis_job", store), min_support, min_lift
+    )
+
+
+def write_basket_tables(emoji_texts: DataFrame, st: TableStore, min_support: float = 0.001, min_lift: float = 0.8) -> DataFrame:
+    """Write ``baskets``, ``onehot`` and ``basket_analysis`` from texts with emoji; returns the last as stored."""
+    stored = st.overwrite(B.baskets(emoji_texts), "baskets")
     st.overwrite(B.onehot_matrix(stored), "onehot")
     n = stored.agg(F.count("*")).scalar()
     itemsets = B.frequent_itemsets(stored, min_support, 2)
     return st.overwrite(B.association_rules(itemsets, n, min_lift), "basket_analysis")
 
 
+def frequent_emoji_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
+    """The order in which people combine emoji, and how fixed it is."""
+    return B.frequent_sequences(_emoji_texts(spark, data_dir), min_support)
+
+
 def emoji_itemsets_any_length(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
     """Frequent emoji sets of any size."""
     return B.frequent_itemsets_any_length(_unnumbered_baskets(spark, data_dir), min_support)

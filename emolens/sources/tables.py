@@ -102,6 +102,37 @@ class TableStore:
         return self.read(name, full).where(F.col(LOAD_COL) == load_id)
 
 
+class ResultTables:
+    """Result tables of a recurring job that are replaced as a set.
+
+    There are two sets.  A run writes the one that is not in use and then publishes it with a single row, so readers see
+    either all old tables or all new ones, and those that are reading keep their files until the run after the next.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def _version(self) -> int:
+        return self.store.read("published_results", StructType().add("version", "long")).agg({"version": "max"}).first()[0] or 0
+
+    def _set(self, version: int) -> TableStore:
+        return TableStore(self.store.spark, self.store.path(f"results_{version % 2}"))
+
+    def new(self) -> TableStore:
+        """Where the next set is to be written."""
+        return self._set(self._version() + 1)
+
+    def publish(self) -> TableStore:
+        """Make the set that was written the current one and return it."""
+        version = self._version() + 1
+        self.store.write_load(self.store.spark.range(version, version + 1).toDF("version"), "published_results", f"{version:012d}")
+        return self._set(version)
+
+    def current(self) -> TableStore:
+        """The tables that were published last."""
+        return self._set(self._version())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's default parallelism when it has fewer partitions.
 

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from emolens.plans import analysis, loads, reports, stored, streams
+from emolens.plans import analysis, loads, recurring, reports, stored, streams
 
 CASES = {
     "account_latest_post": (stored.account_latest_post, stored.LATEST_POST_PER_ACCOUNT_SQL),
@@ -30,6 +30,9 @@ CASES = {
     "similar_audiences": (stored.similar_audiences, stored.SIMILAR_AUDIENCES_SQL),
     "emoji_context_terms": (analysis.emoji_context_terms, analysis.EMOJI_CONTEXT_TERMS_SQL),
     "comment_sentiment_stream": (streams.comment_sentiment_stream, streams.COMMENT_SENTIMENT_SQL),
+    "comment_post_version": (loads.comment_post_version, loads.COMMENT_POST_VERSION_SQL),
+    "refresh_and_report": (recurring.refresh_and_report, recurring.REFRESHED_EMOJI_REPORT_SQL),
+    "emoji_totals_by_load": (recurring.emoji_totals_by_load, recurring.EMOJI_TOTALS_BY_LOAD_SQL),
     "text_corpus_build": (analysis.text_corpus_build, analysis.TEXT_CORPUS_SQL),
     "scorable_texts": (analysis.scorable_texts, analysis.SCORABLE_TEXTS_SQL),
     "sentiment_model_training": (analysis.sentiment_model_training, analysis.NAIVE_BAYES_MODEL_SQL),
