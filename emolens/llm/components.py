@@ -1,10 +1,7 @@
-"""Connected components of links, over the cluster and within one block of items."""
+"""Connected components of links."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,23 +39,3 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-
-
-def block_components(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Component number of each of ``count`` items held in memory.
-
-    ``linked(i, others)`` tells which of ``others`` item ``i`` links with.  An item is compared only
-    with those not yet reached, so a group of copies is used up after a few comparisons.
-    """
-    component = np.full(count, -1)
-    rest = np.arange(count)
-    while len(rest):
-        first, rest = rest[0], rest[1:]
-        component[first] = first
-        queue = [first]
-        while queue and len(rest):
-            found = linked(int(queue.pop()), rest)
-            component[rest[found]] = first
-            queue.extend(rest[found].tolist())
-            rest = rest[~found]
-    return component

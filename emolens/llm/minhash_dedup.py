@@ -4,7 +4,8 @@
 2. A sketch of each class is cut into bands; classes that agree on a whole band fall into one
    coarse group.  Number and height of the bands follow from the lowest similarity that counts:
    a pair that has just that shares no band with a probability of 1 in 20,000 at most.
-3. Within its group every class is compared on full sets, and only confirmed links count.
+3. Within its group a class is compared on full sets with those that share a band with it, and only
+   confirmed links count.
 
 A coarse group that is too large for one task is cut into parts, and each pair of parts becomes a
 task of its own.  Tasks return at most one link per class, however many links they confirm.
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emolens.llm.components import block_components, connected_components
+from emolens.llm.components import connected_components
 from emolens.llm.text_arrays import mixed, shingle_sets
 from emolens.llm.workspace import documents, group_bounds, stored, whole_groups
 
@@ -97,7 +98,7 @@ def _with_sets(width: int):
         for batch in batches:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.large_binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("blocks"), sets.cast(pa.binary())], ["doc_id", "blocks", "shingles"]
+                [*(batch.column(c) for c in ("doc_id", "bands", "blocks")), sets.cast(pa.binary())], ["doc_id", "bands", "blocks", "shingles"]
             )
 
     return rows
@@ -109,28 +110,43 @@ class _SharedShingles:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
-        self.numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        self.ends = np.cumsum(self.sizes)
-        self.marked = np.zeros(int(self.numbers.max()) + 1, bool)
-        self._keep(np.arange(len(sets)))
-
-    def elements(self, item: int) -> np.ndarray:
-        return self.numbers[self.ends[item] - self.sizes[item] : self.ends[item]]
-
-    def _keep(self, items: np.ndarray) -> None:
-        self.items = items
-        self.held = np.concatenate([self.elements(i) for i in items.tolist()])
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes[items])[:-1]])
+        self.sets = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(self.sizes)[:-1])
+        self.marked = np.zeros(1 + max(int(s.max()) for s in self.sets), bool)
 
     def __call__(self, item: int, others: np.ndarray) -> np.ndarray:
-        if len(others) < 0.7 * len(self.items):
-            self._keep(others)
-        own = self.elements(item)
+        own, sizes = self.sets[item], self.sizes[others]
         self.marked[own] = True
-        shared = np.add.reduceat(self.marked[self.held], self.starts, dtype=np.int64)
+        held = np.concatenate([self.sets[i] for i in others.tolist()])
+        shared = np.add.reduceat(self.marked[held], np.cumsum(sizes) - sizes, dtype=np.int64)
         self.marked[own] = False
-        shared = shared[np.searchsorted(self.items, others)]
-        return 100 * shared >= self.percent * (self.sizes[item] + self.sizes[others] - shared)
+        return 100 * shared >= self.percent * (self.sizes[item] + sizes - shared)
+
+
+def linked_in_block(sets: list[np.ndarray], bands: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of a block the number of the first one that it is linked with, directly or through others.
+
+    ``bands`` has a row per set.  Only sets that agree on a band are compared, and those that have been reached drop out, so
+    that a group of copies is used up after a few comparisons and a chain of loosely related sets takes few in all.
+    """
+    buckets = np.unique(bands, return_inverse=True)[1].reshape(bands.shape)
+    order = np.argsort(buckets, axis=None, kind="stable")
+    waiting = np.split(order // bands.shape[1], np.cumsum(np.bincount(buckets.reshape(-1)))[:-1])
+    enough, component, reached = _SharedShingles(sets, percent), np.arange(len(sets)), np.zeros(len(sets), bool)
+    for first in range(len(sets)):
+        if reached[first]:
+            continue
+        reached[first], queue = True, [first]
+        while queue:
+            item, near = queue.pop(), []
+            for bucket in buckets[item].tolist():
+                waiting[bucket] = waiting[bucket][~reached[waiting[bucket]]]
+                near.append(waiting[bucket])
+            others = np.unique(np.concatenate(near))
+            if len(others):
+                found = others[enough(item, others)]
+                component[found], reached[found] = first, True
+                queue += found.tolist()
+    return component
 
 
 def _confirmed(percent: int):
@@ -141,7 +157,8 @@ def _confirmed(percent: int):
                 if end - start < 2:
                     continue
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"].slice(start, end - start)]
-                component = block_components(len(sets), _SharedShingles(sets, percent))
+                bands = table["bands"].slice(start, end - start).combine_chunks().flatten().to_numpy()
+                component = linked_in_block(sets, bands.reshape(len(sets), -1), percent)
                 linked = np.flatnonzero(component != np.arange(len(sets)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[start:end][linked]), pa.array(ids[start:end][component[linked]])], ["a", "b"]
@@ -177,7 +194,7 @@ def near_duplicates(
         bands.join(stored(lowest, "shared-bands"), "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b")
     )
 
-    members = coarse.join(first.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
+    members = coarse.join(first.select(F.col("doc_id").alias("node"), "n_shingles", "bands").dropDuplicates(["node"]), "node")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / F.lit(part_shingles)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -187,11 +204,13 @@ def near_duplicates(
             lambda x: F.xxhash64("component", F.least(x, "part"), F.greatest(x, "part")),
         )
     )
-    placed = members.join(parts, "component").withColumn("part", part).select(F.col("node").alias("doc_id"), blocks.alias("blocks"))
+    placed = members.join(parts, "component").withColumn("part", part).select(
+        F.col("node").alias("doc_id"), "bands", blocks.alias("blocks")
+    )
     links = (
         docs.join(placed, "doc_id")
-        .mapInArrow(_with_sets(width), "doc_id long, blocks array<long>, shingles binary")
-        .select("doc_id", F.explode("blocks").alias("block"), "shingles")
+        .mapInArrow(_with_sets(width), "doc_id long, bands array<long>, blocks array<long>, shingles binary")
+        .select("doc_id", "bands", F.explode("blocks").alias("block"), "shingles")
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_confirmed(percent), "a long, b long")

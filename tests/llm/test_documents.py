@@ -284,3 +284,14 @@ def test_digests_of_the_document_queries(spark, sf001):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids = library.encode(texts[token.doc_id], add_special_tokens=False).ids + [1]
     assert (token.start, token.n_tokens, token.ids_crc32) == (0, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+def test_chained_sets_are_compared_in_proportion(monkeypatch):
+    sets = [np.arange(50 * k, 50 * k + 100, dtype=np.uint64) for k in range(400)]  # each shares half with the next
+    sets += [sets[0][:95], sets[7]]
+    sketches = minhash_dedup.similarity_sketches(sets, 126).reshape(len(sets), 21, 6)
+    bands = (sketches * np.arange(1, 7, dtype=np.uint64)).sum(axis=2) * np.uint64(21) + np.arange(21, dtype=np.uint64)
+    compared, compare = [], minhash_dedup._SharedShingles.__call__
+    monkeypatch.setattr(minhash_dedup._SharedShingles, "__call__", lambda self, i, o: compared.append(len(o)) or compare(self, i, o))
+    component = minhash_dedup.linked_in_block(sets, bands, 85)
+    assert component.tolist() == [*range(400), 0, 7] and sum(compared) < 800
