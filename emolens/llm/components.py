@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emolens.llm.workspace import stored
+from emolens.llm.workspace import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,10 +32,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a")
-        links = stored(
+        merged = stored(
             small.select("a", F.col("low").alias("b"))
             .union(small.select(F.col("b").alias("a"), F.col("low").alias("b")))
             .where("a != b")
             .distinct(),
             "links",
         )
+        discard(links)
+        links = merged

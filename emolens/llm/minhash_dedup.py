@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from emolens.llm.components import connected_components
 from emolens.llm.text_arrays import mixed, shingle_sets
-from emolens.llm.workspace import documents, group_bounds, stored, whole_groups
+from emolens.llm.workspace import discard, documents, group_bounds, stored, whole_groups
 
 #: Greatest probability that a pair at the lowest similarity shares no band.
 MISSED = 1 / 20_000
@@ -190,9 +190,11 @@ def near_duplicates(
     bands = first.select("doc_id", F.explode("bands").alias("band"))
     lowest = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # Read from a table and not from its aggregation, the join can split a band that very many share.
+    shared = stored(lowest, "shared-bands")
     coarse = connected_components(
-        bands.join(stored(lowest, "shared-bands"), "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b")
+        bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b")
     )
+    discard(shared)
 
     members = coarse.join(first.select(F.col("doc_id").alias("node"), "n_shingles", "bands").dropDuplicates(["node"]), "node")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / F.lit(part_shingles)).cast("int").alias("parts"))

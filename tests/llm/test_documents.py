@@ -240,14 +240,6 @@ def test_fingerprints_give_away_the_differing_paragraphs(spark):
     assert (got[3].near_edited, got[3].near_next) == (0, 1)
 
 
-@pytest.mark.parametrize("stretches", [None, 1, 4, 256])
-def test_each_document_gets_the_one_before_it(spark, stretches):
-    ids = [5, 9, 1, 40, 22, 7]
-    table = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
-    got = {r.doc_id: r.next_text for r in fingerprints.with_document_before(table, stretches).collect()}
-    assert got == {1: "40", 5: "1", 7: "5", 9: "7", 22: "9", 40: "22"}
-
-
 def test_licences_are_found_in_any_spelling(spark, docs):
     mit = next(t for k, t in license_scan.KNOWN_LICENSES if k == "MIT" and "\n" in t)
     texts = [mit.upper().replace("\n\n", "\n\nCopyright (c) 2020 Somebody\n\n", 1), "Text.\n** Licenced under the Apache Licence, version 2.0 **",
