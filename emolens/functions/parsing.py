@@ -10,7 +10,7 @@ _EDGE_SPACE = r"^\s+|\s+$"
 # A follower count: digits, optional decimals, optional upper-case K or M.
 FOLLOWER_PATTERN = r"^[0-9]+(\.[0-9]+)?[KM]?$"
 # An ISO-8601 instant with 'Z' or a numeric offset.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _col(c) -> Column:

@@ -121,6 +121,7 @@ def test_category_slug(spark, name, slug):
 @pytest.mark.parametrize(
     "text,expected",
     [("2023-07-01T12:34:56.000Z", "2023-07-01 12:34:56"), ("2024-01-02T11:04:05.000+08:00", "2024-01-02 03:04:05"),
+     ("2024-01-01T12:00Z", "2024-01-01 12:00:00"), ("2024-01-01T12:00:30+0800", "2024-01-01 04:00:30"),
      ("soon", None), ("", None), ("1 day ago", None), ("2024-01-02", None), (None, None)],
 )
 def test_iso_instant(spark, text, expected):
