@@ -46,9 +46,10 @@ def rank_number(text) -> Column:
 
 
 def iso_instant(text) -> Column:
-    """ISO-8601 instant text (``...Z`` or ``...+08:00``) as a UTC timestamp; anything else null."""
+    """ISO-8601 instant text (``...Z``, ``...+08:00`` or ``...+0800``, seconds optional) as a UTC timestamp; anything else null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(t, "(T[0-9]{2}:[0-9]{2})([Z+-])", "$1:00$2")
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def category_slug(name) -> Column:
