@@ -46,6 +46,11 @@ def comment_sentiment_stream(spark: SparkSession, data_dir: str, store=None) ->
     return _maintained(spark, data_dir, "comment_sentiment_stream", "comment_sentiment", store, (model,))
 
 
+def comment_bursts(spark: SparkSession, data_dir: str, store=None, gap_minutes: int = 30) -> DataFrame:
+    """When each post draws a rush of comments, kept up to date while they arrive in any order."""
+    return L.comment_bursts(_maintained(spark, data_dir, "comment_bursts", "comment_times", store), gap_minutes)
+
+
 def post_first_seen_stream(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """When each landed post was first seen and how often it was fetched."""
     return _maintained(spark, data_dir, "post_first_seen_stream", "post_first_seen", store)
@@ -83,6 +88,21 @@ FROM post_records WHERE id IS NOT NULL
 GROUP BY id
 """
 
+COMMENT_BURSTS_SQL = f"""
+WITH comment_records AS ({loads.COMMENT_RECORDS_SQL}), steps AS (
+    SELECT postUrl, id, ownerUsername, timestamp,
+           coalesce(timestamp - lag(timestamp) OVER (PARTITION BY postUrl ORDER BY timestamp) <= INTERVAL 30 MINUTE, false) AS joins
+    FROM comment_records WHERE postUrl IS NOT NULL AND id IS NOT NULL AND timestamp IS NOT NULL
+), numbered AS (
+    SELECT *, sum(CASE WHEN joins THEN 0 ELSE 1 END) OVER (PARTITION BY postUrl ORDER BY timestamp, joins
+                                                           ROWS UNBOUNDED PRECEDING) AS burst
+    FROM steps
+)
+SELECT postUrl, min(timestamp) AS burst_start, max(timestamp) AS burst_end,
+       count(DISTINCT id) AS comments, count(DISTINCT ownerUsername) AS commenters
+FROM numbered GROUP BY postUrl, burst
+"""
+
 COMMENT_SENTIMENT_SQL = f"""
 WITH comment_records AS ({loads.COMMENT_RECORDS_SQL}), train AS (
     SELECT label, text FROM labelled_texts WHERE text IS NOT NULL AND label IN (0, 1)

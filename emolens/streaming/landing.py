@@ -7,7 +7,7 @@ may be spread over files that are read at different times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -170,6 +170,42 @@ def comment_sentiment(valid_comments: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def comment_times(valid_comments: DataFrame) -> DataFrame:
+    """Who wrote which comment under which post and when.
+
+    As a set, these rows grow by each comment once, so the stream needs no state of its own."""
+    known = valid_comments.dropna(subset=["postUrl", "id", "timestamp"])
+    return known.select("postUrl", "id", "ownerUsername", "timestamp")
+
+
+def comment_bursts(times: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of comments per post: a comment joins the burst of the one before it if it is at most the gap later.
+
+    ``times`` is a result of :func:`comment_times`.  Comments in the same slot of one gap's length always belong together.  So
+    only the first and last time of each slot are put in order, whose number depends on the time a post is
+    discussed and not on how many comments it draws.
+
+    Returns ``postUrl, burst_start, burst_end, comments, commenters`` with distinct comment ids and known authors.
+    """
+    gap = F.lit(gap_minutes * 60_000_000)
+    micros = F.unix_micros("timestamp")
+    times = times.withColumn("slot", micros - F.pmod(micros, gap))
+    slots = times.groupBy("postUrl", "slot").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    in_order = Window.partitionBy("postUrl").orderBy("slot")
+    joins = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) <= gap
+    starts = slots.withColumn("start", F.when(F.coalesce(joins, F.lit(False)), None).otherwise(F.col("first")))
+    bursts = starts.select("postUrl", "slot", F.max("start").over(in_order).alias("burst_start"))
+    return (
+        times.join(bursts, ["postUrl", "slot"])
+        .groupBy("postUrl", "burst_start")
+        .agg(
+            F.max("timestamp").alias("burst_end"),
+            F.count_distinct("id").alias("comments"),
+            F.count_distinct("ownerUsername").alias("commenters"),
+        )
+    )
+
+
 def maintained(spark: SparkSession, landing: str, aggregate, out_path: str, checkpoint: str,
                max_files: int | None = None, inputs: tuple = ()) -> DataFrame:
     """Bring an aggregate up to date with all files of the landing folder and return it.
@@ -190,6 +226,9 @@ AGGREGATES = {
         "comment_batches", RC.ingest_comments, hourly_emoji_counts, ["window_start", "emoji"], lambda df: df
     ),
     "post_first_seen": ("post_batches", RC.ingest_posts, post_fetches, ["id", "batch_id"], post_first_seen),
+    "comment_times": (
+        "comment_batches", RC.ingest_comments, comment_times, ["postUrl", "id", "ownerUsername", "timestamp"], lambda df: df
+    ),
     "comment_sentiment": (
         "comment_batches", RC.ingest_comments, comment_sentiment, ["postUrl"],
         lambda df: df.select("postUrl", "records", (F.col("total") / F.col("records")).alias("mean_score")),

@@ -34,11 +34,13 @@ def changelog_writer(path: str):
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """The latest row per key of a changelog table (an arg-max that combines map-side).
 
-    With the ``schema`` of its rows, a table that has none yet reads as empty."""
+    With the ``schema`` of its rows, a table that has none yet reads as empty.  Rows that consist of keys only are a set."""
     r = spark.read
     if schema is not None:
         r = r.schema(StructType([*schema.fields, StructField(EPOCH_COL, LongType())]))
     df = r.parquet(path)
     values = [c for c in df.columns if c not in keys and c != EPOCH_COL]
+    if not values:
+        return df.select(*keys).distinct()
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COL)).alias("__v"))
     return best.select(*keys, "__v.*")

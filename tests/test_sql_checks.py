@@ -30,6 +30,7 @@ CASES = {
     "similar_audiences": (stored.similar_audiences, stored.SIMILAR_AUDIENCES_SQL),
     "emoji_context_terms": (analysis.emoji_context_terms, analysis.EMOJI_CONTEXT_TERMS_SQL),
     "comment_sentiment_stream": (streams.comment_sentiment_stream, streams.COMMENT_SENTIMENT_SQL),
+    "comment_bursts": (streams.comment_bursts, streams.COMMENT_BURSTS_SQL),
     "comment_post_version": (loads.comment_post_version, loads.COMMENT_POST_VERSION_SQL),
     "refresh_and_report": (recurring.refresh_and_report, recurring.REFRESHED_EMOJI_REPORT_SQL),
     "emoji_totals_by_load": (recurring.emoji_totals_by_load, recurring.EMOJI_TOTALS_BY_LOAD_SQL),

@@ -108,3 +108,23 @@ def test_first_seen_over_two_runs(spark, store):
     run()
     _write(spark, landing, "post_batches-3", 3, [_post("p1", 1)])
     assert [(r.id, r.first_batch_id, r.fetches, r.records) for r in run().collect()] == [("p1", 2, 2, 3)]
+
+
+def test_late_comment_joins_two_bursts(spark, store):
+    landing = os.path.join(store.root.replace("file:", ""), "landing")
+    os.makedirs(os.path.join(landing, "_tmp"))
+
+    def run():
+        times = L.maintained(spark, landing, "comment_times", store.path("times"), store.path("_ck"))
+        return [(str(r.burst_start)[11:], str(r.burst_end)[11:], r.comments, r.commenters)
+                for r in L.comment_bursts(times).orderBy("burst_start").collect()]
+
+    def at(cid, time, owner):  # a made-up comment
+        return {**_comment(cid, "p1"), "timestamp": f"2024-01-09T{time}Z", "ownerUsername": owner}
+
+    _write(spark, landing, "comment_batches-1", 1, [at("c1", "12:00:00", "a"), at("c1", "12:00:00", "a"), at("c2", "13:00:00", None)])
+    assert run() == [("12:00:00", "12:00:00", 1, 1), ("13:00:00", "13:00:00", 1, 0)]
+    _write(spark, landing, "comment_batches-2", 2, [at("c3", "12:30:00", "a"), at("c4", "13:30:01", "b"), at("c1", "12:00:00", "a")])
+    expected = [("12:00:00", "13:00:00", 3, 1), ("13:30:01", "13:30:01", 1, 1)]
+    assert run() == expected
+    assert run() == expected  # nothing new: nothing changes
