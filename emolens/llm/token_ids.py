@@ -8,7 +8,6 @@ encoded once each and looked up from then on, which gives the ids of the whole t
 from __future__ import annotations
 
 import functools
-import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -20,8 +19,10 @@ from tokenizers import Tokenizer
 from emolens.llm.text_arrays import slices, word_hashes
 
 #: Cells of the table of remembered parts (a power of two), and the ids that it may hold before it starts anew.
-CELLS = 1 << 22
-REMEMBERED_IDS = 1 << 24
+CELLS = 1 << 20
+REMEMBERED_IDS = 1 << 22
+#: Texts are encoded in slices of about so many bytes: the library needs some hundred bytes for each token.
+ENCODED_BYTES = 1 << 18
 
 _RANDOM = np.random.default_rng(20240301)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -62,9 +63,9 @@ class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # other tasks use the other cores
         self.tokenizer = Tokenizer.from_file(path)
-        added = json.loads(self.tokenizer.to_str())["added_tokens"]
+        added = self.tokenizer.get_added_tokens_decoder().values()
         #: Texts with one of these are encoded in one piece.
-        self.undivided = [*(token["content"].encode() for token in added), *_RARE_SPACES]
+        self.undivided = [*(token.content.encode() for token in added), *_RARE_SPACES]
         self._forget()
 
     def _forget(self) -> None:
@@ -156,7 +157,7 @@ def encoder(path: str) -> Encoder:
 
 def encoded(column: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
     """Ids of each text of a column, each followed by ``end_id``; a null text counts as empty."""
-    for _, _, data, offsets in slices(column):
+    for _, _, data, offsets in slices(column, ENCODED_BYTES):
         ids, ends = encoder(path).encode(data, offsets, end_id)
         ids = ids.astype("<u4", copy=False)
         for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
