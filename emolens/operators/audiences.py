@@ -20,6 +20,26 @@ def audiences(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return people.join(owners, "url").select("account", "person").distinct()
 
 
+def retention(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """How many of the people who first commented on an account in one month comment on it in later months.
+
+    Returns ``account, cohort, months_later, people, share``; ``share`` is of all people of the cohort.  Comments are reduced to
+    distinct people per post and month before they are joined.
+    """
+    owners = posts.select("url", F.col("ownerUsername").alias("account")).distinct()
+    people = comments.select(
+        F.col("postUrl").alias("url"), F.col("ownerUsername").alias("person"), F.trunc("timestamp", "month").alias("month")
+    ).distinct()
+    active = people.join(owners, "url").select("account", "person", "month").distinct()
+    first = F.min("month").over(Window.partitionBy("account", "person"))
+    counted = active.withColumn("cohort", first).groupBy("account", "cohort", "month").agg(F.count("*").alias("people"))
+    everyone = F.max(F.when(F.col("month") == F.col("cohort"), F.col("people"))).over(Window.partitionBy("account", "cohort"))
+    return counted.select(
+        "account", "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "people",
+        (F.col("people") / everyone).alias("share"),
+    )
+
+
 def similar_audiences(members: DataFrame, k: int = 10, busy: int = BUSY) -> DataFrame:
     """For each account the ``k`` others whose audiences are most alike, by people shared over people in either.
 

@@ -9,6 +9,7 @@ from emolens.functions.emoji_set import EMOJI_CLASS_RE2, NOT_HAN_CLASS
 from emolens.operators import accounts as A
 from emolens.operators import audiences as W
 from emolens.operators import audits as U
+from emolens.operators import cleaning as K
 from emolens.operators import corpus as C
 from emolens.operators import sentiment as S
 from emolens.plans import common, pages
@@ -89,6 +90,24 @@ def similar_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return W.similar_audiences(W.audiences(posts, comments), k)
 
 
+def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an account's commenters come back in later months."""
+    comments = _comments(spark, data_dir, ["postUrl", "ownerUsername", "timestamp"])
+    return W.retention(_posts(spark, data_dir, ["url", "ownerUsername"]), comments)
+
+
+def clean_store_build(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+    """Write every post and comment once, as tables ``clean_posts`` and ``clean_comments``, and return the comments.
+
+    Comments without a post go to ``stray_comments``."""
+    comments = _comments(spark, data_dir)
+    store = common.store_for(spark, "clean_store_build", store)
+    posts = store.overwrite(U.latest_post_snapshots(_posts(spark, data_dir)), "clean_posts")
+    clean = store.overwrite(K.clean_comments(comments, posts), "clean_comments")
+    store.overwrite(K.stray_comments(comments, clean), "stray_comments")
+    return clean
+
+
 def emoji_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emoji usage and mean sentiment by the ranking category of the text's post owner."""
     common.prepare(spark)
@@ -268,3 +287,34 @@ SELECT * FROM (
     FROM compared
 ) WHERE rank <= 10
 """
+
+AUDIENCE_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT p.ownerUsername AS account, c.ownerUsername AS person, CAST(date_trunc('month', c.timestamp) AS DATE) AS month
+    FROM comments c JOIN posts p ON c.postUrl = p.url
+), cohorts AS (
+    SELECT account, person, min(month) AS cohort FROM active GROUP BY account, person
+), sizes AS (
+    SELECT account, cohort, count(*) AS size FROM cohorts GROUP BY account, cohort
+)
+SELECT a.account, c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_later,
+       count(*) AS people, count(*) / any_value(s.size) AS share
+FROM active a JOIN cohorts c ON c.account = a.account AND c.person = a.person
+    JOIN sizes s ON s.account = c.account AND s.cohort = c.cohort
+GROUP BY a.account, c.cohort, a.month
+"""
+
+CLEAN_COMMENTS_SQL = f"""
+WITH urls AS (
+    SELECT DISTINCT url FROM ({CURRENT_POST_SNAPSHOT_SQL})
+), tied AS (
+    SELECT coalesce(e.url, s.url) AS postUrl, c.id, c.text, c.ownerUsername, c.timestamp, c.likesCount
+    FROM comments c LEFT JOIN urls e ON e.url = c.postUrl LEFT JOIN urls s ON s.url = c.postUrl || '/'
+    WHERE coalesce(e.url, s.url) IS NOT NULL
+)
+SELECT postUrl, id, text, ownerUsername, timestamp, likesCount FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY likesCount DESC NULLS LAST, timestamp DESC NULLS LAST, text DESC NULLS LAST,
+                                                          postUrl DESC, ownerUsername DESC NULLS LAST) AS pick
+    FROM tied
+) WHERE pick = 1
+"""

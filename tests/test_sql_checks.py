@@ -28,6 +28,8 @@ CASES = {
     "repeated_comment_texts": (stored.repeated_comment_texts, stored.REPEATED_TEXTS_ACROSS_POSTS_SQL),
     "approx_comment_likes_percentiles": (stored.approx_comment_likes_percentiles, stored.COMMENT_LIKES_PERCENTILES_SQL),
     "similar_audiences": (stored.similar_audiences, stored.SIMILAR_AUDIENCES_SQL),
+    "audience_retention": (stored.audience_retention, stored.AUDIENCE_RETENTION_SQL),
+    "clean_store_build": (stored.clean_store_build, stored.CLEAN_COMMENTS_SQL),
     "emoji_context_terms": (analysis.emoji_context_terms, analysis.EMOJI_CONTEXT_TERMS_SQL),
     "comment_sentiment_stream": (streams.comment_sentiment_stream, streams.COMMENT_SENTIMENT_SQL),
     "comment_bursts": (streams.comment_bursts, streams.COMMENT_BURSTS_SQL),
