@@ -1,8 +1,8 @@
 """Streams over the landing folder of the collection service.
 
 A landing folder receives one Parquet file set per table and run (``post_batches*.parquet``,
-``comment_batches*.parquet``) with columns ``batch_id, fetched_at, record``.  The records of a run
-may be spread over files that are read at different times.
+``comment_batches*.parquet``) with columns ``batch_id, fetched_at, record``.  Each of these names is a
+file or a folder of files.  The records of a run may be spread over files that are read at different times.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from emolens.streaming.sinks import changelog_writer, read_latest
 
 def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Read one landed table of ``folder`` as a stream of new files."""
-    r = spark.readStream.schema(LANDED).option("pathGlobFilter", f"{table}*.parquet")
+    r = spark.readStream.schema(LANDED)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from emolens.operators import incremental as I
@@ -110,6 +111,27 @@ def test_first_seen_over_two_runs(spark, store):
     assert [(r.id, r.first_batch_id, r.fetches, r.records) for r in run().collect()] == [("p1", 2, 2, 3)]
 
 
+def _land_folders(spark, landing):
+    """Land made-up records of two batches, each table as a folder of files."""
+    for name, make in (("post_batches", lambda b: _post(f"p{b}", b)), ("comment_batches", lambda b: _comment(f"c{b}", f"p{b}"))):
+        rows = [(b, dt.datetime(2024, 1, b + 1), json.dumps(make(b))) for b in (1, 2)]
+        spark.createDataFrame(rows, LANDED).repartition(2, "record").write.parquet(f"{landing}/{name}.parquet")
+
+
+@pytest.mark.parametrize("aggregate, rows", [("comment_times", 2)])
+def test_tables_landed_as_folders_are_read(spark, store, aggregate, rows):
+    _land_folders(spark, store.path("landing"))
+    assert L.maintained(spark, store.path("landing"), aggregate, store.path("out"), store.path("_ck")).count() == rows
+
+
+def test_folders_of_batches_are_loaded(spark, store):
+    _land_folders(spark, store.path("landing"))
+    wh = I.Warehouse(TableStore(spark, store.path("store")))
+    wh.seed(spark.createDataFrame([], POSTS), spark.createDataFrame([], COMMENTS))
+    L.ingest_stream(spark, store.path("landing"), wh, store.path("_ck"))
+    assert {r.id for r in wh.posts().collect()} == {"p1", "p2"} and {r.id for r in wh.comments().collect()} == {"c1", "c2"}
+
+
 def test_late_comment_joins_two_bursts(spark, store):
     landing = os.path.join(store.root.replace("file:", ""), "landing")
     os.makedirs(os.path.join(landing, "_tmp"))
