@@ -118,7 +118,11 @@ def _land_folders(spark, landing):
         spark.createDataFrame(rows, LANDED).repartition(2, "record").write.parquet(f"{landing}/{name}.parquet")
 
 
-@pytest.mark.parametrize("aggregate, rows", [("comment_times", 2), ("comment_emoji_counts", 1)])
+@pytest.mark.parametrize("aggregate, rows", [
+    ("comment_times", 2),
+    ("comment_emoji_counts", 1),
+    ("hourly_emoji_counts", 1),
+])
 def test_tables_landed_as_folders_are_read(spark, store, aggregate, rows):
     _land_folders(spark, store.path("landing"))
     assert L.maintained(spark, store.path("landing"), aggregate, store.path("out"), store.path("_ck")).count() == rows
