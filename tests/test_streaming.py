@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from emolens.operators import incremental as I
+from emolens.operators import sentiment as S
 from emolens.plans import loads
 from emolens.sources import records as RC
-from emolens.sources.schemas import COMMENTS, LANDED, POSTS
+from emolens.sources.schemas import COMMENTS, LABELLED_TEXTS, LANDED, POSTS
 from emolens.sources.tables import TableStore, read_table
 from emolens.streaming import landing as L
 
@@ -122,10 +123,13 @@ def _land_folders(spark, landing):
     ("comment_times", 2),
     ("comment_emoji_counts", 1),
     ("hourly_emoji_counts", 1),
+    ("comment_sentiment", 2),
 ])
 def test_tables_landed_as_folders_are_read(spark, store, aggregate, rows):
     _land_folders(spark, store.path("landing"))
-    assert L.maintained(spark, store.path("landing"), aggregate, store.path("out"), store.path("_ck")).count() == rows
+    labelled = spark.createDataFrame([(1, "好", 1), (2, "壞", 0)], LABELLED_TEXTS)
+    inputs = (S.sentiment_model(labelled),) if aggregate == "comment_sentiment" else ()
+    assert L.maintained(spark, store.path("landing"), aggregate, store.path("out"), store.path("_ck"), inputs=inputs).count() == rows
 
 
 def test_folders_of_batches_are_loaded(spark, store):
