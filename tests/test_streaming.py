@@ -124,6 +124,7 @@ def _land_folders(spark, landing):
     ("comment_emoji_counts", 1),
     ("hourly_emoji_counts", 1),
     ("comment_sentiment", 2),
+    ("post_first_seen", 2),
 ])
 def test_tables_landed_as_folders_are_read(spark, store, aggregate, rows):
     _land_folders(spark, store.path("landing"))
