@@ -11,7 +11,7 @@ from emolens.functions.emoji_set import HAN_CLASS
 from emolens.operators import corpus as C
 from emolens.operators import reports as R
 from emolens.operators import sentiment as S
-from emolens.operators.incremental import Warehouse
+from emolens.operators.incremental import BATCH_LOAD, STORED_IN, Warehouse
 from emolens.sources.schemas import COMMENTS, POSTS
 from emolens.sources.tables import LOAD_COL, SEED, read_table
 
@@ -23,29 +23,28 @@ EMOJI_LOADS = (
 _TABLE = "emoji_loads"
 
 
-def _texts_of_loads(wh: Warehouse, loads: list[str]) -> DataFrame:
+def _texts_of_loads(wh: Warehouse, loads: DataFrame) -> DataFrame:
     tables = [(wh.posts_table, POSTS, "posts", "caption"), (wh.comments_table, COMMENTS, "comments", "text")]
-    texts = [wh.store.read_loaded(table, schema).select(LOAD_COL, F.col(text).alias("text")) for table, schema, _, text in tables]
+    texts = [wh.loaded(table, schema).select(LOAD_COL, STORED_IN, F.col(text).alias("text")) for table, schema, _, text in tables]
     if wh.base_dir() is not None:
-        texts += [
-            read_table(wh.spark, wh.base_dir(), name, [text]).select(F.lit(SEED).alias(LOAD_COL), F.col(text).alias("text"))
-            for _, _, name, text in tables
-        ]
+        seed = [F.lit(SEED).alias(c) for c in (LOAD_COL, STORED_IN)]
+        texts += [read_table(wh.spark, wh.base_dir(), name, [text]).select(*seed, F.col(text).alias("text")) for _, _, name, text in tables]
     whole = texts[0]
     for more in texts[1:]:
         whole = whole.unionByName(more)
-    return whole.where(F.col(LOAD_COL).isin(loads))
+    return whole.join(F.broadcast(loads), [LOAD_COL, STORED_IN], "left_semi")
 
 
 def count_new_loads(wh: Warehouse, model: DataFrame) -> None:
     """Count the emoji of all finished loads that are not counted yet, the seed included.
 
-    Each load has a partition of its own, which a repeated attempt replaces.
+    They are written as one partition, named after the first of them, which a repeated attempt replaces.
     """
-    done = wh.store.read_loaded(_TABLE, EMOJI_LOADS).where("emoji is null").select(LOAD_COL)
-    finished = wh.log().select(LOAD_COL).union(wh.spark.range(1).select(F.lit(SEED)))
-    new = [r[0] for r in finished.join(done, LOAD_COL, "left_anti").collect()]  # a few per scheduled run
-    if not new:
+    done = wh.loaded(_TABLE, EMOJI_LOADS).where("emoji is null").select(LOAD_COL)
+    # A few rows per scheduled run.
+    new = wh.finished_loads().join(done, LOAD_COL, "left_anti").checkpoint(eager=True)
+    first = new.agg(F.min(LOAD_COL)).first()[0]
+    if first is None:
         return
     texts = C.emoji_texts(_texts_of_loads(wh, new)).select(
         LOAD_COL, T.emoji_array("text").alias("emoji_arr"), T.han_only("text").alias("han"), F.col("text").rlike(HAN_CLASS).alias("scorable")
@@ -56,13 +55,13 @@ def count_new_loads(wh: Warehouse, model: DataFrame) -> None:
         .groupBy(LOAD_COL, "emoji")
         .agg(F.count("*").alias("texts"), F.count("score").alias("scored"), F.sum("score").alias("score"), F.max("n").alias("max_repeat"))
     )
-    marks = wh.spark.createDataFrame([(load,) for load in new], f"{LOAD_COL} string")
-    wh.store.write_partitions(counts.unionByName(marks, allowMissingColumns=True), _TABLE, [LOAD_COL])
+    rows = counts.unionByName(new.select(LOAD_COL), allowMissingColumns=True)
+    wh.store.write_load(rows.withColumnRenamed(LOAD_COL, BATCH_LOAD), _TABLE, first)
 
 
 def counted_loads(wh: Warehouse) -> DataFrame:
     """The stored counts with the ``batch_id`` of their load, null for the seed."""
-    rows = wh.store.read_loaded(_TABLE, EMOJI_LOADS).where("emoji is not null")
+    rows = wh.loaded(_TABLE, EMOJI_LOADS).where("emoji is not null")
     return rows.withColumn("batch_id", F.get(F.split(LOAD_COL, "-"), 1).cast("long"))
 
 

@@ -68,8 +68,8 @@ def load_complete_batches(wh: I.Warehouse, step: int, ended: bool = False) -> No
     complete = wh.store.read("complete_batches", COMPLETE)
     todo = I.pending_batches(wh, complete.select("batch_id")) + I.unfinished_batches(wh)
     if todo:
-        due = complete.where(F.col("batch_id").isin(todo)).withColumnRenamed("step", "complete_at")
-        records = arrived.where(F.col("batch_id").isin(todo)).join(F.broadcast(due), "batch_id").where("step <= complete_at")
+        due = I.of_batches(complete, todo).withColumnRenamed("step", "complete_at")
+        records = arrived.join(F.broadcast(due), "batch_id").where("step <= complete_at")
         names = [f.name for f in LANDED.fields]
         I.refresh_all(wh, *(records.where(F.col("kind") == kind).select(names) for kind in ("post", "comment")))
 
