@@ -134,6 +134,30 @@ def test_staging_a_corrected_batch_clears_its_quarantine(spark, store):
     assert got == {("post", 2, 0, 2), ("comment", 0, 1, 0)}
 
 
+def test_restaging_one_of_several_batches_keeps_the_others(spark, store):
+    wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
+    wh.stage_posts(_landed(spark, 1, BATCH).unionByName(_landed(spark, 2, BATCH)).unionByName(_landed(spark, 3, BATCH)))
+    wh.stage_posts(_landed(spark, 2, BATCH[:2]))
+    assert [wh.staged_posts(b).count() for b in (1, 2, 3)] == [5, 2, 5]
+    got = {(r.batch_id, r.staged, r.quarantined) for r in I.stage_report(wh).collect()}
+    assert got == {(1, 5, 1), (2, 2, 0), (3, 5, 1)}
+
+
+def test_posts_of_a_stopped_refresh_are_not_seen_twice(spark, store, monkeypatch):
+    wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
+    days = [_landed(spark, b, [_post(f"p{b}", f"2024-01-0{b}T12:00:00Z")]) for b in (1, 2, 3)]
+    posts, none = days[0].unionByName(days[1]).unionByName(days[2]), spark.createDataFrame([], LANDED)
+    with monkeypatch.context() as m:
+        m.setattr(wh, "write_logs", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            I.refresh_all(wh, posts, none)
+    assert wh.posts().count() == 0
+    I.replay_batch(wh, 1, spark.createDataFrame([("https://p.example/p1/",)], "url string"), dt.datetime(2024, 1, 4))
+    I.refresh_all(wh, posts, none)
+    assert sorted(r.id for r in wh.posts().collect()) == ["p1", "p2", "p3"]
+    assert [r.id for b in (2, 3) for r in wh.posts_of_load(I.post_load_id(b)).collect()] == ["p2", "p3"]
+
+
 def test_posts_without_id_are_replayed_once(spark, store):
     wh = _warehouse(spark, store, spark.createDataFrame([], POSTS))
     wh.stage_posts(_landed(spark, 1, [dict(_post("p8", "2024-01-01T13:00:00Z"), id=None)]))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from emolens.plans import recurring
+from emolens.plans import loads, recurring
 from emolens.sources.schemas import SCHEMAS
 
 
@@ -32,6 +32,7 @@ def landed(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     recurring.emoji_totals_by_load,
+    loads.stage_batches,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
