@@ -33,6 +33,7 @@ def landed(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     recurring.emoji_totals_by_load,
     loads.stage_batches,
+    loads.refresh_all_batches,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
