@@ -34,6 +34,7 @@ def landed(spark, tmp_path_factory):
     recurring.emoji_totals_by_load,
     loads.stage_batches,
     loads.refresh_all_batches,
+    loads.late_post_loss,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
