@@ -36,6 +36,7 @@ def landed(spark, tmp_path_factory):
     loads.refresh_all_batches,
     loads.late_post_loss,
     loads.recover_and_refresh,
+    loads.first_load_and_refresh,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
