@@ -37,6 +37,7 @@ def landed(spark, tmp_path_factory):
     loads.late_post_loss,
     loads.recover_and_refresh,
     loads.first_load_and_refresh,
+    loads.replay_last_batch,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
