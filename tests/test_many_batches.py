@@ -38,6 +38,7 @@ def landed(spark, tmp_path_factory):
     loads.recover_and_refresh,
     loads.first_load_and_refresh,
     loads.replay_last_batch,
+    recurring.refresh_and_report,
 ])
 def test_partitions_follow_runs(spark, store, landed, job):
     job(spark, landed, store=store).collect()
