@@ -42,3 +42,11 @@ def test_comments_keep_text_byte_for_byte(spark):
     valid, bad = RC.ingest_comments(spark.createDataFrame([(1, None, r) for r in recs], LANDED))
     assert [r.text for r in valid.collect()] == [" 好 😂\n "]
     assert bad.count() == 1
+
+
+def test_selecting_valid_records_parses_each_once(spark):
+    landed = spark.createDataFrame([(1, None, r) for r in POST_RECORDS], LANDED)
+    for rows in RC.ingest_posts(landed):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+        filters = [line for line in plan.splitlines() if "filter " in line]
+        assert filters and all(line.count("parsejson") <= 1 for line in filters), plan
