@@ -50,3 +50,27 @@ def test_selecting_valid_records_parses_each_once(spark):
         plan = rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
         filters = [line for line in plan.splitlines() if "filter " in line]
         assert filters and all(line.count("parsejson") <= 1 for line in filters), plan
+
+
+def test_records_are_parsed_once_after_spreading(spark):
+    """A table landed as one file is one scan task; its records are parsed by all tasks, and once."""
+    landed = spark.createDataFrame([(1, None, '{"id": "a"}'), (1, None, '{"id": 1}')], LANDED).coalesce(1)
+    for rows in RC.ingest_posts(landed):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1, plan
+        assert plan.index("parseJson") < plan.index("RoundRobinPartitioning"), plan
+
+
+def test_types_of_array_elements(spark):
+    def post(comments, tags="null"):
+        return f'\n {{"hashtags":{tags},"latestComments":{comments}}}'
+
+    good = [post("null"), post("[]"), post("[null]", "[null]"), post("[{}]", '["a",null]'), post('[{"likesCount":1},null,{"likesCount":null}]'),
+            post('[{"id":"1","x":{"id":2}}]'), post('[{"x":1,"id":"1"},{"x":"id: STRING"}]')]
+    bad = [post('{"id":"1"}'), post("[1]"), post("[[]]"), post('[{"id":"1"},{"id":2}]'), post('[{"likesCount":1},{"likesCount":1.5}]'),
+           post('[{"x":1,"id":1}]'), post('[{"id":"1"},"a"]'), post("null", '"a"'), post("null", "[[]]"), post("null", '{"a":"b"}'),
+           post('[{"text":{"id":"1"}}]'), '"{}"', "null", ""]
+    rows = spark.createDataFrame([(i, None, r) for i, r in enumerate(good + bad)], LANDED)
+    valid, invalid = RC.ingest_posts(rows)
+    assert sorted(r.batch_id for r in valid.collect()) == list(range(len(good)))
+    assert sorted(r.record for r in invalid.collect()) == sorted(bad)
