@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from emolens.sources import records as RC
 from emolens.sources.schemas import LANDED
 
@@ -74,3 +76,9 @@ def test_types_of_array_elements(spark):
     valid, invalid = RC.ingest_posts(rows)
     assert sorted(r.batch_id for r in valid.collect()) == list(range(len(good)))
     assert sorted(r.record for r in invalid.collect()) == sorted(bad)
+
+
+def test_records_of_one_partition_are_dealt_out(spark):
+    landed = spark.createDataFrame([(i, None, '{"id": "a"}') for i in range(100)], LANDED).repartition(8, F.lit(1))
+    tasks = RC.ingest_posts(landed)[0].groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 50
