@@ -67,6 +67,13 @@ def coarse_spans(ranges, max_gap: int = 0x1000) -> list[tuple[int, int]]:
     return [(lo, hi) for lo, hi in spans]
 
 
+def _grouped_body(ranges, size: int = 12) -> str:
+    """The ranges in groups that are each looked through only for characters between their first and last one, since
+    Java tests the ranges of a class one after the other."""
+    groups = [ranges[i : i + size] for i in range(0, len(ranges), size)]
+    return "".join(f"[{_class_body([(g[0][0], g[-1][1])])}&&[{_class_body(g)}]]" for g in groups)
+
+
 #: The five skin-tone modifiers, U+1F3FB..U+1F3FF; each is an emoji of its own, and one that
 #: directly follows another emoji colours it.
 SKIN_TONE_FIRST, SKIN_TONE_LAST = 0x1F3FB, 0x1F3FF
@@ -93,8 +100,8 @@ _COARSE_BODY = _class_body(coarse_spans(emoji_ranges()))
 _HAN_BODY = _class_body([(HAN_FIRST, HAN_LAST)])
 
 #: One emoji code point, for Java regexes (Spark): the coarse spans intersected with the exact
-#: ranges.  Same matches as :data:`EMOJI_CLASS_RE2`, several times faster on Java.
-EMOJI_CLASS = f"[{_COARSE_BODY}&&[{_EMOJI_BODY}]]"
+#: ranges in groups.  Same matches as :data:`EMOJI_CLASS_RE2`, several times faster on Java.
+EMOJI_CLASS = f"[{_COARSE_BODY}&&[{_grouped_body(emoji_ranges())}]]"
 #: One emoji code point, as a plain class for engines without class intersection (RE2).
 EMOJI_CLASS_RE2 = f"[{_EMOJI_BODY}]"
 #: An emoji other than a tone directly followed by a skin-tone modifier: the pair is one match
@@ -104,8 +111,8 @@ TONED_EMOJI = f"[{_COARSE_BODY}&&[{_TONABLE_BODY}]][{_TONE_BODY}]"
 TONED_EMOJI_RE2 = f"[{_TONABLE_BODY}][{_TONE_BODY}]"
 #: One Han character of U+4E00..U+9FA5.
 HAN_CLASS = f"[{_HAN_BODY}]"
-#: A character that is neither an emoji nor a Han character (Java).
-NOT_EMOJI_OR_HAN = f"(?!{EMOJI_CLASS})[^{_HAN_BODY}]"
+#: A run of characters that are neither emoji nor Han characters (Java).
+NOT_EMOJI_OR_HAN = f"(?:[^{_HAN_BODY}{_COARSE_BODY}]|(?!{EMOJI_CLASS})[{_COARSE_BODY}])++"
 #: Anything that is neither an emoji nor a Han character (RE2).
 NOT_EMOJI_OR_HAN_RE2 = f"[^{_EMOJI_BODY}{_HAN_BODY}]"
 #: Anything that is not a Han character.

@@ -33,7 +33,7 @@ def clean_text(text) -> Column:
 
 def han_only(text) -> Column:
     """Only the U+4E00..U+9FA5 characters of ``text`` (``text_only``)."""
-    return F.regexp_replace(_col(text), NOT_HAN_CLASS, "")
+    return F.regexp_replace(_col(text), f"{NOT_HAN_CLASS}+", "")
 
 
 def han_chars(text) -> Column:

@@ -4,9 +4,9 @@ A basket is the set of distinct emoji of one emoji text; ``N`` is the number of
 Thresholds compare integer counts (``1000*x >= N``; lift >= 0.8 as ``5*x*N >= 4*a*c``) in
 38-digit decimals, so they are exact and cannot overflow.
 
-Pairs are counted directly: infrequent emoji are dropped from each basket first (a pair can
-only be frequent if both of its emoji are), then each basket emits its pairs, which combine
-map-side.  Sets of any length use MLlib's distributed FP-Growth.
+Pairs are counted directly: equal baskets are first collapsed into one with their number, infrequent
+emoji are dropped from each (a pair can only be frequent if both of its emoji are), then each different
+basket emits its pairs, which combine map-side.  Sets of any length use MLlib's distributed FP-Growth.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def _as_fraction(x: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
-def item_counts(baskets_df: DataFrame) -> DataFrame:
-    return baskets_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("count"))
+def item_counts(sets: DataFrame) -> DataFrame:
+    """In how many baskets each emoji is; ``sets`` has different baskets (``items``) and the ``number`` of each."""
+    return sets.select(F.explode("items").alias("item"), "number").groupBy("item").agg(F.sum("number").alias("count"))
 
 
 #: More than there are emoji, so no sequence is too long.
@@ -50,15 +51,16 @@ def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.001, max_len
     if max_len > 2:
         return frequent_itemsets_any_length(baskets_df, min_support, max_len)
     n = baskets_df.agg(F.count("*").cast(_DEC)).scalar()
-    singles = item_counts(baskets_df).where(_min_count_ok("count", n, min_support))
+    sets = baskets_df.groupBy("items").agg(F.count("*").alias("number"))
+    singles = item_counts(sets).where(_min_count_ok("count", n, min_support))
     out = singles.select(F.array("item").alias("set"), "count")
     if max_len >= 2:
         # The frequent single emoji are at most the emoji vocabulary (1,386): computed once as
         # a scalar subquery, then each basket keeps only those before emitting pairs.
         frequent = singles.agg(F.collect_set("item")).scalar()
         kept = (
-            baskets_df.withColumn("__f", frequent)
-            .select(F.array_sort(F.array_intersect("items", "__f")).alias("items"))
+            sets.withColumn("__f", frequent)
+            .select(F.array_sort(F.array_intersect("items", "__f")).alias("items"), "number")
             .where(F.size("items") >= 2)
         )
         pairs = (
@@ -72,10 +74,11 @@ def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.001, max_len
                             ),
                         )
                     )
-                ).alias("set")
+                ).alias("set"),
+                "number",
             )
             .groupBy("set")
-            .agg(F.count("*").alias("count"))
+            .agg(F.sum("number").alias("count"))
             .where(_min_count_ok("count", n, min_support))
         )
         out = out.unionByName(pairs)
@@ -210,11 +213,13 @@ def onehot_matrix(baskets_df: DataFrame, vocabulary: list[str] | None = None) ->
     """The basket matrix: text_id and one boolean column per emoji, in code point order.
 
     The vocabulary (at most the 1,386 emoji) is the only thing gathered on the driver; each
-    column is an ``array_contains`` on the row's basket, so building the matrix needs no shuffle.
+    column is looked up in the row's basket, so building the matrix needs no shuffle.  Emoji are looked up
+    in the basket written as one string, several times faster than in the array.
     """
     if vocabulary is None:
         vocabulary = [
             r[0]
             for r in baskets_df.select(F.explode("items").alias("e")).distinct().orderBy("e").collect()
         ]
-    return baskets_df.select("text_id", *[F.array_contains("items", e).alias(e) for e in sorted(vocabulary)])
+    joined = baskets_df.select("text_id", F.concat(F.lit(","), F.array_join("items", ","), F.lit(",")).alias("__items"))
+    return joined.select("text_id", *[F.contains("__items", F.lit(f",{e},")).alias(e) for e in sorted(vocabulary)])

@@ -50,9 +50,7 @@ def text_corpus(posts: DataFrame, comments: DataFrame, copies_per_task: int = CO
         F.col("postOwner").asc_nulls_first(),
     )
     before = F.sum("__m").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = distinct.withColumn("__first", F.coalesce(before, F.lit(0)) + 1).select(
-        *_ROW_COLS, "__m", "__first", *_text_forms("text")
-    )
+    numbered = _with_text_forms(distinct.withColumn("__first", F.coalesce(before, F.lit(0)) + 1))
     cols = [c for c in numbered.columns if c not in ("__m", "__first")]
     last = F.col("__first") + F.col("__m") - 1
     few = numbered.where(F.col("__m") <= copies_per_task).select(*cols, F.explode(F.sequence("__first", last)).alias("__n"))
@@ -76,29 +74,26 @@ def unnumbered_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     rows = text_projection(posts, "caption", "url", True, "p:").unionByName(
         text_projection(comments, "text", "postUrl", False, "c:")
     )
-    return rows.select(*_ROW_COLS[1:], *_text_forms("text"))
+    return _with_text_forms(rows.select(*_ROW_COLS[1:]))
 
 
-def _text_forms(text: str):
-    arr = T.emoji_array(text)
-    return [
-        arr.alias("emoji_arr"),
-        F.array_join(arr, "").alias("emojis"),
-        T.clean_text(text).alias("text_cleaned"),
-        T.han_only(text).alias("text_only"),
-    ]
+def _with_text_forms(rows: DataFrame) -> DataFrame:
+    # The last two are made from the first two, so that each text is searched for emoji only twice.
+    found = rows.withColumns({"emoji_arr": T.emoji_array("text"), "text_cleaned": T.clean_text("text")})
+    return found.withColumns({"emojis": F.array_join("emoji_arr", ""), "text_only": T.han_only("text_cleaned")})
 
 
 CORPUS_COLUMNS = ["text_id", "text", "postUrl", "is_post", "emojis", "text_cleaned", "text_only"]
 
 
-def emoji_texts(corpus: DataFrame) -> DataFrame:
+def emoji_texts(corpus: DataFrame, stored: bool = False) -> DataFrame:
     """Texts with at least one emoji.  Tested with ``rlike`` on the text, which stops at the
-    first emoji; the extraction then runs only on the kept rows."""
-    return corpus.where(F.col("text").rlike(EMOJI_CLASS))
+    first emoji; the extraction then runs only on the kept rows.  A ``stored`` corpus has the
+    emoji already, so its texts are neither read nor searched again."""
+    return corpus.where(F.col("emojis") != "" if stored else F.col("text").rlike(EMOJI_CLASS))
 
 
-def scorable_texts(corpus: DataFrame) -> DataFrame:
+def scorable_texts(corpus: DataFrame, stored: bool = False) -> DataFrame:
     """Texts with emoji and with Chinese text (a non-empty ``text_only``): the population of
     sentiment and usage counts."""
-    return emoji_texts(corpus).where(F.col("text").rlike(HAN_CLASS))
+    return emoji_texts(corpus, stored).where(F.col("text_only") != "" if stored else F.col("text").rlike(HAN_CLASS))

@@ -92,9 +92,7 @@ def score_column(texts: DataFrame, model: DataFrame, han_text: str, out: str = "
     scored = texts.withColumn(tmp_w, _weights_array(model)).withColumn(tmp_b, _bias(model))
 
     def weight(c):
-        cp = F.ascii(c)
-        w = F.try_element_at(F.col(tmp_w), cp - HAN_FIRST + 1)
-        return F.when(cp.between(HAN_FIRST, HAN_LAST), F.coalesce(w, F.lit(0.0))).otherwise(F.lit(0.0))
+        return F.coalesce(F.get(F.col(tmp_w), F.ascii(c) - HAN_FIRST), F.lit(0.0))  # null for characters outside of the range
 
     s = F.aggregate(F.split(F.coalesce(F.col(han_text), F.lit("")), ""), F.lit(0.0), lambda acc, c: acc + weight(c))
     return scored.withColumn(out, 1.0 / (1.0 + F.exp(-(F.col(tmp_b) + s)))).drop(tmp_w, tmp_b)

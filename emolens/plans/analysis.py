@@ -50,7 +50,7 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_sentiment_tables(corpus: DataFrame, labelled: DataFrame, st: TableStore) -> tuple[DataFrame, DataFrame]:
     """Write ``raw_text``, score it and write ``sentiment_analysis``; returns both as stored."""
     stored_corpus = st.overwrite(corpus, "raw_text")
-    scored = S.sentiment_scores(C.scorable_texts(stored_corpus), S.sentiment_model(labelled))
+    scored = S.sentiment_scores(C.scorable_texts(stored_corpus, stored=True), S.sentiment_model(labelled))
     return stored_corpus, st.overwrite(S.sentiment_by_emoji(scored), "sentiment_analysis")
 
 

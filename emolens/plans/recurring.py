@@ -25,7 +25,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str, store=None) -> DataFr
     results = ResultTables(wh.store)
     new = results.new()
     corpus, rows = analysis.write_sentiment_tables(C.text_corpus(wh.posts(), wh.comments()), common.labelled(spark, data_dir), new)
-    texts = C.emoji_texts(corpus)
+    texts = C.emoji_texts(corpus, stored=True)
     reports.write_basket_tables(texts, new)
     results.publish()
 

@@ -118,7 +118,7 @@ def write_basket_tables(emoji_texts: DataFrame, st: TableStore, min_support: flo
     stored = st.overwrite(B.baskets(emoji_texts), "baskets")
     st.overwrite(B.onehot_matrix(stored), "onehot")
     n = stored.agg(F.count("*")).scalar()
-    itemsets = B.frequent_itemsets(stored, min_support, 2)
+    itemsets = B.frequent_itemsets(stored, min_support, 2).checkpoint()  # small, and read three times for the rules
     return st.overwrite(B.association_rules(itemsets, n, min_lift), "basket_analysis")
 
 

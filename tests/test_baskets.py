@@ -73,6 +73,11 @@ def test_any_length_rules_contain_pair_rules(spark, sf001):
     assert got == pair_rules
 
 
+def test_equal_baskets_are_counted_by_their_number(spark):
+    sets = spark.createDataFrame([(["a", "b"], 5), (["b"], 2)], "items array<string>, number long")
+    assert {r["item"]: r["count"] for r in B.item_counts(sets).collect()} == {"a": 5, "b": 7}
+
+
 def test_onehot(spark):
     bk = _baskets(spark, TEXTS)
     m = B.onehot_matrix(bk)

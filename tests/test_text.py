@@ -50,6 +50,17 @@ def test_emoji_and_scorable_membership(spark):
         assert (f"c:{i}" in scorable_ids) == c[4], c
 
 
+def test_stored_corpus_is_not_searched_again(spark):
+    stored = spark.createDataFrame([(1, "😂", "好"), (2, "😂", ""), (3, "", "好"), (4, None, None)], "i int, emojis string, text_only string")
+    assert [r.i for r in C.emoji_texts(stored, stored=True).collect()] == [1, 2]
+    assert [r.i for r in C.scorable_texts(stored, stored=True).collect()] == [1]
+
+
+def test_long_runs_are_removed(spark):
+    df = spark.createDataFrame([("ab→ " * 50_000 + "好😂" + "㗎𠝹" * 50_000,)], "text string")
+    assert tuple(df.select(T.clean_text("text"), T.han_only("text")).first()) == ("好😂", "好")
+
+
 def test_emoji_class_matches_the_code_point_set_exactly(spark):
     cps = spark.range(0, 0x110000).where(~F.col("id").between(0xD800, 0xDFFF))
     chars = cps.select("id", F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c"))
